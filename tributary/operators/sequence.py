@@ -29,27 +29,44 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 
 
 def running(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str | Column],
-            value: Column, how: str, out: str) -> DataFrame:
+            value: Column, how: str, out: str, inclusive: bool = True) -> DataFrame:
     """Add ``out`` = min, max or sum of ``value`` over the key's rows up to this one.
 
     Rows are ordered by ``order`` within each key; ``block`` must never fall as the
-    order rises. Nulls are ignored as in the SQL aggregate. Structs compare field by
-    field, so ``max`` of ``struct(v, -seq)`` is a running arg-max with earliest wins.
+    order rises. With ``inclusive=False`` the row itself is left out. Nulls are
+    ignored as in the SQL aggregate. Structs compare field by field, so ``max`` of
+    ``struct(v, -seq)`` is a running arg-max where the earliest row wins ties.
     """
-    agg, combine = _AGG[how]
+    return running_many(df, keys, block, order, [(value, how, out)], inclusive)
+
+
+def running_many(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str | Column],
+                 aggs: Sequence[tuple[Column, str, str]], inclusive: bool = True) -> DataFrame:
+    """Several running aggregates ``(value, how, out)`` in one two-level scan."""
     keys = list(keys)
-    d = df.withColumn(_BLK, block).withColumn("_v", value)
-    w = Window.partitionBy(*keys, _BLK).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    local = d.withColumn("_run", agg("_v").over(w))
-    totals = local.groupBy(*keys, _BLK).agg(agg("_run").alias("_tot"))
+    d = df.withColumn(_BLK, block)
+    for i, (value, _, _) in enumerate(aggs):
+        d = d.withColumn(f"_v{i}", value)
+    upper = 0 if inclusive else -1
+    w = Window.partitionBy(*keys, _BLK).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upper)
+    local = d
+    for i, (_, how, _) in enumerate(aggs):
+        local = local.withColumn(f"_r{i}", _AGG[how][0](f"_v{i}").over(w))
+    totals = d.groupBy(*keys, _BLK).agg(*[_AGG[how][0](f"_v{i}").alias(f"_t{i}") for i, (_, how, _) in enumerate(aggs)])
     wb = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, _BLK, agg("_tot").over(wb).alias("_carry"))
+    carry = totals.select(*keys, _BLK, *[_AGG[how][0](f"_t{i}").over(wb).alias(f"_c{i}")
+                                         for i, (_, how, _) in enumerate(aggs)])
     res = local.join(carry, [*keys, _BLK], "left")
-    if how == "sum":
-        result = F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_run")
-    else:
-        result = F.when(F.col("_carry").isNull(), F.col("_run")).otherwise(combine(F.col("_carry"), F.col("_run")))
-    return res.withColumn(out, result).drop(_BLK, "_v", "_run", "_carry")
+    drop = [_BLK]
+    for i, (_, how, out) in enumerate(aggs):
+        c, r = F.col(f"_c{i}"), F.col(f"_r{i}")
+        if how == "sum":
+            result = F.coalesce(c, F.lit(0)) + F.coalesce(r, F.lit(0))
+        else:
+            result = F.when(c.isNull(), r).when(r.isNull(), c).otherwise(_AGG[how][1](c, r))
+        res = res.withColumn(out, result)
+        drop += [f"_v{i}", f"_r{i}", f"_c{i}"]
+    return res.drop(*drop)
 
 
 def previous(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str | Column],

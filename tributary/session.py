@@ -20,7 +20,15 @@ JOB_CONF = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs depend on and return the session."""
+    """Apply the settings the jobs depend on and return the session.
+
+    Python functions of this package that run inside tasks are shipped by value,
+    so executors need no installed copy of the package.
+    """
+    import tributary
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(tributary)
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
