@@ -86,3 +86,30 @@ def audience_export(spark: SparkSession, root: str, key_b64: str = DEMO_KEY_B64)
 def audience_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Audience rows whose source code is not a known id type."""
     return table(spark, root, "audience").where(_id_type().isNull()).select("source", "value")
+
+
+# Expected results in DuckDB SQL over the input tables.
+TAG_COUNTS_SQL = r"""
+WITH a AS (
+  SELECT source, regexp_replace(value, '^\s+|\s+$', '', 'g') AS v, unnest(list_distinct(list_transform(taglist, lambda t: t.attr_id))) AS attr_id
+  FROM audience WHERE source IN (0, 1, 4, 5, 6)
+), ids AS (SELECT attr_id, count(DISTINCT (source, v)) AS ids FROM a WHERE attr_id IS NOT NULL GROUP BY attr_id),
+o AS (SELECT x.attr_id, list_sort(list(DISTINCT tag_id)) AS tags
+      FROM (SELECT tag_id, unnest(attr_values) AS x FROM tag_catalog) GROUP BY x.attr_id)
+SELECT ids.attr_id, ids.ids, coalesce(o.tags, []) AS tags FROM ids LEFT JOIN o USING (attr_id)
+"""
+
+TAXONOMY_SQL = r"""
+WITH r AS (
+  SELECT tag_id, 0 AS seq, regexp_replace(tag_name, '^\s+|\s+$', '', 'g') AS name, 'W' || tag_id AS code,
+         'W001' AS parent, 0 AS level
+  FROM tag_catalog
+  UNION ALL
+  SELECT tag_id, i AS seq, attr_values[i].text, 'W' || attr_values[i].attr_id, 'W' || tag_id, 1
+  FROM (SELECT tag_id, attr_values, unnest(range(1, len(attr_values) + 1)) AS i FROM tag_catalog
+        WHERE attr_values IS NOT NULL)
+)
+SELECT tag_id, CAST(seq AS INTEGER) AS seq, name, code, parent, CAST(level AS INTEGER) AS level,
+       concat_ws(',', '"' || name || '"', '"' || code || '"', '"' || parent || '"', '"' || level || '"') AS line
+FROM r
+"""

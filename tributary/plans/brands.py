@@ -85,3 +85,65 @@ def max_value(spark: SparkSession, root: str) -> DataFrame:
     m = metrics(spark, root)
     return m.groupBy("brand").agg(F.max(as_decimal(F.col("pc2"), 10, 0)).alias("max_pc2"),
                                   F.count(F.lit(1)).alias("rows"))
+
+
+# Expected results in DuckDB SQL over the input tables.
+_NUM = r"""CASE WHEN regexp_full_match(regexp_replace({c}, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+THEN CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS DOUBLE) END"""
+
+
+def _num(c: str) -> str:
+    return _NUM.format(c=c)
+
+
+_FLAG = r"""CASE WHEN lower(regexp_replace({c}, '^\s+|\s+$', '', 'g')) IN ('', 'n/a') THEN NULL
+ELSE lower(regexp_replace({c}, '^\s+|\s+$', '', 'g')) END"""
+
+CLEAN_NUMERIC_SQL = f"""
+SELECT brand, {_FLAG.format(c='pc')} AS pc, {_FLAG.format(c='mob')} AS mob, {_num('pc2')} AS pc2,
+       {_num('mob2')} AS mob2, {_num('value')} AS value
+FROM brand_metrics
+"""
+
+PIECEWISE_SQL = f"""
+WITH t AS (
+  SELECT brand, CAST((CASE WHEN pc = 'yes' THEN 30 ELSE 0 END) + (CASE WHEN mob = 'yes' THEN 70 ELSE 0 END) AS INTEGER)
+         AS flag_score, coalesce({_num('pc2')} + {_num('mob2')}, 0.0) AS total
+  FROM brand_metrics
+)
+SELECT brand, flag_score, total,
+       CASE WHEN total > 500000 THEN 100.0
+            WHEN total > 200000 THEN 80 + 20 * (total - 200000) / 300000
+            WHEN total > 50000 THEN 60 + 20 * (total - 50000) / 150000
+            ELSE 60 * total / 50000 END AS score
+FROM t
+"""
+
+WEIGHTED_SQL = f"""
+SELECT brand, 0.2 * {_num('pc2')} + 0.7 * {_num('mob2')} AS weighted,
+       CAST((CASE WHEN upper(pc) = 'YES' THEN 30 ELSE 0 END) + (CASE WHEN mob = 'YES' THEN 70 ELSE 0 END) AS INTEGER)
+       AS zone_score
+FROM brand_metrics
+"""
+
+RATIOS_SQL = f"""
+WITH t AS (SELECT brand, pc2, mob2, {_num('pc2')} AS a, {_num('mob2')} AS b FROM brand_metrics)
+SELECT brand, CASE WHEN b <> 0 THEN a / b END AS pc_ratio, CASE WHEN a <> 0 THEN b / a END AS mob_ratio,
+       CASE WHEN coalesce(a > b, false) THEN pc2 ELSE mob2 END AS larger
+FROM t
+"""
+
+GLOBAL_STATS_SQL = f"""
+WITH t AS (SELECT brand, value, {_num('value')} AS v FROM brand_metrics),
+s AS (SELECT avg(v) AS mean, stddev_samp(v) AS stddev FROM t)
+SELECT brand, value, mean, stddev, mean * stddev AS product FROM t CROSS JOIN s
+"""
+
+MAX_VALUE_SQL = r"""
+SELECT brand,
+       max(CASE WHEN regexp_full_match(regexp_replace(pc2, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+                THEN CAST(CAST(regexp_replace(pc2, '^\s+|\s+$', '', 'g') AS DECIMAL(38, 10)) AS DECIMAL(10, 0)) END)
+         AS max_pc2,
+       count(*) AS "rows"
+FROM brand_metrics GROUP BY brand
+"""

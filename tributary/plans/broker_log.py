@@ -91,3 +91,26 @@ def daily_counts_report(counts: DataFrame, serial_id: str) -> DataFrame:
 
 def write_report(report: DataFrame, path: str) -> None:
     report.coalesce(1).write.mode("overwrite").text(path)
+
+
+# Expected results in DuckDB SQL over the input tables.
+RESUME_OFFSETS_SQL = """
+SELECT topic, "partition", max("offset") + 1 AS next_offset, count(*) AS records FROM broker_log GROUP BY 1, 2
+"""
+
+SEEK_SQL = """
+SELECT "offset", "timestamp", decode(key) AS key, decode(value) AS value FROM broker_log
+WHERE topic = 'monitor_flow' AND "partition" = 5 AND "offset" >= 100
+"""
+
+DECODE_SQL = """
+SELECT topic, "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value,
+       CAST(coalesce(len(headers), 0) AS INTEGER) AS header_count
+FROM broker_log
+"""
+
+DAILY_COUNTS_SQL = """
+SELECT topic, CAST(current_date - 1 AS DATE) AS day,
+       count(*) FILTER (WHERE CAST("timestamp" AS DATE) = current_date - 1) AS records
+FROM broker_log GROUP BY topic
+"""

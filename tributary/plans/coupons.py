@@ -117,3 +117,75 @@ def run_outbox(spark: SparkSession, cells_path: str, outbox_path: str, version_m
         return n
     finally:
         msgs.unpersist()
+
+
+# Expected results in DuckDB SQL over the input tables.
+_VISIBLE = """
+WITH v AS (
+  SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+  FROM coupon_cells GROUP BY rowkey, family, qualifier
+)
+"""
+
+ROWS_SQL = """
+WITH q AS (
+  SELECT rowkey, lower(qualifier) AS q, arg_max(value, (version, family = 'cf', family, qualifier)) AS value
+  FROM coupon_cells GROUP BY rowkey, lower(qualifier)
+)
+SELECT rowkey, map_from_entries(list((q, value))) AS cells FROM q GROUP BY rowkey
+"""
+
+FILTER_VALUE_SQL = _VISIBLE + """
+, k AS (SELECT DISTINCT rowkey FROM coupon_cells),
+c AS (SELECT rowkey, value FROM v WHERE family = 'cf' AND qualifier = 'is_push')
+SELECT k.rowkey, c.value FROM k LEFT JOIN c USING (rowkey) WHERE c.value IS NULL OR c.value = '0'
+"""
+
+KEY_SEARCH_SQL = _VISIBLE + """
+SELECT rowkey, value FROM v
+WHERE family = 'cf' AND qualifier = 'member_id' AND contains(lower(rowkey), '0311_')
+"""
+
+PURGE_ROWS_SQL = """
+SELECT * FROM coupon_cells WHERE NOT (rowkey >= '20260302' AND rowkey < '20260305')
+"""
+
+DROP_CELLS_SQL = """
+SELECT * FROM coupon_cells WHERE NOT (family = 'cf' AND qualifier = 'is_push')
+"""
+
+OUTBOX_SQL = _VISIBLE + """
+, w AS (
+  SELECT rowkey,
+         max(value) FILTER (WHERE qualifier = 'nx_type') AS nx_type,
+         max(value) FILTER (WHERE qualifier = 'member_id') AS member_id,
+         max(value) FILTER (WHERE qualifier = 'timestamps') AS ts,
+         max(value) FILTER (WHERE qualifier = 'nx_start') AS nx_start,
+         max(value) FILTER (WHERE qualifier = 'nx_end') AS nx_end,
+         max(value) FILTER (WHERE qualifier = 'is_push') AS is_push
+  FROM v WHERE family = 'cf' GROUP BY rowkey
+)
+SELECT rowkey,
+       '{"from":"DMP","type":' || coalesce(to_json(nx_type), 'null') || ',"userId":' || coalesce(to_json(member_id), 'null')
+       || ',"timestamp":' || coalesce(to_json(ts), 'null') || ',"message":{"startDt":' || coalesce(to_json(nx_start), 'null')
+       || ',"endDt":' || coalesce(to_json(nx_end), 'null') || '}}' AS message
+FROM w WHERE is_push IS NULL OR is_push <> '1'
+"""
+
+JSON_BATCHES_SQL = _VISIBLE + """
+, w AS (
+  SELECT rowkey,
+         max(value) FILTER (WHERE qualifier = 'member_id') AS member_id,
+         max(value) FILTER (WHERE qualifier = 'nx_end') AS nx_end,
+         max(value) FILTER (WHERE qualifier = 'date') AS d
+  FROM v WHERE family = 'cf' GROUP BY rowkey
+), r AS (
+  SELECT rowkey, row_number() OVER (ORDER BY rowkey) - 1 AS idx,
+         '{"msrId":' || to_json(member_id) || ',"expireValue":' || coalesce(to_json(nx_end), 'null')
+         || ',"date":' || coalesce(to_json(d), 'null') || '}' AS obj
+  FROM w WHERE member_id IS NOT NULL
+)
+SELECT CAST(idx // 100 + 1 AS INTEGER) AS batch_no, CAST(count(*) AS INTEGER) AS size,
+       '[' || string_agg(obj, ',' ORDER BY idx) || ']' AS payload
+FROM r GROUP BY idx // 100
+"""

@@ -106,3 +106,77 @@ def longest_paths(spark: SparkSession, root: str) -> DataFrame:
     """Longest hop counts over the acyclic part of the graph (edges with src < dst)."""
     dag = follows(spark, root).where(F.col("src") < F.col("dst"))
     return graph.longest_paths(all_ids(spark, root), dag)
+
+
+# Expected results in DuckDB SQL over the input tables.
+DEGREES_SQL = """
+WITH e AS (SELECT src AS id, 0 AS i, 1 AS o FROM follows UNION ALL SELECT dst, 1, 0 FROM follows)
+SELECT id, sum(i)::BIGINT AS in_degree, sum(o)::BIGINT AS out_degree, count(*) AS degree FROM e GROUP BY id
+"""
+
+BALANCED_SQL = """
+WITH e AS (SELECT src AS id, 0 AS i, 1 AS o FROM follows UNION ALL SELECT dst, 1, 0 FROM follows),
+d AS (SELECT id, sum(i)::BIGINT AS i, sum(o)::BIGINT AS o FROM e GROUP BY id)
+SELECT id, i AS degree FROM d WHERE i = o
+"""
+
+TRIPLETS_SQL = """
+SELECT f.src, s.name AS src_name, s.age AS src_age, f.dst, d.name AS dst_name, d.age AS dst_age, f.weight
+FROM follows f LEFT JOIN people s ON s.id = f.src LEFT JOIN people d ON d.id = f.dst
+"""
+
+SUBGRAPH_SQL = """
+WITH v AS (SELECT id FROM people WHERE age >= 18)
+SELECT 'vertex' AS kind, id, CAST(NULL AS BIGINT) AS dst, CAST(NULL AS INTEGER) AS weight FROM v
+UNION ALL
+SELECT 'edge', src, dst, weight FROM follows
+WHERE weight >= 5 AND src IN (SELECT id FROM v) AND dst IN (SELECT id FROM v)
+"""
+
+TRANSITION_SQL = """
+SELECT src, dst, 1.0 / count(*) OVER (PARTITION BY src) AS transition, 1.0 AS src_rank FROM follows
+"""
+
+GROUP_EDGES_SQL = """
+SELECT src, dst, CAST(sum(weight) + 100000000 * (count(*) - 1) AS BIGINT) AS weight FROM follows GROUP BY src, dst
+"""
+
+_IDS = """
+WITH ids AS (SELECT id FROM people UNION SELECT src FROM follows UNION SELECT dst FROM follows)
+"""
+
+NEIGHBORS_SQL = _IDS + """
+, a AS (SELECT src AS id, list_sort(list(dst)) AS following FROM follows GROUP BY src),
+b AS (SELECT dst AS id, list_sort(list(src)) AS followers FROM follows GROUP BY dst)
+SELECT ids.id, coalesce(a.following, []) AS following, coalesce(b.followers, []) AS followers
+FROM ids LEFT JOIN a USING (id) LEFT JOIN b USING (id)
+"""
+
+OLDEST_FOLLOWER_SQL = _IDS + """
+, f AS (
+  SELECT f.dst AS id, arg_max(f.src, (p.age, -f.src)) AS follower_id, max(p.age) AS follower_age
+  FROM follows f JOIN people p ON p.id = f.src WHERE p.age IS NOT NULL GROUP BY f.dst
+)
+SELECT ids.id, f.follower_id, f.follower_age FROM ids LEFT JOIN f USING (id)
+"""
+
+OLDER_MEAN_AGE_SQL = """
+SELECT f.dst AS id, count(*) AS older_followers, avg(s.age) AS mean_age
+FROM follows f JOIN people s ON s.id = f.src JOIN people d ON d.id = f.dst
+WHERE s.age > d.age GROUP BY f.dst
+"""
+
+COMPONENTS_SQL = _IDS + """
+, sym AS (SELECT src AS u, dst AS v FROM follows UNION SELECT dst, src FROM follows)
+, reach AS (
+  SELECT id, component FROM (
+    WITH RECURSIVE r(id, c) AS (
+      SELECT id, id FROM ids
+      UNION
+      SELECT r.id, s.v FROM r JOIN sym s ON s.u = r.c
+    )
+    SELECT id, min(c) AS component FROM r GROUP BY id
+  )
+)
+SELECT id, component FROM reach
+"""

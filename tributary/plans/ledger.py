@@ -64,3 +64,37 @@ def cancelled_ids(pairs: DataFrame) -> DataFrame:
     """Both sides of each pair as one list of cancelled order ids."""
     return (pairs.select("key", F.col("order_id").alias("cancelled_id"))
             .unionByName(pairs.select("key", F.col("refund_id").alias("cancelled_id"))))
+
+
+# Expected results in DuckDB SQL over the input tables.
+DISTINCT_SQL = "SELECT DISTINCT key, order_id, date, amount FROM order_ledger"
+
+COGROUP_SQL = """
+SELECT key,
+       coalesce(list_sort(list(order_id) FILTER (WHERE amount >= 0)), []) AS purchases,
+       coalesce(list_sort(list(order_id) FILTER (WHERE amount < 0)), []) AS refunds
+FROM order_ledger GROUP BY key
+"""
+
+REFUND_MATCHING_SQL = """
+WITH d AS (SELECT DISTINCT key, order_id, date, amount < 0 AS refund FROM order_ledger),
+s AS (
+  SELECT *, sum(CASE WHEN refund THEN 1 ELSE -1 END)
+              OVER (PARTITION BY key ORDER BY date DESC, order_id DESC ROWS UNBOUNDED PRECEDING) AS s,
+            sum(CASE WHEN refund THEN 1 ELSE 0 END)
+              OVER (PARTITION BY key ORDER BY date DESC, order_id DESC ROWS UNBOUNDED PRECEDING) AS refund_no
+  FROM d
+), m AS (
+  SELECT *, min(s) OVER (PARTITION BY key ORDER BY date DESC, order_id DESC
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS min_before
+  FROM s
+), c AS (
+  SELECT *, NOT refund AND (s + 1) - least(0, coalesce(min_before, 0)) > 0 AS cancels FROM m
+), k AS (
+  SELECT *, sum(CASE WHEN cancels THEN 1 ELSE 0 END)
+              OVER (PARTITION BY key ORDER BY date DESC, order_id DESC ROWS UNBOUNDED PRECEDING) AS pair_no
+  FROM c
+)
+SELECT p.key, CAST(p.pair_no AS INTEGER) AS pair_no, p.order_id, r.order_id AS refund_id
+FROM k p JOIN k r ON p.key = r.key AND p.cancels AND r.refund AND r.refund_no = p.pair_no
+"""

@@ -85,3 +85,19 @@ def run_incremental_load(spark: SparkSession, root: str, warehouse: str, bookmar
     (mark.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_as_of").parquet(bookmarks))
     return count
+
+
+# Expected results in DuckDB SQL over the input tables.
+ENRICH_SQL = """
+WITH t AS (
+  SELECT json_extract_string(member, '$.id') AS uuid, json_extract_string(member, '$.customerId') AS msr_id,
+         json_extract_string(member, '$.country') AS country, json_extract_string(member, '$.cityName') AS city,
+         json_extract_string(member, '$.district') AS district, CAST(substr(CAST(score AS VARCHAR), 1, 10) AS BIGINT) AS time
+  FROM location_tracks WHERE json_valid(member) AND json_type(member) = 'OBJECT'
+), d AS (SELECT DISTINCT province, city FROM city_dim WHERE province IS NOT NULL AND city IS NOT NULL)
+SELECT uuid, msr_id, country, d.province, t.city, district, time FROM t LEFT JOIN d ON t.city = d.city
+"""
+
+SCORE_RANGE_SQL = """
+SELECT member, score FROM location_tracks WHERE score BETWEEN 1772668800000 AND 1772928000000
+"""

@@ -1,9 +1,87 @@
-"""DuckDB SQL stating the expected result of jobs whose result SQL can state.
+"""DuckDB SQL stating the expected result of the jobs whose result SQL can state.
 
-Each statement runs over views named after the input tables. The constants live
-beside the jobs they describe; this module only gathers them by job name.
+Each statement runs over views named after the input tables. The statements live
+beside the jobs they describe; this module pairs each with its job, by job name.
 """
 
 from __future__ import annotations
 
-STATEMENTS: dict[str, str] = {}
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tributary.plans import audience, brands, broker_log, coupons, graphs, ledger, location, registry, sensors, traffic
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+CHECKS: dict[str, tuple[str, Job]] = {
+    "traffic_extract": (traffic.EXTRACT_SQL, traffic.extract),
+    "traffic_running_count": (traffic.RUNNING_COUNT_SQL, traffic.running_count),
+    "traffic_top_speeds": (traffic.TOP_SPEEDS_SQL, traffic.top_speeds),
+    "traffic_trajectory": (traffic.TRAJECTORY_SQL, traffic.trajectory),
+    "traffic_monitor_transitions": (traffic.TRANSITIONS_SQL, traffic.monitor_transitions),
+    "traffic_speed_change_alert": (traffic.SPEED_CHANGE_SQL, traffic.speed_change_alert),
+    "traffic_delayed_alert": (traffic.DELAYED_ALERT_SQL, traffic.delayed_alert),
+    "traffic_buffer_flush": (traffic.BUFFER_FLUSH_SQL, traffic.buffer_flush),
+    "traffic_minute_cells": (traffic.MINUTE_CELLS_SQL, traffic.minute_cells),
+    "traffic_car_names": (traffic.CAR_NAMES_SQL, traffic.car_names),
+    "traffic_dynamic_names": (traffic.DYNAMIC_NAMES_SQL, traffic.dynamic_names),
+    "traffic_speed_split": (traffic.SPEED_SPLIT_SQL, traffic.speed_split),
+    "traffic_speed_outliers": (traffic.SPEED_OUTLIERS_SQL, traffic.speed_outliers),
+    "traffic_monitor_buckets": (traffic.MONITOR_BUCKETS_SQL, traffic.monitor_buckets),
+    "traffic_hourly_files": (traffic.HOURLY_SQL, traffic.hourly_lines),
+    "car_registry_latest": (registry.LATEST_SQL, registry.latest),
+    "car_registry_reconcile": (registry.RECONCILE_SQL, registry.reconcile),
+    "log_resume_offsets": (broker_log.RESUME_OFFSETS_SQL, broker_log.resume_offsets),
+    "log_seek": (broker_log.SEEK_SQL, broker_log.seek),
+    "log_decode": (broker_log.DECODE_SQL, broker_log.decode),
+    "daily_counts_report": (broker_log.DAILY_COUNTS_SQL, broker_log.daily_counts),
+    "sensor_stats": (sensors.STATS_SQL, sensors.stats),
+    "sensor_histogram_even": (sensors.HISTOGRAM_EVEN_SQL, sensors.histogram_even),
+    "sensor_histogram_edges": (sensors.HISTOGRAM_EDGES_SQL, sensors.histogram_edges),
+    "sensor_running_min": (sensors.RUNNING_MIN_SQL, sensors.running_min),
+    "sensor_running_max_by": (sensors.RUNNING_MAX_BY_SQL, sensors.running_max_by),
+    "sensor_max_with_latest": (sensors.MAX_WITH_LATEST_SQL, sensors.max_with_latest),
+    "sensor_value_jump_alert": (sensors.VALUE_JUMP_SQL, sensors.value_jump_alert),
+    "sensor_count_window": (sensors.COUNT_WINDOW_SQL, sensors.count_window),
+    "sensor_latest_upsert": (sensors.LATEST_SQL, sensors.latest_values),
+    "sensor_split_high_low": (sensors.SPLIT_SQL, sensors.split_high_low),
+    "sensor_tumbling_window": (sensors.TUMBLING_SQL, sensors.tumbling_window),
+    "sensor_window_process": (sensors.WINDOW_PROCESS_SQL, sensors.window_process),
+    "sensor_sliding_window": (sensors.SLIDING_SQL, sensors.sliding_window),
+    "sensor_session_window": (sensors.SESSION_SQL, sensors.session_window),
+    "sensor_late_data": (sensors.LATE_DATA_SQL, sensors.late_data),
+    "sensor_search_documents": (sensors.SEARCH_DOCUMENTS_SQL, sensors.search_documents),
+    "brand_clean_numeric": (brands.CLEAN_NUMERIC_SQL, brands.clean_numeric),
+    "brand_piecewise_score": (brands.PIECEWISE_SQL, brands.piecewise),
+    "brand_weighted_score": (brands.WEIGHTED_SQL, brands.weighted),
+    "brand_ratios": (brands.RATIOS_SQL, brands.ratios),
+    "brand_global_stats": (brands.GLOBAL_STATS_SQL, brands.global_stats),
+    "brand_max_value": (brands.MAX_VALUE_SQL, brands.max_value),
+    "coupon_rows": (coupons.ROWS_SQL, coupons.rows),
+    "coupon_filter_value": (coupons.FILTER_VALUE_SQL, coupons.filter_unpushed),
+    "coupon_key_search": (coupons.KEY_SEARCH_SQL, coupons.key_search),
+    "coupon_purge_rows": (coupons.PURGE_ROWS_SQL, coupons.purge_rows),
+    "coupon_drop_cells": (coupons.DROP_CELLS_SQL, coupons.drop_cells),
+    "coupon_outbox": (coupons.OUTBOX_SQL, coupons.outbox),
+    "coupon_json_batches": (coupons.JSON_BATCHES_SQL, coupons.json_batches),
+    "ledger_distinct": (ledger.DISTINCT_SQL, ledger.distinct_rows),
+    "ledger_cogroup": (ledger.COGROUP_SQL, ledger.cogroup),
+    "ledger_refund_matching": (ledger.REFUND_MATCHING_SQL, ledger.refund_matching),
+    "location_enrich": (location.ENRICH_SQL, location.location_enrich),
+    "location_score_range": (location.SCORE_RANGE_SQL, location.score_range),
+    "audience_tag_counts": (audience.TAG_COUNTS_SQL, audience.tag_counts),
+    "tag_taxonomy_export": (audience.TAXONOMY_SQL, audience.taxonomy),
+    "graph_degrees": (graphs.DEGREES_SQL, graphs.degrees),
+    "graph_balanced_vertices": (graphs.BALANCED_SQL, graphs.balanced_vertices),
+    "graph_triplets": (graphs.TRIPLETS_SQL, graphs.triplets),
+    "graph_subgraph": (graphs.SUBGRAPH_SQL, graphs.subgraph),
+    "graph_transition_weights": (graphs.TRANSITION_SQL, graphs.transition_weights),
+    "graph_group_edges": (graphs.GROUP_EDGES_SQL, graphs.group_edges),
+    "graph_neighbors": (graphs.NEIGHBORS_SQL, graphs.neighbors),
+    "graph_oldest_follower": (graphs.OLDEST_FOLLOWER_SQL, graphs.oldest_follower),
+    "graph_older_followers_mean_age": (graphs.OLDER_MEAN_AGE_SQL, graphs.older_followers_mean_age),
+    "graph_components": (graphs.COMPONENTS_SQL, graphs.components),
+}
+
+STATEMENTS: dict[str, str] = {name: sql for name, (sql, _) in CHECKS.items()}

@@ -314,3 +314,145 @@ def sustained_rise_alert(spark: SparkSession, root: str, hold: int = 10, block_s
              .mapInPandas(lambda it: _rise_alerts(it, hold), _RISE_SCHEMA))
     return fired.select("sensor_id", "armed_reading_id", F.timestamp_seconds("armed_at").alias("armed_at"),
                         F.timestamp_seconds("fire_at").alias("fire_time"))
+
+
+# Expected results in DuckDB SQL over the input tables.
+STATS_SQL = """
+SELECT sensor_id, count(*) AS "rows", count(temperature) AS n, avg(temperature) AS mean,
+       stddev_pop(temperature) AS pop_stddev, var_samp(temperature) AS sample_variance,
+       min(temperature) AS "min", max(temperature) AS "max"
+FROM sensor_readings GROUP BY sensor_id
+"""
+
+HISTOGRAM_EVEN_SQL = """
+WITH v AS (SELECT temperature AS t FROM sensor_readings WHERE temperature IS NOT NULL),
+r AS (SELECT min(t) AS lo, max(t) AS hi FROM v),
+b AS (SELECT CASE WHEN hi = lo THEN 0 ELSE least(CAST(floor((t - lo) * 10 / (hi - lo)) AS BIGINT), 9) END AS bucket
+      FROM v CROSS JOIN r),
+c AS (SELECT bucket, count(*) AS n FROM b GROUP BY bucket),
+k AS (SELECT i AS bucket FROM r CROSS JOIN range(0, 10) AS g(i) WHERE lo IS NOT NULL AND (hi > lo OR i = 0))
+SELECT CAST(k.bucket AS INTEGER) AS bucket,
+       CASE WHEN hi = lo THEN lo ELSE lo + k.bucket * (hi - lo) / 10 END AS lower,
+       CASE WHEN hi = lo THEN hi ELSE lo + (k.bucket + 1) * (hi - lo) / 10 END AS upper,
+       coalesce(c.n, 0) AS count
+FROM k CROSS JOIN r LEFT JOIN c ON c.bucket = k.bucket
+"""
+
+HISTOGRAM_EDGES_SQL = """
+WITH e AS (SELECT * FROM (VALUES (0, -30.0, 0.0), (1, 0.0, 15.0), (2, 15.0, 25.0), (3, 25.0, 35.0), (4, 35.0, 80.0))
+           AS e(bucket, lower, upper)),
+c AS (SELECT e.bucket, count(*) AS n FROM sensor_readings s JOIN e
+        ON s.temperature >= e.lower AND (s.temperature < e.upper OR (e.bucket = 4 AND s.temperature <= e.upper))
+      GROUP BY e.bucket)
+SELECT CAST(e.bucket AS INTEGER) AS bucket, CAST(e.lower AS DOUBLE) AS lower, CAST(e.upper AS DOUBLE) AS upper,
+       coalesce(c.n, 0) AS count
+FROM e LEFT JOIN c USING (bucket)
+"""
+
+RUNNING_MIN_SQL = """
+SELECT reading_id, sensor_id,
+       first_value(epoch_s) OVER (PARTITION BY sensor_id ORDER BY reading_id) AS first_epoch_s,
+       min(temperature) OVER (PARTITION BY sensor_id ORDER BY reading_id ROWS UNBOUNDED PRECEDING) AS min_temperature
+FROM sensor_readings WHERE temperature IS NOT NULL
+"""
+
+RUNNING_MAX_BY_SQL = """
+WITH r AS (
+  SELECT reading_id, sensor_id,
+         max({'t': temperature, 'neg': -reading_id, 'id': reading_id, 'e': epoch_s})
+           OVER (PARTITION BY sensor_id ORDER BY reading_id ROWS UNBOUNDED PRECEDING) AS m
+  FROM sensor_readings WHERE temperature IS NOT NULL
+)
+SELECT reading_id, sensor_id, m.id AS max_reading_id, m.e AS max_epoch_s, m.t AS max_temperature FROM r
+"""
+
+MAX_WITH_LATEST_SQL = """
+SELECT reading_id, sensor_id,
+       max(temperature) OVER (PARTITION BY sensor_id ORDER BY reading_id ROWS UNBOUNDED PRECEDING) AS max_temperature,
+       epoch_s
+FROM sensor_readings WHERE temperature IS NOT NULL
+"""
+
+VALUE_JUMP_SQL = """
+WITH p AS (
+  SELECT reading_id, sensor_id, lag(temperature) OVER (PARTITION BY sensor_id ORDER BY reading_id) AS previous,
+         temperature AS current
+  FROM sensor_readings WHERE temperature IS NOT NULL
+)
+SELECT * FROM p WHERE abs(current - previous) >= 10.0
+"""
+
+COUNT_WINDOW_SQL = """
+WITH w AS (
+  SELECT sensor_id, reading_id, row_number() OVER (PARTITION BY sensor_id ORDER BY reading_id) AS n,
+         count(*) OVER (PARTITION BY sensor_id ORDER BY reading_id ROWS 9 PRECEDING) AS window_rows,
+         avg(temperature) OVER (PARTITION BY sensor_id ORDER BY reading_id ROWS 9 PRECEDING) AS mean_temperature
+  FROM sensor_readings WHERE temperature IS NOT NULL
+)
+SELECT sensor_id, reading_id, CAST(window_rows AS INTEGER) AS window_rows, mean_temperature FROM w WHERE n % 2 = 0
+"""
+
+LATEST_SQL = """
+SELECT sensor_id, arg_max(temperature, reading_id) AS temperature, arg_max(epoch_s, reading_id) AS epoch_s
+FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY sensor_id
+"""
+
+SPLIT_SQL = """
+SELECT reading_id, sensor_id, temperature, CASE WHEN temperature > 30.0 THEN 'high' ELSE 'low' END AS branch
+FROM sensor_readings WHERE temperature IS NOT NULL
+"""
+
+TUMBLING_SQL = """
+SELECT sensor_id, to_timestamp(floor(epoch_s / 10) * 10) AS window_start, count(*) AS readings,
+       sum(temperature) AS temperature_sum
+FROM sensor_readings GROUP BY 1, 2
+"""
+
+WINDOW_PROCESS_SQL = """
+SELECT sensor_id, CAST((floor(epoch_s / 15) * 15 + 15) * 1000 AS BIGINT) AS window_end_ms, count(*) AS readings,
+       count(DISTINCT epoch_s) AS distinct_times
+FROM sensor_readings GROUP BY 1, 2
+"""
+
+SLIDING_SQL = """
+WITH x AS (
+  SELECT sensor_id, temperature, unnest(range(CAST(ceil((epoch_s - 9) / 3) AS BIGINT),
+                                              CAST(floor(epoch_s / 3) AS BIGINT) + 1)) AS k
+  FROM sensor_readings
+)
+SELECT sensor_id, to_timestamp(k * 3) AS window_start, count(*) AS readings, min(temperature) AS min_temperature
+FROM x GROUP BY sensor_id, k
+"""
+
+SESSION_SQL = """
+WITH p AS (
+  SELECT *, lag(epoch_s) OVER (PARTITION BY sensor_id ORDER BY epoch_s, reading_id) AS prev FROM sensor_readings
+), s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_s - prev >= 10 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY sensor_id ORDER BY epoch_s, reading_id ROWS UNBOUNDED PRECEDING) AS sid
+  FROM p
+)
+SELECT sensor_id, to_timestamp(min(epoch_s)) AS session_start, to_timestamp(max(epoch_s) + 10) AS session_end,
+       count(*) AS readings, avg(temperature) AS mean_temperature
+FROM s GROUP BY sensor_id, sid
+"""
+
+LATE_DATA_SQL = """
+WITH w AS (
+  SELECT *, max(epoch_s) OVER (ORDER BY reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm,
+         CAST(floor(epoch_s / 15) * 15 AS BIGINT) AS st
+  FROM sensor_readings
+), m AS (SELECT *, coalesce(st + 15 + 5 <= wm, false) AS late FROM w)
+SELECT 'window' AS kind, sensor_id, to_timestamp(st) AS window_start, CAST(NULL AS BIGINT) AS reading_id,
+       count(*) AS readings, min(temperature) AS min_temperature
+FROM m WHERE NOT late GROUP BY sensor_id, st
+UNION ALL
+SELECT 'late', sensor_id, to_timestamp(st), reading_id, NULL, NULL FROM m WHERE late
+"""
+
+SEARCH_DOCUMENTS_SQL = """
+SELECT reading_id,
+       '{"id":' || to_json(sensor_id) || ',"temp":' || coalesce(to_json(CAST(temperature AS VARCHAR)), 'null')
+       || ',"ts":' || to_json(CAST(epoch_s AS VARCHAR)) || '}' AS document
+FROM sensor_readings
+"""

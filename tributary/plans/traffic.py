@@ -222,7 +222,9 @@ def buffer_flush(spark: SparkSession, root: str, delay_s: int = 180, block_s: in
 def current_names(spark: SparkSession, root: str) -> DataFrame:
     """Name on each car's latest registry row (greatest time, then greatest name)."""
     reg = table(spark, root, "car_registry").select("car_id", "updated_at", "name")
-    return reg.groupBy("car_id").agg(F.max(F.struct("updated_at", "name"))["name"].alias("name"))
+    # A present name ranks above a missing one at the same time.
+    top = F.struct("updated_at", F.col("name").isNotNull().alias("named"), "name")
+    return reg.groupBy("car_id").agg(F.max(top)["name"].alias("name"))
 
 
 def car_names(spark: SparkSession, root: str) -> DataFrame:
@@ -238,14 +240,155 @@ def dynamic_names(spark: SparkSession, root: str) -> DataFrame:
     update at or before the record time. Later updates never revise it."""
     p = camera_passes(spark, root).select(
         "topic", "partition", "offset", "car_id", F.col("timestamp").alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast("struct<updated_at:timestamp,name:string>").alias("upd"))
+        F.lit(None).cast("struct<updated_at:timestamp,named:boolean,name:string>").alias("upd"))
     reg = table(spark, root, "car_registry").select(
         F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("long").alias("offset"), "car_id", F.col("updated_at").alias("t"),
-        F.lit(0).alias("kind"), F.struct("updated_at", "name").alias("upd"))
+        F.lit(0).alias("kind"),
+        F.struct("updated_at", F.col("name").isNotNull().alias("named"), "name").alias("upd"))
     both = p.unionByName(reg)
     order = ["t", "kind", "partition", "offset"]
     known = sequence.running(both, ["car_id"], _day("t"), order, F.col("upd"), "max", "known")
     return (known.where(F.col("kind") == 1)
             .select("topic", "partition", "offset", "car_id",
                     F.coalesce(F.col("known")["name"], F.lit(UNKNOWN_NAME)).alias("name")))
+
+
+# Expected results in DuckDB SQL over the input tables.
+CAMERA_LINES_SQL = r"""
+WITH lines AS (
+  SELECT topic, "partition", "offset", "timestamp", decode(value) AS text
+  FROM broker_log WHERE topic = 'monitor_flow' AND value IS NOT NULL
+), parsed AS (
+  SELECT *, list_transform(string_split(regexp_replace(text, '^\s+|\s+$', '', 'g'), ','),
+                           lambda x: replace(regexp_replace(x, '^\s+|\s+$', '', 'g'), '''', '')) AS p
+  FROM lines
+), passes AS (
+  SELECT topic, "partition", "offset", "timestamp", p[1] AS monitor_id, p[3] AS car_id, p[5] AS event_text,
+         p[7] AS speed_text,
+         CASE WHEN regexp_full_match(p[7], '[+-]?[0-9]+') THEN TRY_CAST(p[7] AS INTEGER) END AS speed,
+         TRY_STRPTIME(p[5], '%Y-%m-%d %H:%M:%S') AS event_time
+  FROM parsed WHERE len(p) >= 7 AND p[3] <> '00000000'
+)
+"""
+
+EXTRACT_SQL = CAMERA_LINES_SQL + r"""
+SELECT topic, "partition", "offset", monitor_id, car_id, event_text AS event_time, speed_text AS speed,
+       monitor_id || chr(9) || car_id || chr(9) || event_text || chr(9) || speed_text AS line
+FROM passes
+"""
+
+RUNNING_COUNT_SQL = CAMERA_LINES_SQL + """
+SELECT monitor_id, count(*) AS passes FROM passes GROUP BY monitor_id
+"""
+
+TOP_SPEEDS_SQL = CAMERA_LINES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY speed DESC, "timestamp", "partition", "offset") AS INTEGER) AS rank,
+       "partition", "offset", monitor_id, car_id, speed
+FROM passes WHERE speed IS NOT NULL
+ORDER BY speed DESC, "timestamp", "partition", "offset" LIMIT 10
+"""
+
+TRAJECTORY_SQL = CAMERA_LINES_SQL + """
+SELECT car_id,
+       string_agg(monitor_id || chr(9), '' ORDER BY event_time, "timestamp", "partition", "offset") AS path,
+       count(*) AS passes, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM passes WHERE event_time IS NOT NULL GROUP BY car_id
+"""
+
+TRANSITIONS_SQL = CAMERA_LINES_SQL + """
+, pairs AS (
+  SELECT car_id, lag(monitor_id) OVER (PARTITION BY car_id ORDER BY event_time, "timestamp", "partition", "offset")
+         AS from_monitor, monitor_id AS to_monitor
+  FROM passes WHERE event_time IS NOT NULL
+)
+SELECT from_monitor, to_monitor, count(*) AS transitions, count(DISTINCT car_id) AS cars
+FROM pairs WHERE from_monitor IS NOT NULL GROUP BY from_monitor, to_monitor
+"""
+
+SPEED_CHANGE_SQL = CAMERA_LINES_SQL + """
+, prev AS (
+  SELECT topic, "partition", "offset", car_id, monitor_id, speed,
+         lag(speed) OVER (PARTITION BY car_id ORDER BY "timestamp", "partition", "offset") AS previous_speed
+  FROM passes WHERE speed IS NOT NULL
+)
+SELECT *, coalesce(previous_speed IS NOT NULL AND previous_speed <> 0 AND abs(speed - previous_speed) > 30, false)
+       AS alert
+FROM prev
+"""
+
+DELAYED_ALERT_SQL = CAMERA_LINES_SQL + """
+SELECT DISTINCT car_id, event_time + INTERVAL 2 SECOND AS fire_time
+FROM passes WHERE event_time IS NOT NULL AND speed > 100
+"""
+
+BUFFER_FLUSH_SQL = CAMERA_LINES_SQL + """
+SELECT topic, "partition", "offset", monitor_id,
+       min("timestamp") OVER (PARTITION BY monitor_id ORDER BY "timestamp"
+                              RANGE BETWEEN INTERVAL 180 SECOND PRECEDING AND CURRENT ROW) + INTERVAL 180 SECOND
+       AS flush_time
+FROM passes
+"""
+
+MINUTE_CELLS_SQL = CAMERA_LINES_SQL + """
+, m AS (SELECT monitor_id, date_trunc('minute', "timestamp") AS minute, count(*) AS n FROM passes GROUP BY 1, 2)
+SELECT monitor_id AS rowkey, 'count' AS family, strftime(minute, '%Y%m%d%H%M') AS qualifier,
+       CAST(sum(n) OVER (PARTITION BY monitor_id ORDER BY minute) AS VARCHAR) AS value
+FROM m
+"""
+
+CAR_NAMES_SQL = CAMERA_LINES_SQL + """
+, cur AS (SELECT car_id, arg_max({'n': name}, (updated_at, name IS NOT NULL, name)).n AS name
+             FROM car_registry GROUP BY car_id)
+SELECT topic, "partition", "offset", p.car_id, coalesce(cur.name, 'not found name') AS name
+FROM passes p LEFT JOIN cur USING (car_id)
+"""
+
+DYNAMIC_NAMES_SQL = CAMERA_LINES_SQL + """
+, reg AS (SELECT car_id, updated_at, max(name) AS name FROM car_registry GROUP BY car_id, updated_at)
+SELECT p.topic, p."partition", p."offset", p.car_id, coalesce(r.name, 'not found name') AS name
+FROM passes p ASOF LEFT JOIN reg r ON p.car_id = r.car_id AND p."timestamp" >= r.updated_at
+"""
+
+SPEED_SPLIT_SQL = r"""
+WITH parsed AS (
+  SELECT topic, "partition", "offset",
+         list_transform(string_split(regexp_replace(coalesce(decode(value), ''), '^\s+|\s+$', '', 'g'), ','),
+                        lambda x: replace(regexp_replace(x, '^\s+|\s+$', '', 'g'), '''', '')) AS p
+  FROM broker_log WHERE topic = 'monitor_flow'
+), s AS (
+  SELECT topic, "partition", "offset", len(p) >= 7 AS long_enough,
+         CASE WHEN len(p) >= 7 AND regexp_full_match(p[7], '[+-]?[0-9]+') THEN TRY_CAST(p[7] AS INTEGER) END AS speed
+  FROM parsed
+)
+SELECT topic, "partition", "offset", CASE WHEN coalesce(speed > 100, false) THEN 'main' ELSE 'side' END AS branch,
+       speed
+FROM s
+"""
+
+SPEED_OUTLIERS_SQL = r"""
+WITH parsed AS (
+  SELECT topic, "partition", "offset", coalesce(decode(value), '') AS line,
+         list_transform(string_split(regexp_replace(coalesce(decode(value), ''), '^\s+|\s+$', '', 'g'), ','),
+                        lambda x: replace(regexp_replace(x, '^\s+|\s+$', '', 'g'), '''', '')) AS p
+  FROM broker_log WHERE topic = 'monitor_flow'
+), s AS (
+  SELECT *, CASE WHEN regexp_full_match(p[7], '[+-]?[0-9]+') THEN TRY_CAST(p[7] AS INTEGER) END AS speed FROM parsed
+)
+SELECT topic, "partition", "offset", line, speed FROM s
+WHERE regexp_replace(line, '^\s+|\s+$', '', 'g') <> '' AND len(p) >= 7 AND speed IS NOT NULL AND speed <= 1000
+"""
+
+MONITOR_BUCKETS_SQL = r"""
+WITH l AS (
+  SELECT regexp_replace(decode(value), '^\s+|\s+$', '', 'g') AS line
+  FROM broker_log WHERE topic = 'monitor_flow' AND value IS NOT NULL
+)
+SELECT replace(regexp_replace(string_split(line, ',')[1], '^\s+|\s+$', '', 'g'), '''', '') AS bucket, line
+FROM l WHERE line <> ''
+"""
+
+HOURLY_SQL = """
+SELECT strftime("timestamp", '%Y-%m-%d--%H') AS bucket, decode(value) AS line
+FROM broker_log WHERE topic = 'monitor_flow' AND value IS NOT NULL
+"""
