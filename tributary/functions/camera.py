@@ -7,7 +7,7 @@ cut off, padded, with an extra field, an empty speed or glitch speeds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tributary.functions.text import INTEGER_PATTERN, strip
 
@@ -21,7 +21,7 @@ MIN_FIELDS = 7
 
 def fields(line: Column) -> Column:
     """Trim the line, split on commas, trim each field and drop every single quote."""
-    return F.transform(F.split(strip(line), ","), lambda x: F.regexp_replace(strip(x), "'", ""))
+    return F.transform(F.split(strip(line), ","), lambda x: F.replace(strip(x), F.lit("'"), F.lit("")))
 
 
 def field(parts: Column, i: int) -> Column:
@@ -42,3 +42,26 @@ def speed_int(parts: Column) -> Column:
 def event_time(parts: Column) -> Column:
     """Field 4 parsed as a UTC time, null when it does not parse."""
     return F.try_to_timestamp(F.get(parts, EVENT_TIME), F.lit(EVENT_TIME_FORMAT))
+
+
+def parse_rows(df: DataFrame, carry: list[str], line: Column, keep=None) -> DataFrame:
+    """Rows of ``carry`` columns plus ``parts`` (the parsed fields of ``line``), kept
+    where ``keep(row)`` holds.
+
+    The line is parsed once per record: the kept rows come out of a generator over
+    a filtered one-element array, so the optimizer cannot copy the parse into a
+    pushed-down filter."""
+    row = F.struct(*[F.col(c) for c in carry], fields(line).alias("parts"))
+    arr = F.array(row)
+    if keep is not None:
+        arr = F.filter(arr, keep)
+    return df.select(F.inline(arr))
+
+
+def read_plate(row: Column) -> Column:
+    """Keep test for usable passes: seven or more fields and a read plate."""
+    return (F.size(row["parts"]) >= MIN_FIELDS) & (F.get(row["parts"], CAR) != UNREAD_PLATE)
+
+
+def long_enough(row: Column) -> Column:
+    return F.size(row["parts"]) >= MIN_FIELDS

@@ -28,6 +28,26 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+_DEFAULTS = {"string": "", "boolean": False, "date": "1970-01-01", "timestamp": "1970-01-01 00:00:00"}
+
+
+def _with_group(df: DataFrame, keys: Sequence[str], block: Column) -> tuple[DataFrame, list[str], list[str]]:
+    """Add never-null grouping columns: (key is null, key or a default) per key, and the block.
+
+    Grouping, windows and joins then all use plain equality on the same columns, so
+    a join back to the scanned rows reuses their partitioning, and null keys form
+    their own group as they do in a window."""
+    types = dict(df.dtypes)
+    d = df.withColumn(_BLK, F.coalesce(block, F.lit(0)).cast("long"))
+    group = []
+    for i, k in enumerate(keys):
+        t = types[k]
+        default = F.lit(_DEFAULTS.get(t, 0)).cast(t)
+        d = d.withColumn(f"_n{i}", F.col(k).isNull()).withColumn(f"_c{i}", F.coalesce(F.col(k), default))
+        group += [f"_n{i}", f"_c{i}"]
+    return d, group, group + [_BLK]
+
+
 def running(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str | Column],
             value: Column, how: str, out: str, inclusive: bool = True) -> DataFrame:
     """Add ``out`` = min, max or sum of ``value`` over the key's rows up to this one.
@@ -43,29 +63,28 @@ def running(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[s
 def running_many(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str | Column],
                  aggs: Sequence[tuple[Column, str, str]], inclusive: bool = True) -> DataFrame:
     """Several running aggregates ``(value, how, out)`` in one two-level scan."""
-    keys = list(keys)
-    d = df.withColumn(_BLK, block)
+    d, group, cell = _with_group(df, keys, block)
     for i, (value, _, _) in enumerate(aggs):
         d = d.withColumn(f"_v{i}", value)
     upper = 0 if inclusive else -1
-    w = Window.partitionBy(*keys, _BLK).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upper)
+    w = Window.partitionBy(*cell).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upper)
     local = d
     for i, (_, how, _) in enumerate(aggs):
         local = local.withColumn(f"_r{i}", _AGG[how][0](f"_v{i}").over(w))
-    totals = d.groupBy(*keys, _BLK).agg(*[_AGG[how][0](f"_v{i}").alias(f"_t{i}") for i, (_, how, _) in enumerate(aggs)])
-    wb = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, _BLK, *[_AGG[how][0](f"_t{i}").over(wb).alias(f"_c{i}")
-                                         for i, (_, how, _) in enumerate(aggs)])
-    res = local.join(carry, [*keys, _BLK], "left")
-    drop = [_BLK]
+    totals = d.groupBy(*cell).agg(*[_AGG[how][0](f"_v{i}").alias(f"_t{i}") for i, (_, how, _) in enumerate(aggs)])
+    wb = Window.partitionBy(*group).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*cell, *[_AGG[how][0](f"_t{i}").over(wb).alias(f"_c{i}x")
+                                   for i, (_, how, _) in enumerate(aggs)])
+    res = local.join(carry, cell, "left")
+    drop = list(cell)
     for i, (_, how, out) in enumerate(aggs):
-        c, r = F.col(f"_c{i}"), F.col(f"_r{i}")
+        c, r = F.col(f"_c{i}x"), F.col(f"_r{i}")
         if how == "sum":
             result = F.coalesce(c, F.lit(0)) + F.coalesce(r, F.lit(0))
         else:
             result = F.when(c.isNull(), r).when(r.isNull(), c).otherwise(_AGG[how][1](c, r))
         res = res.withColumn(out, result)
-        drop += [f"_v{i}", f"_r{i}", f"_c{i}"]
+        drop += [f"_v{i}", f"_r{i}", f"_c{i}x"]
     return res.drop(*drop)
 
 
@@ -75,21 +94,20 @@ def previous(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[
 
     The first row of a key gets nulls. Ordering ties must be broken by ``order``.
     """
-    keys = list(keys)
     order_cols = _cols(order)
-    d = df.withColumn(_BLK, block)
-    w = Window.partitionBy(*keys, _BLK).orderBy(*order_cols)
+    d, group, cell = _with_group(df, keys, block)
+    w = Window.partitionBy(*cell).orderBy(*order_cols)
     local = d.withColumn("_rn", F.row_number().over(w))
     for c in columns:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    last = local.groupBy(*keys, _BLK).agg(
+    last = local.groupBy(*cell).agg(
         F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*order_cols)).alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy(_BLK)
-    carry = last.select(*keys, _BLK, F.lag("_last").over(wb).alias("_carry"))
-    res = local.join(carry, [*keys, _BLK], "left")
+    wb = Window.partitionBy(*group).orderBy(_BLK)
+    carry = last.select(*cell, F.lag("_last").over(wb).alias("_carry"))
+    res = local.join(carry, cell, "left")
     for c in columns:
         res = res.withColumn(prefix + c, F.when(F.col("_rn") == 1, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")))
-    return res.drop(_BLK, "_rn", "_carry", *[f"_lag_{c}" for c in columns])
+    return res.drop(*cell, "_rn", "_carry", *[f"_lag_{c}" for c in columns])
 
 
 def position(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str | Column],

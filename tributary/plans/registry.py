@@ -22,10 +22,9 @@ def latest(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Car ids only registered (``registry_only``) or only seen by cameras (``seen_only``)."""
-    parts = camera.fields(F.col("text"))
-    seen = (camera_lines(spark, root).where(F.col("text").isNotNull())
-            .select(parts.alias("p")).where(F.size("p") >= camera.MIN_FIELDS)
-            .select(F.get("p", camera.CAR).alias("car_id"))
+    lines = camera_lines(spark, root).where(F.col("text").isNotNull())
+    seen = (camera.parse_rows(lines, [], F.col("text"), camera.long_enough)
+            .select(F.get("parts", camera.CAR).alias("car_id"))
             .where((F.col("car_id") != camera.UNREAD_PLATE) & (F.col("car_id") != ""))
             .select("car_id", F.lit(1).alias("seen"), F.lit(0).alias("registered")))
     reg = table(spark, root, "car_registry").select("car_id", F.lit(0).alias("seen"), F.lit(1).alias("registered"))

@@ -71,10 +71,9 @@ def speed_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def relay(spark: SparkSession, root: str) -> DataFrame:
     """Records to relay to a clean topic: tab form of the pass, metadata kept."""
-    parts = camera.fields(F.col("text"))
-    df = (camera_lines(spark, root).where(F.col("text").isNotNull())
-          .select("partition", "offset", "timestamp", "key", "headers", parts.alias("parts"))
-          .where(camera.is_pass(F.col("parts"))))
+    lines = camera_lines(spark, root).where(F.col("text").isNotNull())
+    df = camera.parse_rows(lines, ["partition", "offset", "timestamp", "key", "headers"], F.col("text"),
+                           camera.read_plate)
     p = F.col("parts")
     value = F.concat_ws("\t", F.get(p, camera.MONITOR), F.get(p, camera.CAR),
                         F.get(p, camera.EVENT_TIME), F.get(p, camera.SPEED))
@@ -151,9 +150,8 @@ def monitor_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_percentiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile speed per monitor and event hour."""
-    parts = camera.fields(F.col("text"))
-    df = (camera_lines(spark, root).where(F.col("text").isNotNull())
-          .select(parts.alias("p")).where(F.size("p") >= camera.MIN_FIELDS)
+    lines = camera_lines(spark, root).where(F.col("text").isNotNull())
+    df = (camera.parse_rows(lines, [], F.col("text"), camera.long_enough).withColumnRenamed("parts", "p")
           .select(F.get("p", camera.MONITOR).alias("monitor_id"),
                   camera.event_time(F.col("p")).alias("t"), camera.speed_int(F.col("p")).alias("speed"))
           .where(F.col("t").isNotNull() & F.col("speed").between(0, 1000)))

@@ -38,11 +38,9 @@ def camera_passes(spark: SparkSession, root: str, with_time: bool = False) -> Da
     Columns: topic, partition, offset, timestamp, monitor_id, car_id, event_text,
     speed_text, speed (int or null), and event_time when ``with_time``.
     """
-    parts = camera.fields(F.col("text"))
-    df = (camera_lines(spark, root)
-          .where(F.col("text").isNotNull())
-          .select("topic", "partition", "offset", "timestamp", parts.alias("parts"))
-          .where(camera.is_pass(F.col("parts"))))
+    lines = topic_records(spark, root, CAMERA_TOPIC).where(F.col("value").isNotNull())
+    df = camera.parse_rows(lines, ["topic", "partition", "offset", "timestamp"], utf8(F.col("value")),
+                           camera.read_plate)
     p = F.col("parts")
     cols = [
         "topic", "partition", "offset", "timestamp",

@@ -1,7 +1,13 @@
 """Read the input tables of a data folder by name.
 
 Each table is one Parquet dataset ``<root>/<name>.parquet``. Callers select the
-columns they need right after reading so that the scan prunes the rest.
+columns they need right after reading so that the scan prunes the rest; filters
+and projections pass through the spreading step below down to the scan.
+
+A large table arrives as many files and row groups and scans in parallel by
+itself. A table that scans as fewer splits than the session has task slots (a
+single small file, say) is spread over all slots first, so that the parsing that
+follows is not left to one task.
 """
 
 from __future__ import annotations
@@ -13,4 +19,8 @@ from tributary.session import prepare
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     prepare(spark)
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
