@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["broker_log", "car_registry", "sensor_readings", "location_tracks", "city_dim", "coupon_cells",
-          "order_ledger", "people", "follows", "tag_catalog", "audience", "brand_metrics"]
+          "order_ledger", "people", "follows", "tag_catalog", "audience", "brand_metrics", "documents"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.plans import audience, brands, broker_log, coupons, graphs, ledger, location, registry, sensors, traffic
+from tributary.plans import (audience, brands, broker_log, coupons, graphs, ledger, location, registry, sensors, traffic,
+                             words)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -82,6 +83,7 @@ CHECKS: dict[str, tuple[str, Job]] = {
     "graph_oldest_follower": (graphs.OLDEST_FOLLOWER_SQL, graphs.oldest_follower),
     "graph_older_followers_mean_age": (graphs.OLDER_MEAN_AGE_SQL, graphs.older_followers_mean_age),
     "graph_components": (graphs.COMPONENTS_SQL, graphs.components),
+    "document_word_count": (words.WORD_COUNT_SQL, words.document_word_count),
 }
 
 STATEMENTS: dict[str, str] = {name: sql for name, (sql, _) in CHECKS.items()}

@@ -21,3 +21,13 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def document_word_count(spark: SparkSession, root: str) -> DataFrame:
     return count_words(table(spark, root, "documents").select("text"))
+
+
+# Expected result in DuckDB SQL over the input tables.
+WORD_COUNT_SQL = r"""
+WITH w AS (
+  SELECT unnest(string_split_regex(replace(text, chr(13) || chr(10), chr(10)), '[\n ]')) AS word
+  FROM documents WHERE text IS NOT NULL
+)
+SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word
+"""
