@@ -1,4 +1,5 @@
-"""Every job with expected-result SQL matches DuckDB on the sf0.01 tables."""
+"""Every job with expected-result SQL matches DuckDB on the sf0.01 tables and on
+the small tables full of nulls, repeats and repeated keys."""
 
 from __future__ import annotations
 
@@ -8,9 +9,10 @@ from tributary.plans.oracle import CHECKS
 from tests.compare import assert_same, duck
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CHECKS))
-def test_job_matches_sql(spark, data_dir, name):
-    root = f"{data_dir}/sf0.01"
+def test_job_matches_sql(spark, data_dir, name, folder):
+    root = f"{data_dir}/{folder}"
     sql, job = CHECKS[name]
     df = job(spark, root)
     con = duck(root)
