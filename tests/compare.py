@@ -9,7 +9,8 @@ import math
 import duckdb
 
 TABLES = ["broker_log", "car_registry", "sensor_readings", "location_tracks", "city_dim", "coupon_cells",
-          "order_ledger", "people", "follows", "tag_catalog", "audience", "brand_metrics", "documents"]
+          "order_ledger", "people", "follows", "tag_catalog", "audience", "brand_metrics", "documents",
+          "orders", "customer", "part", "supplier", "lineitem", "events", "region", "nation", "conversations"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.plans import (audience, brands, broker_log, coupons, graphs, ledger, location, registry, sensors, traffic,
+from tributary.plans import (audience, brands, broker_log, catalogue as cat, coupons, graphs, ledger, location, registry, sensors, traffic,
                              words)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -84,6 +84,44 @@ CHECKS: dict[str, tuple[str, Job]] = {
     "graph_older_followers_mean_age": (graphs.OLDER_MEAN_AGE_SQL, graphs.older_followers_mean_age),
     "graph_components": (graphs.COMPONENTS_SQL, graphs.components),
     "document_word_count": (words.WORD_COUNT_SQL, words.document_word_count),
+    "project": (cat.PROJECT_SQL, cat.project),
+    "key_by": (cat.KEY_BY_SQL, cat.key_by),
+    "map_values": (cat.MAP_VALUES_SQL, cat.map_values),
+    "filter_rows": (cat.FILTER_ROWS_SQL, cat.filter_rows),
+    "filter_key_range": (cat.FILTER_KEY_RANGE_SQL, cat.filter_key_range),
+    "flat_map": (cat.FLAT_MAP_SQL, cat.flat_map),
+    "flat_map_values": (cat.FLAT_MAP_VALUES_SQL, cat.flat_map_values),
+    "join_inner": (cat.JOIN_INNER_SQL, cat.join_inner),
+    "join_left": (cat.JOIN_LEFT_SQL, cat.join_left),
+    "join_right": (cat.JOIN_RIGHT_SQL, cat.join_right),
+    "join_full": (cat.JOIN_FULL_SQL, cat.join_full),
+    "join_cross": (cat.JOIN_CROSS_SQL, cat.join_cross),
+    "join_anti": (cat.JOIN_ANTI_SQL, cat.join_anti),
+    "cogroup": (cat.COGROUP_SQL, cat.cogroup_three),
+    "agg_count": (cat.AGG_COUNT_SQL, cat.agg_count),
+    "agg_sum_mean": (cat.AGG_SUM_MEAN_SQL, cat.agg_sum_mean),
+    "agg_min_max": (cat.AGG_MIN_MAX_SQL, cat.agg_min_max),
+    "agg_spread": (cat.AGG_SPREAD_SQL, cat.agg_spread),
+    "agg_reduce": (cat.AGG_REDUCE_SQL, cat.agg_reduce),
+    "agg_reduce_by_key": (cat.AGG_REDUCE_BY_KEY_SQL, cat.agg_reduce_by_key),
+    "agg_fold_by_key": (cat.AGG_FOLD_BY_KEY_SQL, cat.agg_fold_by_key),
+    "agg_collect_by_key": (cat.AGG_COLLECT_BY_KEY_SQL, cat.agg_collect_by_key),
+    "agg_count_by": (cat.AGG_COUNT_BY_SQL, cat.agg_count_by),
+    "zip_with_index": (cat.ZIP_WITH_INDEX_SQL, cat.zip_with_index),
+    "zip_by_position": (cat.ZIP_BY_POSITION_SQL, cat.zip_by_position),
+    "adjacent_pairs": (cat.ADJACENT_PAIRS_SQL, cat.adjacent_pairs),
+    "sort_by": (cat.SORT_BY_SQL, cat.sort_by),
+    "top_k": (cat.TOP_K_SQL, cat.top_k),
+    "take_first": (cat.TAKE_FIRST_SQL, cat.take_first),
+    "lookup_key": (cat.LOOKUP_KEY_SQL, cat.lookup_key),
+    "last_per_key": (cat.LAST_PER_KEY_SQL, cat.last_per_key),
+    "layout_custom": (cat.LAYOUT_CUSTOM_SQL, cat.layout_custom),
+    "union_all": (cat.UNION_ALL_SQL, cat.union_all),
+    "distinct_rows": (cat.DISTINCT_ROWS_SQL, cat.distinct_rows),
+    "intersect_rows": (cat.INTERSECT_SQL, cat.intersect_rows),
+    "subtract_rows": (cat.SUBTRACT_SQL, cat.subtract_rows),
+    "reconcile_ids": (cat.RECONCILE_IDS_SQL, cat.reconcile_ids),
+    "json_extract": (cat.JSON_EXTRACT_SQL, cat.json_extract),
 }
 
 STATEMENTS: dict[str, str] = {name: sql for name, (sql, _) in CHECKS.items()}
