@@ -50,20 +50,29 @@ def subgraph(vertices: DataFrame, edges: DataFrame, vpred, epred) -> tuple[DataF
     return kept, e
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def _keep(df: DataFrame) -> DataFrame:
+    """Checkpoint a round's state to the shared folder: it cuts the plan's lineage,
+    which would otherwise grow with every round, and survives lost executors."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def _signature(df: DataFrame, cols: list[str]) -> tuple:
+    """Row count and an order-free hash sum: equal sets give equal signatures."""
+    r = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))).first()
+    return (r[0], r[1])
+
+
 def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Smallest id of each vertex's weakly connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014) turn
     the edge set into stars around each component's smallest id in O(log^2 n)
-    rounds; every round is two aggregations and two joins."""
-    e = (edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
-         .where(F.col("u") != F.col("v")).distinct())
-    e = _checkpoint(e)
+    rounds; every round is two aggregations and two joins, and the loop ends when
+    a round leaves the edge set unchanged."""
+    e = _keep(edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+              .where(F.col("u") != F.col("v")).distinct())
+    sig = _signature(e, ["u", "v"])
     for _ in range(max_rounds):
         # Large star: link every larger neighbour of u to the least id around u.
         sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -77,16 +86,14 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 200
                                            F.struct(F.col("v").alias("a"), F.col("m").alias("b")))).alias("p"))
                  .select(F.least("p.a", "p.b").alias("u"), F.greatest("p.a", "p.b").alias("v"))
                  .where(F.col("u") != F.col("v")).distinct())
-        small = _checkpoint(small)
-        changed = small.join(e, ["u", "v"], "left_anti").limit(1).count() + \
-            e.join(small, ["u", "v"], "left_anti").limit(1).count()
-        e = small
-        if changed == 0:
+        e = _keep(small)
+        new_sig = _signature(e, ["u", "v"])
+        if new_sig == sig:
             labels = (e.select(F.col("v").alias("id"), F.col("u").alias("c"))
                       .unionByName(e.select(F.col("u").alias("id"), F.col("u").alias("c")))
                       .groupBy("id").agg(F.min("c").alias("component")))
-            return (ids.join(labels, "id", "left")
-                    .select("id", F.coalesce("component", "id").alias("component")))
+            return ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+        sig = new_sig
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
@@ -95,20 +102,20 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source: int, max_rounds: in
 
     Bellman-Ford over a frontier: only vertices whose distance fell in the last
     round relax their out-edges. Weights must be positive."""
-    e = edges.groupBy("src", "dst").agg(F.min("weight").cast("long").alias("w"))
+    e = _keep(edges.groupBy("src", "dst").agg(F.min("weight").cast("long").alias("w")))
     spark = ids.sparkSession
-    dist = spark.createDataFrame([(source, 0)], "id long, d long")
-    frontier = dist
+    # State: best distance so far per reached vertex, and whether it fell this round.
+    state = spark.createDataFrame([(source, 0, True)], "id long, d long, changed boolean")
     for _ in range(max_rounds):
+        frontier = state.where("changed")
         cand = (frontier.join(e, frontier["id"] == e["src"])
-                .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col("w")).alias("d")))
-        better = (cand.join(dist.withColumnRenamed("d", "old"), "id", "left")
-                  .where(F.col("old").isNull() | (F.col("d") < F.col("old"))).select("id", "d"))
-        better = _checkpoint(better)
-        if better.limit(1).count() == 0:
-            return ids.join(dist.withColumnRenamed("d", "distance"), "id", "left").select("id", "distance")
-        dist = _checkpoint(dist.join(better, "id", "left_anti").unionByName(better))
-        frontier = better
+                .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col("w")).alias("nd")))
+        merged = state.select("id", "d").join(cand, "id", "full")
+        improves = F.col("nd").isNotNull() & (F.col("d").isNull() | (F.col("nd") < F.col("d")))
+        state = _keep(merged.select("id", F.when(improves, F.col("nd")).otherwise(F.col("d")).alias("d"),
+                                    improves.alias("changed")))
+        if state.where("changed").isEmpty():
+            return ids.join(state.select("id", F.col("d").alias("distance")), "id", "left")
     raise RuntimeError(f"shortest paths did not settle in {max_rounds} rounds")
 
 
@@ -118,21 +125,20 @@ def longest_paths(ids: DataFrame, dag_edges: DataFrame, max_rounds: int = 100_00
 
     Vertices whose best (hops, origin) changed in a round push it along their
     out-edges in the next one, so the number of rounds is the longest path plus one."""
-    e = dag_edges.select("src", "dst").distinct()
-    best = ids.select("id", F.lit(0).alias("hops"), F.col("id").alias("origin"))
-    frontier = best
+    e = _keep(dag_edges.select("src", "dst").distinct())
+    # State: best (hops, origin) per vertex, and whether it improved this round.
+    state = _keep(ids.select("id", F.lit(0).alias("hops"), F.col("id").alias("origin"), F.lit(True).alias("changed")))
     for _ in range(max_rounds):
+        frontier = state.where("changed")
         cand = (frontier.join(e, frontier["id"] == e["src"])
                 .groupBy(F.col("dst").alias("id"))
-                .agg(F.max(F.struct((F.col("hops") + 1).alias("hops"), (-F.col("origin")).alias("neg"))).alias("c"))
-                .select("id", F.col("c.hops").alias("hops"), (-F.col("c.neg")).alias("origin")))
-        cur = best.select("id", F.col("hops").alias("h0"), F.col("origin").alias("o0"))
-        better = (cand.join(cur, "id")
-                  .where((F.col("hops") > F.col("h0")) | ((F.col("hops") == F.col("h0")) & (F.col("origin") < F.col("o0"))))
-                  .select("id", "hops", "origin"))
-        better = _checkpoint(better)
-        if better.limit(1).count() == 0:
-            return best.select("id", F.col("hops").cast("int").alias("hops"), "origin")
-        best = _checkpoint(best.join(better, "id", "left_anti").unionByName(better))
-        frontier = better
+                .agg(F.max(F.struct((F.col("hops") + 1).alias("hops"), (-F.col("origin")).alias("neg"))).alias("c")))
+        merged = state.select("id", "hops", "origin").join(cand, "id", "left")
+        ch, co = F.col("c.hops"), -F.col("c.neg")
+        improves = ch.isNotNull() & ((ch > F.col("hops")) | ((ch == F.col("hops")) & (co < F.col("origin"))))
+        state = _keep(merged.select("id", F.when(improves, ch).otherwise(F.col("hops")).alias("hops"),
+                                    F.when(improves, co).otherwise(F.col("origin")).alias("origin"),
+                                    improves.alias("changed")))
+        if state.where("changed").isEmpty():
+            return state.select("id", F.col("hops").cast("int").alias("hops"), "origin")
     raise RuntimeError(f"longest paths did not settle in {max_rounds} rounds; is the graph acyclic?")
