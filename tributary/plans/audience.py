@@ -113,3 +113,18 @@ SELECT tag_id, CAST(seq AS INTEGER) AS seq, name, code, parent, CAST(level AS IN
        concat_ws(',', '"' || name || '"', '"' || code || '"', '"' || parent || '"', '"' || level || '"') AS line
 FROM r
 """
+
+
+def run_taxonomy_export(spark: SparkSession, root: str, path: str) -> None:
+    """The taxonomy lines as one gzip-compressed text file."""
+    from tributary.sinks.files import write_text
+    rows = taxonomy(spark, root).orderBy("tag_id", "seq")
+    write_text(rows, path, "line", compression="gzip", single_file=True)
+
+
+def run_audience_export(spark: SparkSession, root: str, path: str, quarantine_path: str,
+                        key_b64: str = DEMO_KEY_B64) -> None:
+    """Compressed export lines, and rejected rows with their source code in a quarantine table."""
+    from tributary.sinks.files import write_text
+    write_text(audience_export(spark, root, key_b64), path, "line", compression="gzip")
+    audience_rejected(spark, root).write.mode("overwrite").parquet(quarantine_path)

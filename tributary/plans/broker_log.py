@@ -114,3 +114,18 @@ SELECT topic, CAST(current_date - 1 AS DATE) AS day,
        count(*) FILTER (WHERE CAST("timestamp" AS DATE) = current_date - 1) AS records
 FROM broker_log GROUP BY topic
 """
+
+
+def run_copy_with_progress(spark: SparkSession, root: str, out_path: str, progress_path: str) -> None:
+    """Copy the log's records, then record the next offset per topic and partition.
+    The progress table is written only after the records it covers."""
+    log = broker_log(spark, root)
+    log.write.mode("overwrite").parquet(out_path)
+    written = spark.read.parquet(out_path)
+    (written.groupBy("topic", "partition")
+     .agg((F.max("offset") + 1).alias("next_offset"), F.count(F.lit(1)).alias("records"))
+     .write.mode("overwrite").parquet(progress_path))
+
+
+def run_daily_counts_report(spark: SparkSession, root: str, path: str, serial_id: str, day: str | None = None) -> None:
+    write_report(daily_counts_report(daily_counts(spark, root, day), serial_id), path)

@@ -189,3 +189,19 @@ SELECT CAST(idx // 100 + 1 AS INTEGER) AS batch_no, CAST(count(*) AS INTEGER) AS
        '[' || string_agg(obj, ',' ORDER BY idx) || ']' AS payload
 FROM r GROUP BY idx // 100
 """
+
+
+def apply_change(spark: SparkSession, cells_path: str, out_path: str, change) -> None:
+    """Apply a delete (``change(cells) -> remaining cells``) to the table at
+    ``cells_path`` and write the result as the table's new version at ``out_path``.
+    The input is never overwritten while it is being read."""
+    change(spark.read.parquet(cells_path)).write.mode("overwrite").parquet(out_path)
+
+
+def run_purge_rows(spark: SparkSession, cells_path: str, out_path: str, start: str, stop: str) -> None:
+    apply_change(spark, cells_path, out_path, lambda c: wide.delete_row_range(c, start, stop))
+
+
+def run_drop_cells(spark: SparkSession, cells_path: str, out_path: str, qualifier: str = "is_push",
+                   rowkey: str | None = None) -> None:
+    apply_change(spark, cells_path, out_path, lambda c: wide.delete_column(c, FAMILY, qualifier, rowkey))

@@ -98,3 +98,10 @@ s AS (
 SELECT p.key, CAST(p.pair_no AS INTEGER) AS pair_no, p.order_id, r.order_id AS refund_id
 FROM k p JOIN k r ON p.key = r.key AND p.cancels AND r.refund AND r.refund_no = p.pair_no
 """
+
+
+def run_refund_matching(spark: SparkSession, root: str, pairs_path: str, cancelled_path: str) -> None:
+    """Write the matched pairs and the list of cancelled ids (both sides of each pair)."""
+    pairs = refund_matching(spark, root)
+    pairs.write.mode("overwrite").parquet(pairs_path)
+    cancelled_ids(spark.read.parquet(pairs_path)).write.mode("overwrite").parquet(cancelled_path)

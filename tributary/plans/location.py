@@ -101,3 +101,9 @@ SELECT uuid, msr_id, country, d.province, t.city, district, time FROM t LEFT JOI
 SCORE_RANGE_SQL = """
 SELECT member, score FROM location_tracks WHERE score BETWEEN 1772668800000 AND 1772928000000
 """
+
+
+def run_location_enrich(spark: SparkSession, root: str, out_path: str, quarantine_path: str) -> None:
+    """Enriched tracks to ``out_path`` and unparsable members to a quarantine table."""
+    location_enrich(spark, root).write.mode("overwrite").parquet(out_path)
+    unparsable(spark, root).write.mode("overwrite").parquet(quarantine_path)

@@ -456,3 +456,35 @@ SELECT reading_id,
        || ',"ts":' || to_json(CAST(epoch_s AS VARCHAR)) || '}' AS document
 FROM sensor_readings
 """
+
+
+def run_late_data(spark: SparkSession, root: str, windows_path: str, late_path: str) -> None:
+    """Window results to one sink and the diverted late readings to a side sink."""
+    out = late_data(spark, root).cache()
+    try:
+        out.where(F.col("kind") == "window").drop("reading_id").write.mode("overwrite").parquet(windows_path)
+        out.where(F.col("kind") == "late").select("reading_id", "sensor_id", "window_start").write.mode(
+            "overwrite").parquet(late_path)
+    finally:
+        out.unpersist()
+
+
+def send_documents(docs: DataFrame, sender, batch_size: int = 500) -> None:
+    """Send documents in bulk: each task hands lists of up to ``batch_size``
+    documents to ``sender``. No document id is set, so re-sent readings are new documents."""
+    def deliver(rows):
+        batch = []
+        for r in rows:
+            batch.append(r["document"])
+            if len(batch) == batch_size:
+                sender(batch)
+                batch = []
+        if batch:
+            sender(batch)
+    docs.foreachPartition(deliver)
+
+
+def latest_hash(latest: DataFrame, name: str = "sensor_temp") -> DataFrame:
+    """Latest values as key-value hash entries ``(name, field, value)``."""
+    return latest.select(F.lit(name).alias("name"), F.col("sensor_id").alias("field"),
+                         F.col("temperature").cast("string").alias("value"))

@@ -390,3 +390,34 @@ HOURLY_SQL = """
 SELECT strftime("timestamp", '%Y-%m-%d--%H') AS bucket, decode(value) AS line
 FROM broker_log WHERE topic = 'monitor_flow' AND value IS NOT NULL
 """
+
+
+def write_branches(split: DataFrame, path: str) -> None:
+    """Deliver each branch to its own sink folder (``branch=main``, ``branch=side``)."""
+    files.write_parquet(split, path, partition_by=["branch"])
+
+
+def run_speed_outliers(spark: SparkSession, root: str, kept_path: str, quarantine_path: str) -> None:
+    """Write plausible records and, separately, rejected records with their reason."""
+    checked = speed_checked(spark, root).cache()
+    try:
+        files.write_parquet(checked.where(F.col("reason").isNull()).drop("reason"), kept_path)
+        files.write_parquet(checked.where(F.col("reason").isNotNull()), quarantine_path)
+    finally:
+        checked.unpersist()
+
+
+def publish_relay(spark: SparkSession, root: str, topic_path: str, topic: str = "monitor_flow_clean") -> None:
+    """Relay records to a clean topic with their key, partition, time and headers."""
+    from tributary.sinks.broker import publish_archive
+    r = relay(spark, root)
+    rec = r.select(F.lit(topic).alias("topic"), "partition", "timestamp", "key",
+                   F.col("value").cast("binary").alias("value"), "headers", "source_offset")
+    publish_archive(rec, topic_path)
+
+
+def write_minute_cells(cells: DataFrame, path: str) -> None:
+    """Upsert cells into a cell table partitioned by row key: a rerun replaces the
+    rows it covers and leaves other row keys alone."""
+    (cells.withColumn("version", F.lit(0).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("rowkey").parquet(path))
