@@ -8,6 +8,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tributary.plans import sensors, traffic, words
 from tributary.streaming import jobs
@@ -97,3 +98,57 @@ def test_extract_stream_resumes_without_loss(spark, data_dir, scratch):
     got = sorted(r[0] for r in spark.read.text(out).collect())
     want = sorted(r[0] for r in traffic.extract(spark, f"{data_dir}/sf0.001").select("line").collect())
     assert got == want
+
+
+def test_speed_change_alert_stream(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/broker_log.parquet"
+    landing, ck, out = f"{scratch}/log", f"{scratch}/ck", f"{scratch}/out"
+    land(src, landing, "timestamp", 4, 0, 2)
+    q = jobs.start_speed_change_alert(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    land(src, landing, "timestamp", 4, 2, 4)
+    q = jobs.start_speed_change_alert(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    cols = ["topic", "partition", "offset", "car_id", "monitor_id", "speed", "previous_speed", "alert"]
+    back = spark.read.parquet(out).withColumn("alert", F.col("alert").cast("boolean"))
+    got = sorted(tuple(r) for r in back.select(*cols).collect())
+    want = sorted(tuple(r) for r in traffic.speed_change_alert(spark, f"{data_dir}/sf0.001").select(*cols).collect())
+    assert got == want
+
+
+def test_max_with_latest_stream(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/sensor_readings.parquet"
+    landing, ck, out = f"{scratch}/r", f"{scratch}/ck", f"{scratch}/out"
+    land(src, landing, "reading_id", 3, 0, 1)
+    q = jobs.start_max_with_latest(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    land(src, landing, "reading_id", 3, 1, 3)
+    q = jobs.start_max_with_latest(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in sensors.max_with_latest(spark, f"{data_dir}/sf0.001").collect())
+    assert got == want
+
+
+def test_delayed_alert_fires_once_per_car_and_time(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/broker_log.parquet"
+    landing, ck, out = f"{scratch}/log", f"{scratch}/ck", f"{scratch}/out"
+    land(src, landing, "timestamp", 3)
+    q = jobs.start_delayed_alert(spark, landing, ck, out)
+    q.processAllAvailable()
+    # A made-up fast pass weeks later moves the event-time watermark past every earlier timer;
+    # its own timer stays pending.
+    late = spark.createDataFrame(
+        [("monitor_flow", 0, 10 ** 9, None, None, b"'9999','01','Z0000001','01','2026-04-20 00:00:00','1','150'", None)],
+        "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, "
+        "headers array<struct<key:string,value:binary>>")
+    late.toPandas().to_parquet(f"{landing}/zz-sentinel.parquet")
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in traffic.delayed_alert(spark, f"{data_dir}/sf0.001").collect())
+    assert got == want

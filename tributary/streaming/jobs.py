@@ -114,3 +114,115 @@ def start_split_high_low(spark: SparkSession, readings_path: str, checkpoint: st
     out = r.withColumn("branch", F.when(F.col("temperature") > limit, "high").otherwise("low"))
     return (out.writeStream.format("parquet").partitionBy("branch").option("path", out_path)
             .option("checkpointLocation", checkpoint).start())
+
+
+_SPEED_OUT = ("topic string, partition int, offset long, car_id string, monitor_id string, speed int, "
+              "previous_speed int, alert boolean")
+
+
+def _speed_changes(threshold: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last = state.get[0] if state.exists else None
+        pdf = pd.concat(list(batches)).sort_values(["timestamp", "partition", "offset"])
+        out = []
+        for row in pdf.itertuples(index=False):
+            prev = last
+            alert = prev is not None and prev != 0 and abs(int(row.speed) - prev) > threshold
+            out.append((row.topic, int(row.partition), int(row.offset), key[0], row.monitor_id, int(row.speed),
+                        prev, bool(alert)))
+            last = int(row.speed)
+        state.update((last,))
+        yield pd.DataFrame(out, columns=["topic", "partition", "offset", "car_id", "monitor_id", "speed",
+                                         "previous_speed", "alert"])
+    return step
+
+
+def start_speed_change_alert(spark: SparkSession, log_path: str, checkpoint: str, out_path: str,
+                             threshold: int = 30) -> StreamingQuery:
+    """Per-car speed-change flags in arrival order; the last speed of each car is
+    kept in state across batches and restarts. Alerts land under ``alert=true`` and
+    every other pass under ``alert=false``. Files must land in arrival order."""
+    log = broker_stream(spark, log_path, ["monitor_flow"], files_per_trigger=1).where(F.col("value").isNotNull())
+    p = camera.parse_rows(log, ["topic", "partition", "offset", "timestamp"], utf8(F.col("value")), camera.read_plate)
+    passes = p.select("topic", "partition", "offset", "timestamp",
+                      F.get("parts", camera.CAR).alias("car_id"), F.get("parts", camera.MONITOR).alias("monitor_id"),
+                      camera.speed_int(F.col("parts")).alias("speed")).where(F.col("speed").isNotNull())
+    flagged = passes.groupBy("car_id").applyInPandasWithState(
+        _speed_changes(threshold), _SPEED_OUT, "last int", "append", GroupStateTimeout.NoTimeout)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch replaces its own folder, so nothing is written twice.
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "alert").parquet(out_path))
+
+    return flagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+
+
+def _running_max():
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        top = state.get[0] if state.exists else None
+        pdf = pd.concat(list(batches)).sort_values("reading_id")
+        out = []
+        for rid, t, e in zip(pdf["reading_id"], pdf["temperature"], pdf["epoch_s"]):
+            top = float(t) if top is None else max(top, float(t))
+            out.append((int(rid), key[0], top, int(e)))
+        state.update((top,))
+        yield pd.DataFrame(out, columns=["reading_id", "sensor_id", "max_temperature", "epoch_s"])
+    return step
+
+
+def start_max_with_latest(spark: SparkSession, readings_path: str, checkpoint: str, out_path: str) -> StreamingQuery:
+    """Per reading, the sensor's highest temperature so far with the reading's own
+    time; the running maximum is kept in state across restarts."""
+    r = parquet_stream(spark, readings_path, READINGS_SCHEMA, files_per_trigger=1).where(
+        F.col("temperature").isNotNull())
+    out = r.groupBy("sensor_id").applyInPandasWithState(
+        _running_max(), "reading_id long, sensor_id string, max_temperature double, epoch_s long", "top double",
+        "append", GroupStateTimeout.NoTimeout)
+    return (out.writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def start_delayed_alert(spark: SparkSession, log_path: str, checkpoint: str, out_path: str, limit: int = 100,
+                        delay_s: int = 2, lateness: str = "6 hours") -> StreamingQuery:
+    """Timed alerts ``delay_s`` after each pass above ``limit`` km/h. Each (car, fire
+    time) is emitted once, when the event-time watermark passes the fire time; the
+    pending timers live in the aggregation state and survive restarts."""
+    log = broker_stream(spark, log_path, ["monitor_flow"]).where(F.col("value").isNotNull())
+    p = camera.parse_rows(log, [], utf8(F.col("value")), camera.read_plate)
+    fire = (camera.event_time(F.col("parts")) + F.make_dt_interval(secs=F.lit(delay_s))).alias("fire_time")
+    timers = (p.where(camera.speed_int(F.col("parts")) > limit)
+              .select(F.get("parts", camera.CAR).alias("car_id"), fire).where(F.col("fire_time").isNotNull()))
+    fired = (timers.withWatermark("fire_time", lateness).groupBy("car_id", "fire_time")
+             .agg(F.count(F.lit(1)).alias("passes")).select("car_id", "fire_time"))
+    return (fired.writeStream.outputMode("append").format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def start_profile_ingest(spark: SparkSession, log_path: str, checkpoint: str, table_path: str,
+                         quarantine_path: str) -> StreamingQuery:
+    """Typed user rows appended to a table and unusable records to a quarantine
+    table, batch by batch; a replayed batch is written under the same batch id and
+    skipped when already present."""
+    from tributary.functions import json_docs as J
+    from tributary.plans.documents import _profile_fields
+
+    log = broker_stream(spark, log_path, ["user_profile"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        m = J.variant_map(utf8(F.col("value")))
+        parsed = batch.select("partition", "offset", "value", m.alias("m")).select(
+            "partition", "offset", "value", *_profile_fields(F.col("m")), F.col("m").isNull().alias("rejected"))
+        parsed = parsed.withColumn("batch_id", F.lit(batch_id).cast("long")).cache()
+        try:
+            (parsed.where(~F.col("rejected")).select("batch_id", "partition", "offset", "id", "name", "birthday",
+                                                     "updated_at")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+             .parquet(table_path))
+            (parsed.where(F.col("rejected")).select("batch_id", "partition", "offset", "value")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+             .parquet(quarantine_path))
+        finally:
+            parsed.unpersist()
+
+    return log.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
