@@ -484,3 +484,76 @@ WITH a AS (SELECT DISTINCT o_orderkey AS k FROM orders), b AS (SELECT DISTINCT l
 SELECT a.k AS id1, b.k AS id2 FROM a FULL JOIN b ON a.k = b.k WHERE a.k IS NULL OR b.k IS NULL
 """
 JSON_EXTRACT_SQL = "SELECT event_id, json_extract_string(props, '$.k') AS k FROM events"
+
+
+# --- stream routing in batch form ------------------------------------------------------------------------------
+
+def stream_co_map(spark: SparkSession, root: str) -> DataFrame:
+    """Two inputs of different shapes mapped into one output, with no matching:
+    sensor readings and camera records."""
+    from tributary.sources.broker import camera_passes
+    r = _t(spark, root, "sensor_readings").select(F.lit("sensor").alias("source"), F.col("sensor_id").alias("id"),
+                                                  F.col("temperature").alias("measure"))
+    c = camera_passes(spark, root).select(F.lit("camera").alias("source"), F.col("monitor_id").alias("id"),
+                                          F.col("speed").cast("double").alias("speed"))
+    return r.unionByName(c, allowMissingColumns=True)
+
+
+def stream_co_flat_map(spark: SparkSession, root: str) -> DataFrame:
+    """(word, 1) from conversation turns and from document texts alike."""
+    from tributary.plans.words import words
+    a = _t(spark, root, "conversations").select(F.explode(words(F.coalesce("text", F.lit("")))).alias("word"))
+    b = _t(spark, root, "documents").select(F.explode(words(F.coalesce("text", F.lit("")))).alias("word"))
+    return a.unionByName(b).select("word", F.lit(1).alias("one"))
+
+
+def stream_iterate(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's whole value repeatedly decremented while positive: a positive
+    value exits at 0 after that many steps; the rest pass through unchanged."""
+    v = F.floor("value").cast("long")
+    e = _t(spark, root, "events").select("event_id", v.alias("value"))
+    return e.select("event_id", "value", F.greatest(F.col("value"), F.lit(0)).alias("steps"),
+                    F.when(F.col("value") > 0, F.lit(0)).otherwise(F.col("value")).alias("exit_value"))
+
+
+def stream_map_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document language, how often each word occurs."""
+    from tributary.plans.words import words
+    d = _t(spark, root, "documents").where(F.col("text").isNotNull())
+    return (d.select("lang", F.explode(words(F.col("text"))).alias("word"))
+            .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("count")))
+
+
+def stream_total_count(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root, "events").agg(F.count(F.lit(1)).alias("count"))
+
+
+def sink_table_append(df: DataFrame, table_name: str) -> None:
+    """Append rows to a catalog table by column position, after ordering the
+    columns as the target table lists them."""
+    target = df.sparkSession.table(table_name).columns
+    df.select(*df.columns[:len(target)]).write.insertInto(table_name)
+
+
+def sink_sequence_file(pairs: DataFrame, path: str) -> None:
+    """(key, value) text pairs as a Hadoop SequenceFile."""
+    pairs.rdd.map(lambda r: (str(r[0]), str(r[1]))).saveAsSequenceFile(path)
+
+
+def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
+    return spark.sparkContext.sequenceFile(path).toDF(["key", "value"])
+
+
+STREAM_ITERATE_SQL = """
+SELECT event_id, CAST(floor(value) AS BIGINT) AS value, greatest(CAST(floor(value) AS BIGINT), 0) AS steps,
+       CASE WHEN floor(value) > 0 THEN 0 ELSE CAST(floor(value) AS BIGINT) END AS exit_value
+FROM events
+"""
+STREAM_TOTAL_COUNT_SQL = "SELECT count(*) AS count FROM events"
+STREAM_MAP_COUNTS_SQL = r"""
+WITH w AS (
+  SELECT lang, unnest(string_split_regex(replace(text, chr(13) || chr(10), chr(10)), '[\n ]')) AS word
+  FROM documents WHERE text IS NOT NULL
+)
+SELECT lang, word, count(*) AS count FROM w WHERE word <> '' GROUP BY lang, word
+"""

@@ -180,3 +180,90 @@ COMPONENTS_SQL = _IDS + """
 )
 SELECT id, component FROM reach
 """
+
+
+def mapped(spark: SparkSession, root: str) -> DataFrame:
+    """New vertex and edge attributes on the same structure: names upper-cased and
+    ages in months; edge weights scaled by ten. Rows carry ``kind``."""
+    v = people(spark, root).select(F.lit("vertex").alias("kind"), "id", F.lit(None).cast("long").alias("dst"),
+                                   F.upper("name").alias("label"), (F.col("age") * 12).cast("long").alias("value"))
+    e = follows(spark, root).select(F.lit("edge").alias("kind"), F.col("src").alias("id"), "dst",
+                                    F.lit(None).cast("string").alias("label"), (F.col("weight") * 10).cast("long")
+                                    .alias("value"))
+    return v.unionByName(e)
+
+
+def reverse(spark: SparkSession, root: str) -> DataFrame:
+    """Every follow edge flipped."""
+    return follows(spark, root).select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+
+
+def mask(spark: SparkSession, root: str, min_weight: int = 5) -> DataFrame:
+    """Edges of the graph that also appear (as a src, dst pair) in its strong-edge
+    subgraph, with the full graph's attributes; components are labelled first."""
+    e = follows(spark, root)
+    strong = e.where(F.col("weight") >= min_weight).select("src", "dst").distinct()
+    return e.join(strong, ["src", "dst"], "left_semi")
+
+
+def join_vertices(spark: SparkSession, root: str) -> DataFrame:
+    """Every vertex joined with its out-degree: matched vertices get ``age + degree``,
+    others keep their age; ids only in the degree table are ignored."""
+    d = graph.degrees(follows(spark, root)).select("id", "out_degree")
+    p = people(spark, root)
+    return p.join(d, "id", "left").select(
+        "id", "name", F.when(F.col("out_degree").isNotNull(), F.col("age") + F.col("out_degree"))
+        .otherwise(F.col("age")).alias("age"))
+
+
+def vertex_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    """Messages (edge weights) summed per known vertex id; ids missing from people
+    are dropped before the merge."""
+    e = follows(spark, root).select(F.col("dst").alias("id"), "weight")
+    known = e.join(people(spark, root).select("id"), "id", "left_semi")
+    return known.groupBy("id").agg(F.sum("weight").alias("total"))
+
+
+def vertex_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Compared with the vertices' out-degrees: ids only in people (``minus``), and
+    shared ids whose age differs from the degree, with the degree (``diff``)."""
+    d = graph.degrees(follows(spark, root)).select("id", F.col("out_degree").cast("int").alias("value"))
+    p = people(spark, root).select("id", F.col("age").alias("value"))
+    minus = p.join(d, "id", "left_anti").select(F.lit("minus").alias("kind"), "id", "value")
+    diff = (p.alias("a").join(d.alias("b"), "id")
+            .where(~F.col("a.value").eqNullSafe(F.col("b.value")))
+            .select(F.lit("diff").alias("kind"), "id", F.col("b.value").alias("value")))
+    return minus.unionByName(diff)
+
+
+REVERSE_SQL = "SELECT dst AS src, src AS dst, weight FROM follows"
+
+MASK_SQL = """
+SELECT * FROM follows f WHERE EXISTS (SELECT 1 FROM follows s WHERE s.weight >= 5 AND s.src = f.src AND s.dst = f.dst)
+"""
+
+_OUT_DEGREE = "WITH d AS (SELECT src AS id, count(*) AS out_degree FROM follows GROUP BY src)"
+
+JOIN_VERTICES_SQL = _OUT_DEGREE + """
+SELECT p.id, p.name, CASE WHEN d.out_degree IS NOT NULL THEN p.age + d.out_degree ELSE p.age END AS age
+FROM people p LEFT JOIN d USING (id)
+"""
+
+VERTEX_AGGREGATE_SQL = """
+SELECT dst AS id, sum(weight) AS total FROM follows WHERE dst IN (SELECT id FROM people) GROUP BY dst
+"""
+
+VERTEX_DIFF_SQL = """
+WITH e AS (SELECT src AS id, 0 AS i, 1 AS o FROM follows UNION ALL SELECT dst, 1, 0 FROM follows),
+d AS (SELECT id, CAST(sum(o) AS INTEGER) AS value FROM e GROUP BY id)
+SELECT 'minus' AS kind, p.id, p.age AS value FROM people p WHERE p.id NOT IN (SELECT id FROM d)
+UNION ALL
+SELECT 'diff', p.id, d.value FROM people p JOIN d USING (id) WHERE p.age IS DISTINCT FROM d.value
+"""
+
+MAP_SQL = """
+SELECT 'vertex' AS kind, id, CAST(NULL AS BIGINT) AS dst, upper(name) AS label, CAST(age * 12 AS BIGINT) AS value
+FROM people
+UNION ALL
+SELECT 'edge', src, dst, NULL, CAST(weight * 10 AS BIGINT) FROM follows
+"""

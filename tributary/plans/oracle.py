@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.plans import (audience, brands, broker_log, catalogue as cat, coupons, graphs, ledger, location, registry, sensors, traffic,
+from tributary.plans import (audience, brands, broker_log, catalogue as cat, coupons, graphs, hooks, ledger, location, registry, sensors, traffic,
                              words)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -122,6 +122,18 @@ CHECKS: dict[str, tuple[str, Job]] = {
     "subtract_rows": (cat.SUBTRACT_SQL, cat.subtract_rows),
     "reconcile_ids": (cat.RECONCILE_IDS_SQL, cat.reconcile_ids),
     "json_extract": (cat.JSON_EXTRACT_SQL, cat.json_extract),
+    "stream_iterate": (cat.STREAM_ITERATE_SQL, cat.stream_iterate),
+    "stream_total_count": (cat.STREAM_TOTAL_COUNT_SQL, cat.stream_total_count),
+    "stream_map_counts": (cat.STREAM_MAP_COUNTS_SQL, cat.stream_map_counts),
+    "graph_reverse": (graphs.REVERSE_SQL, graphs.reverse),
+    "graph_mask": (graphs.MASK_SQL, graphs.mask),
+    "graph_join_vertices": (graphs.JOIN_VERTICES_SQL, graphs.join_vertices),
+    "graph_vertex_aggregate": (graphs.VERTEX_AGGREGATE_SQL, graphs.vertex_aggregate),
+    "graph_vertex_diff": (graphs.VERTEX_DIFF_SQL, graphs.vertex_diff),
+    "graph_map": (graphs.MAP_SQL, graphs.mapped),
+    "udf_scalar": (hooks.UDF_SCALAR_SQL, hooks.udf_scalar),
+    "udf_aggregate": (hooks.UDF_AGGREGATE_SQL, hooks.udf_aggregate),
+    "udf_pipe": (hooks.UDF_PIPE_SQL, hooks.udf_pipe),
 }
 
 STATEMENTS: dict[str, str] = {name: sql for name, (sql, _) in CHECKS.items()}
