@@ -152,3 +152,38 @@ def test_delayed_alert_fires_once_per_car_and_time(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in traffic.delayed_alert(spark, f"{data_dir}/sf0.001").collect())
     assert got == want
+
+
+def test_archive_streams_match_batch(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/broker_log.parquet"
+    landing = f"{scratch}/log"
+    land(src, landing, "timestamp", 2)
+    q1 = jobs.start_hourly_files(spark, landing, f"{scratch}/ck1", f"{scratch}/hourly", trigger_seconds=1)
+    q2 = jobs.start_monitor_buckets(spark, landing, f"{scratch}/ck2", f"{scratch}/buckets")
+    q3 = jobs.start_monitor_parquet(spark, landing, f"{scratch}/ck3", f"{scratch}/pq")
+    for q in (q1, q2, q3):
+        q.processAllAvailable()
+        q.stop()
+    root = f"{data_dir}/sf0.001"
+    hourly = sorted(tuple(r) for r in spark.read.schema("value string, bucket string").text(f"{scratch}/hourly").select("bucket", "value").collect())
+    assert hourly == sorted(tuple(r) for r in traffic.hourly_lines(spark, root).collect())
+    buckets = sorted(tuple(r) for r in spark.read.schema("value string, bucket string").text(f"{scratch}/buckets").select("bucket", "value").collect())
+    assert buckets == sorted(tuple(r) for r in traffic.monitor_buckets(spark, root).collect())
+    pq_rows = sorted(tuple(r) for r in spark.read.schema("value string, id string").parquet(f"{scratch}/pq").select("id", "value").collect())
+    assert pq_rows == sorted(tuple(r) for r in traffic.monitor_columns(spark, root).collect())
+
+
+def test_tumbling_window_stream(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/sensor_readings.parquet"
+    landing = f"{scratch}/r"
+    land(src, landing, "reading_id", 3)
+    # A made-up reading a day after the data closes every earlier window.
+    spark.createDataFrame([(10 ** 12, "sensor_x", 1773705600, 1.0)],
+                          "reading_id long, sensor_id string, epoch_s long, temperature double") \
+        .toPandas().to_parquet(f"{landing}/zz-sentinel.parquet")
+    q = jobs.start_tumbling_window(spark, landing, f"{scratch}/ck", f"{scratch}/out", lateness="2 hours")
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    want = sorted(tuple(r) for r in sensors.tumbling_window(spark, f"{data_dir}/sf0.001").collect())
+    assert got == want

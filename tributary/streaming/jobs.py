@@ -226,3 +226,65 @@ def start_profile_ingest(spark: SparkSession, log_path: str, checkpoint: str, ta
             parsed.unpersist()
 
     return log.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+
+
+def _camera_text(spark: SparkSession, log_path: str) -> DataFrame:
+    return broker_stream(spark, log_path, ["monitor_flow"]).where(F.col("value").isNotNull()).withColumn(
+        "text", utf8(F.col("value")))
+
+
+def start_hourly_files(spark: SparkSession, log_path: str, checkpoint: str, out_path: str,
+                       max_records_per_file: int = 1_000_000, trigger_seconds: int = 2) -> StreamingQuery:
+    """Raw camera lines as text files in one folder per UTC hour of record time.
+    Files roll every trigger and at ``max_records_per_file`` lines; the file sink
+    commits each batch once, so a restart leaves no duplicate or partial files."""
+    lines = _camera_text(spark, log_path).select(
+        F.date_format("timestamp", "yyyy-MM-dd--HH").alias("bucket"), F.col("text").alias("value"))
+    return (lines.writeStream.format("text").partitionBy("bucket").option("path", out_path)
+            .option("maxRecordsPerFile", max_records_per_file)
+            .trigger(processingTime=f"{trigger_seconds} seconds")
+            .option("checkpointLocation", checkpoint).start())
+
+
+def start_monitor_buckets(spark: SparkSession, log_path: str, checkpoint: str, out_path: str) -> StreamingQuery:
+    """Trimmed, non-blank camera lines in one folder per monitor."""
+    from tributary.functions.text import strip
+    t = _camera_text(spark, log_path).select(strip(F.col("text")).alias("value")).where(F.col("value") != "")
+    out = t.select(F.replace(strip(F.split("value", ",")[0]), F.lit("'"), F.lit("")).alias("bucket"), "value")
+    return (out.writeStream.format("text").partitionBy("bucket").option("path", out_path)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def start_monitor_parquet(spark: SparkSession, log_path: str, checkpoint: str, out_path: str) -> StreamingQuery:
+    """Snappy Parquet ``(id, value)`` partitioned by monitor id."""
+    from tributary.functions.text import strip
+    t = _camera_text(spark, log_path).where(strip(F.col("text")) != "")
+    p = camera.parse_rows(t, [], F.col("text"))
+    out = p.select(F.get("parts", 0).alias("id"),
+                   F.array_join(F.slice("parts", 2, F.size("parts") - 1), ", ").alias("value"))
+    return (out.writeStream.format("parquet").option("compression", "snappy").partitionBy("id")
+            .option("path", out_path).option("checkpointLocation", checkpoint).start())
+
+
+def start_tumbling_window(spark: SparkSession, readings_path: str, checkpoint: str, out_path: str,
+                          size: str = "10 seconds", lateness: str = "30 minutes") -> StreamingQuery:
+    """Count and sum per sensor and event-time window; each window is written once,
+    when the watermark (greatest event time minus ``lateness``) passes its end."""
+    r = parquet_stream(spark, readings_path, READINGS_SCHEMA).withColumn("ts", F.timestamp_seconds("epoch_s"))
+    agg = (r.withWatermark("ts", lateness).groupBy("sensor_id", F.window("ts", size))
+           .agg(F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum"))
+           .select("sensor_id", F.col("window.start").alias("window_start"), "readings", "temperature_sum"))
+    return (agg.writeStream.outputMode("append").format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def start_sliding_window(spark: SparkSession, readings_path: str, checkpoint: str, out_path: str,
+                         size: str = "10 seconds", slide: str = "3 seconds",
+                         lateness: str = "30 minutes") -> StreamingQuery:
+    """Count and lowest temperature per sensor over sliding event-time windows."""
+    r = parquet_stream(spark, readings_path, READINGS_SCHEMA).withColumn("ts", F.timestamp_seconds("epoch_s"))
+    agg = (r.withWatermark("ts", lateness).groupBy("sensor_id", F.window("ts", size, slide))
+           .agg(F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"))
+           .select("sensor_id", F.col("window.start").alias("window_start"), "readings", "min_temperature"))
+    return (agg.writeStream.outputMode("append").format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).start())
