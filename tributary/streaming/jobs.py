@@ -288,3 +288,67 @@ def start_sliding_window(spark: SparkSession, readings_path: str, checkpoint: st
            .select("sensor_id", F.col("window.start").alias("window_start"), "readings", "min_temperature"))
     return (agg.writeStream.outputMode("append").format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).start())
+
+
+_FLUSH_OUT = "topic string, partition int, offset long, monitor_id string, flush_time timestamp"
+_FLUSH_STATE = ("rows array<struct<topic:string,partition:int,offset:long,t:long>>, timers array<long>")
+
+
+def _buffer_flush(delay_us: int):
+    def fire(buf, timers, upto, monitor, out, inclusive=True):
+        """Fire timers up to ``upto``; each flushes every buffered row at or before it."""
+        while timers and (timers[0] <= upto if inclusive else timers[0] < upto):
+            f = timers.pop(0)
+            keep = []
+            for r in buf:
+                if r[3] <= f:
+                    out.append((r[0], r[1], r[2], monitor, pd.Timestamp(f, unit="us")))
+                else:
+                    keep.append(r)
+            buf[:] = keep
+
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        monitor = key[0]
+        if state.exists:
+            rows, timers = state.get
+            buf = [(r["topic"], r["partition"], r["offset"], r["t"]) for r in rows] if rows is not None else []
+            timers = sorted(timers or [])
+        else:
+            buf, timers = [], []
+        out: list[tuple] = []
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        if not state.hasTimedOut:
+            pdf = pd.concat(list(batches))
+            t_us = (pdf["timestamp"].astype("int64") // 1000).tolist() if pdf["timestamp"].dtype.kind == "M" else [
+                int(pd.Timestamp(x).value // 1000) for x in pdf["timestamp"]]
+            pdf = pdf.assign(_t=t_us).sort_values(["_t", "partition", "offset"])
+            for topic, part, off, t in zip(pdf["topic"], pdf["partition"], pdf["offset"], pdf["_t"]):
+                # A row stamped exactly at a timer's time is buffered before the timer fires.
+                fire(buf, timers, int(t), monitor, out, inclusive=False)
+                buf.append((topic, int(part), int(off), int(t)))
+                timers.append(int(t) + delay_us)
+                timers.sort()
+        fire(buf, timers, watermark_us, monitor, out)
+        if timers:
+            state.update(([{"topic": r[0], "partition": r[1], "offset": r[2], "t": r[3]} for r in buf], timers))
+            state.setTimeoutTimestamp(max(timers[0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        else:
+            state.remove()
+        yield pd.DataFrame(out, columns=["topic", "partition", "offset", "monitor_id", "flush_time"])
+    return step
+
+
+def start_buffer_flush(spark: SparkSession, log_path: str, checkpoint: str, out_path: str, delay_s: int = 180,
+                       lateness: str = "10 minutes") -> StreamingQuery:
+    """Per monitor, every pass is buffered and sets its own timer ``delay_s`` after its
+    record time; when any timer fires, every buffered pass stamped at or before it
+    is flushed. Buffers and pending timers are state, so they survive restarts; the
+    watermark (record time minus ``lateness``) decides when a timer has fired."""
+    log = broker_stream(spark, log_path, ["monitor_flow"]).where(F.col("value").isNotNull())
+    p = camera.parse_rows(log, ["topic", "partition", "offset", "timestamp"], utf8(F.col("value")), camera.read_plate)
+    passes = p.select("topic", "partition", "offset", "timestamp", F.get("parts", camera.MONITOR).alias("monitor_id"))
+    flushed = (passes.withWatermark("timestamp", lateness).groupBy("monitor_id")
+               .applyInPandasWithState(_buffer_flush(delay_s * 1_000_000), _FLUSH_OUT, _FLUSH_STATE, "append",
+                                       GroupStateTimeout.EventTimeTimeout))
+    return (flushed.writeStream.outputMode("append").format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).start())
