@@ -211,3 +211,26 @@ def test_buffer_flush_stream_matches_batch(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(out).where("monitor_id <> '9999'").collect())
     want = sorted(tuple(r) for r in traffic.buffer_flush(spark, f"{data_dir}/sf0.001").collect())
     assert got == want
+
+
+def test_late_data_stream_matches_batch(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/sensor_readings.parquet"
+    landing, ck, out = f"{scratch}/r", f"{scratch}/ck", f"{scratch}/out"
+    land(src, landing, "reading_id", 3, 0, 1)
+    q = jobs.start_late_data(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    land(src, landing, "reading_id", 3, 1, 3)
+    q = jobs.start_late_data(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    batch = sensors.late_data(spark, f"{data_dir}/sf0.001")
+    win = sorted(tuple(r) for r in jobs.late_data_windows(spark, out).collect())
+    want_win = sorted(tuple(r) for r in batch.where("kind = 'window'")
+                      .select("sensor_id", "window_start", "readings", "min_temperature").collect())
+    assert win == want_win
+    late = sorted(tuple(r) for r in spark.read.parquet(f"{out}/late").select("reading_id", "sensor_id",
+                                                                            "window_start").collect())
+    want_late = sorted(tuple(r) for r in batch.where("kind = 'late'")
+                       .select("reading_id", "sensor_id", "window_start").collect())
+    assert late == want_late

@@ -352,3 +352,61 @@ def start_buffer_flush(spark: SparkSession, log_path: str, checkpoint: str, out_
                                        GroupStateTimeout.EventTimeTimeout))
     return (flushed.writeStream.outputMode("append").format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).start())
+
+
+def start_late_data(spark: SparkSession, readings_path: str, checkpoint: str, out_path: str, size: int = 15,
+                    lateness: int = 5, delay: int = 2) -> StreamingQuery:
+    """Fifteen-second minimum-temperature windows that take late readings until
+    window end plus ``lateness`` has passed the watermark; later readings go to a
+    side sink.
+
+    The watermark on arrival is the greatest event time of all earlier arrivals
+    minus ``delay``. Each batch stores the greatest event time seen so far under its
+    batch id, so a replayed batch routes its rows exactly as the first attempt did.
+    Window partials land under ``windows/``, late readings under ``late/``; read the
+    current windows with :func:`late_data_windows`."""
+    from tributary.operators import sequence
+
+    r = parquet_stream(spark, readings_path, READINGS_SCHEMA)
+    progress, windows, late = f"{out_path}/progress", f"{out_path}/windows", f"{out_path}/late"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        try:
+            before = (s.read.parquet(progress).where(F.col("batch_id") < batch_id)
+                      .agg(F.max("seen")).first()[0])
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            before = None
+        seen = sequence.running(batch, [], F.floor(F.col("reading_id") / (1 << 20)), ["reading_id"],
+                                F.col("epoch_s"), "max", "seen", inclusive=False)
+        prior = F.greatest(F.col("seen"), F.lit(before).cast("long")) if before is not None else F.col("seen")
+        start = F.floor(F.col("epoch_s") / size) * size
+        marked = seen.select("reading_id", "sensor_id", "epoch_s", "temperature", start.alias("start"),
+                             F.coalesce((start + size + lateness) <= (prior - delay), F.lit(False)).alias("late"))
+        marked = marked.withColumn("batch_id", F.lit(batch_id).cast("long")).cache()
+        try:
+            overwrite = {"partitionOverwriteMode": "dynamic"}
+            (marked.where(~F.col("late")).groupBy("batch_id", "sensor_id", "start")
+             .agg(F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"))
+             .write.mode("overwrite").options(**overwrite).partitionBy("batch_id").parquet(windows))
+            (marked.where(F.col("late")).select("batch_id", "reading_id", "sensor_id",
+                                                F.timestamp_seconds("start").alias("window_start"))
+             .write.mode("overwrite").options(**overwrite).partitionBy("batch_id").parquet(late))
+            top = marked.agg(F.max("epoch_s")).first()[0]
+            total = max(x for x in (before, top) if x is not None) if (before, top) != (None, None) else None
+            (s.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(total).cast("long").alias("seen"))
+             .write.mode("overwrite").options(**overwrite).partitionBy("batch_id").parquet(progress))
+        finally:
+            marked.unpersist()
+
+    return r.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+
+
+def late_data_windows(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current window results of :func:`start_late_data`: partials merged per window."""
+    w = spark.read.parquet(f"{out_path}/windows")
+    return (w.groupBy("sensor_id", "start")
+            .agg(F.sum("readings").alias("readings"), F.min("min_temperature").alias("min_temperature"))
+            .select("sensor_id", F.timestamp_seconds("start").alias("window_start"), "readings", "min_temperature"))
