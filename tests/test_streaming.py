@@ -234,3 +234,19 @@ def test_late_data_stream_matches_batch(spark, data_dir, scratch):
     want_late = sorted(tuple(r) for r in batch.where("kind = 'late'")
                        .select("reading_id", "sensor_id", "window_start").collect())
     assert late == want_late
+
+
+def test_trajectory_stream_matches_batch(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/broker_log.parquet"
+    landing, ck, out = f"{scratch}/log", f"{scratch}/ck", f"{scratch}/out"
+    land(src, landing, "timestamp", 3, 0, 1)
+    q = jobs.start_trajectory(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    land(src, landing, "timestamp", 3, 1, 3)
+    q = jobs.start_trajectory(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(tuple(r) for r in jobs.current_trajectories(spark, out).collect())
+    want = sorted(tuple(r) for r in traffic.trajectory(spark, f"{data_dir}/sf0.001").collect())
+    assert got == want

@@ -410,3 +410,48 @@ def late_data_windows(spark: SparkSession, out_path: str) -> DataFrame:
     return (w.groupBy("sensor_id", "start")
             .agg(F.sum("readings").alias("readings"), F.min("min_temperature").alias("min_temperature"))
             .select("sensor_id", F.timestamp_seconds("start").alias("window_start"), "readings", "min_temperature"))
+
+
+_TRAJ_OUT = ("car_id string, version long, path string, passes long, first_seen timestamp, last_seen timestamp")
+_TRAJ_STATE = ("steps array<struct<e:long,t:long,p:int,o:long,m:string>>, version long")
+
+
+def _trajectory():
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        steps, version = state.get if state.exists else ([], 0)
+        steps = [(s["e"], s["t"], s["p"], s["o"], s["m"]) for s in (steps or [])]
+        for pdf in batches:
+            for e, t, p, o, m in zip(pdf["e"], pdf["t"], pdf["partition"], pdf["offset"], pdf["monitor_id"]):
+                steps.append((int(e), int(t), int(p), int(o), m))
+        steps.sort()
+        version += 1
+        state.update(([{"e": s[0], "t": s[1], "p": s[2], "o": s[3], "m": s[4]} for s in steps], version))
+        path = "".join(s[4] + "\t" for s in steps)
+        yield pd.DataFrame([(key[0], version, path, len(steps), pd.Timestamp(steps[0][0], unit="us"),
+                             pd.Timestamp(steps[-1][0], unit="us"))],
+                           columns=["car_id", "version", "path", "passes", "first_seen", "last_seen"])
+    return step
+
+
+def start_trajectory(spark: SparkSession, log_path: str, checkpoint: str, out_path: str) -> StreamingQuery:
+    """Each car's monitors in event-time order, kept as per-car state across batches
+    and restarts; every batch appends a new version of the cars it touched (read
+    the current paths with :func:`current_trajectories`). The state grows with a
+    car's history, as the path itself does."""
+    log = broker_stream(spark, log_path, ["monitor_flow"]).where(F.col("value").isNotNull())
+    p = camera.parse_rows(log, ["partition", "offset", "timestamp"], utf8(F.col("value")), camera.read_plate)
+    passes = (p.select("partition", "offset", F.unix_micros("timestamp").alias("t"),
+                       F.get("parts", camera.CAR).alias("car_id"), F.get("parts", camera.MONITOR).alias("monitor_id"),
+                       F.unix_micros(camera.event_time(F.col("parts"))).alias("e"))
+              .where(F.col("e").isNotNull()))
+    paths = passes.groupBy("car_id").applyInPandasWithState(
+        _trajectory(), _TRAJ_OUT, _TRAJ_STATE, "append", GroupStateTimeout.NoTimeout)
+    return (paths.writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def current_trajectories(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest version of each car's path written by :func:`start_trajectory`."""
+    v = spark.read.parquet(out_path)
+    top = v.groupBy("car_id").agg(F.max_by(F.struct("path", "passes", "first_seen", "last_seen"), "version").alias("t"))
+    return top.select("car_id", "t.path", "t.passes", "t.first_seen", "t.last_seen")
