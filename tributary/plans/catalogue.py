@@ -207,11 +207,12 @@ def agg_reduce_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agg_fold_by_key(spark: SparkSession, root: str, zero: str = "", sep: str = "\n") -> DataFrame:
-    """Each conversation's turns folded into one text in turn order."""
+    """Each conversation's turns folded into one text in turn order: the zero value,
+    then the turns joined by the separator."""
     c = _t(spark, root, "conversations")
-    turns = F.array_sort(F.collect_list(F.struct("turn", F.coalesce("text", F.lit("")).alias("text"))))
-    folded = F.aggregate(turns, F.lit(zero), lambda acc, x: F.when(acc == "", x["text"]).otherwise(
-        F.concat(acc, F.lit(sep), x["text"])))
+    turns = F.array_sort(F.collect_list(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"),
+                                                 F.coalesce("text", F.lit("")).alias("text"))))
+    folded = F.concat(F.lit(zero), F.array_join(F.transform(turns, lambda x: x["text"]), sep))
     return c.groupBy("conv_id").agg(folded.alias("text"))
 
 
@@ -259,9 +260,10 @@ def zip_by_position(spark: SparkSession, root: str) -> DataFrame:
 
 def adjacent_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive (previous, current) event types of each user in event order."""
-    e = _t(spark, root, "events").select("user_id", "event_id", "event_type")
+    e = _t(spark, root, "events").select("user_id", "event_id", "ts", "event_type")
     blk = F.floor(F.col("event_id") / (1 << 20))
-    p = sequence.previous(e, ["user_id"], blk, ["event_id"], ["event_type", "event_id"])
+    order = ["event_id", "ts", "event_type"]
+    p = sequence.previous(e, ["user_id"], blk, order, ["event_type", "event_id"])
     return p.where(F.col("prev_event_id").isNotNull()).select(
         "user_id", "event_id", F.col("prev_event_type").alias("previous"), F.col("event_type").alias("current"))
 
@@ -273,8 +275,8 @@ def sort_by(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The k largest and the k smallest order totals."""
-    o = _t(spark, root, "orders").select("o_orderkey", "o_totalprice")
+    """The k largest and the k smallest order totals (orders without a total are left out)."""
+    o = _t(spark, root, "orders").select("o_orderkey", "o_totalprice").where(F.col("o_totalprice").isNotNull())
     top = o.orderBy(F.col("o_totalprice").desc(), "o_orderkey").limit(k).withColumn("side", F.lit("top"))
     low = o.orderBy("o_totalprice", "o_orderkey").limit(k).withColumn("side", F.lit("smallest"))
     return top.unionByName(low)
@@ -290,9 +292,10 @@ def lookup_key(spark: SparkSession, root: str, key: int = 1) -> DataFrame:
 
 
 def last_per_key(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's last event type by event id."""
+    """Each user's last event type by event id (then time and type on ties)."""
     e = _t(spark, root, "events")
-    return e.groupBy("user_id").agg(F.max_by("event_type", "event_id").alias("event_type"))
+    last = F.max(F.struct("event_id", "ts", F.col("event_type").isNotNull().alias("typed"), "event_type"))
+    return e.groupBy("user_id").agg(last["event_type"].alias("event_type"))
 
 
 # --- layout -------------------------------------------------------------------------------------------------
@@ -430,8 +433,8 @@ var_samp(l_quantity) AS sample_variance, stddev_samp(l_quantity) AS sample_stdev
 AGG_REDUCE_SQL = "SELECT sum(l_quantity) AS total FROM lineitem"
 AGG_REDUCE_BY_KEY_SQL = """SELECT p_brand, sum(p_size) AS total_size, string_agg(p_name, '|' ORDER BY p_partkey) AS names
 FROM part GROUP BY p_brand"""
-AGG_FOLD_BY_KEY_SQL = """SELECT conv_id, string_agg(coalesce(text, ''), chr(10) ORDER BY turn) AS text
-FROM conversations GROUP BY conv_id"""
+AGG_FOLD_BY_KEY_SQL = """SELECT conv_id, string_agg(coalesce(text, ''), chr(10) ORDER BY coalesce(turn, -1), coalesce(text, ''))
+  AS text FROM conversations GROUP BY conv_id"""
 AGG_COLLECT_BY_KEY_SQL = "SELECT o_custkey, list_sort(list(o_orderkey)) AS orders FROM orders GROUP BY o_custkey"
 AGG_COUNT_BY_SQL = "SELECT event_type, count(*) AS count FROM events GROUP BY event_type"
 COGROUP_SQL = """
@@ -455,19 +458,22 @@ ADJACENT_PAIRS_SQL = """
 SELECT user_id, event_id, previous, current FROM (
   SELECT user_id, event_id, lag(event_type) OVER w AS previous, event_type AS current,
          row_number() OVER w AS rn
-  FROM events WINDOW w AS (PARTITION BY user_id ORDER BY event_id)
+  FROM events WINDOW w AS (PARTITION BY user_id ORDER BY event_id, ts, event_type NULLS FIRST)
 ) WHERE rn > 1
 """
 SORT_BY_SQL = ("SELECT o_orderkey, o_totalprice, row_number() OVER (ORDER BY o_totalprice DESC, o_orderkey) - 1 "
                "AS position FROM orders")
 TOP_K_SQL = """
-(SELECT o_orderkey, o_totalprice, 'top' AS side FROM orders ORDER BY o_totalprice DESC, o_orderkey LIMIT 10)
+(SELECT o_orderkey, o_totalprice, 'top' AS side FROM orders WHERE o_totalprice IS NOT NULL
+ ORDER BY o_totalprice DESC, o_orderkey LIMIT 10)
 UNION ALL
-(SELECT o_orderkey, o_totalprice, 'smallest' FROM orders ORDER BY o_totalprice, o_orderkey LIMIT 10)
+(SELECT o_orderkey, o_totalprice, 'smallest' FROM orders WHERE o_totalprice IS NOT NULL
+ ORDER BY o_totalprice, o_orderkey LIMIT 10)
 """
 TAKE_FIRST_SQL = "SELECT * FROM events ORDER BY event_id LIMIT 5"
 LOOKUP_KEY_SQL = "SELECT * FROM orders WHERE o_custkey = 1"
-LAST_PER_KEY_SQL = "SELECT user_id, arg_max(event_type, event_id) AS event_type FROM events GROUP BY user_id"
+LAST_PER_KEY_SQL = """SELECT user_id, arg_max({'t': event_type}, (event_id, ts, event_type IS NOT NULL, event_type)).t
+  AS event_type FROM events GROUP BY user_id"""
 LAYOUT_CUSTOM_SQL = """
 SELECT CAST(coalesce(o_orderkey % 4, 0) AS INTEGER) AS partition, count(*) AS rows, min(o_orderkey) AS min_key,
        max(o_orderkey) AS max_key
