@@ -51,11 +51,8 @@ def parse_rows(df: DataFrame, carry: list[str], line: Column, keep=None) -> Data
     The line is parsed once per record: the kept rows come out of a generator over
     a filtered one-element array, so the optimizer cannot copy the parse into a
     pushed-down filter."""
-    row = F.struct(*[F.col(c) for c in carry], fields(line).alias("parts"))
-    arr = F.array(row)
-    if keep is not None:
-        arr = F.filter(arr, keep)
-    return df.select(F.inline(arr))
+    from tributary.operators.once import compute_once
+    return compute_once(df, [*carry, fields(line).alias("parts")], keep)
 
 
 def read_plate(row: Column) -> Column:

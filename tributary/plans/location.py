@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tributary.operators.once import compute_once
 from tributary.sources.tables import table
 
 TRACK_SCHEMA = "id string, customerId string, country string, cityName string, district string"
@@ -28,8 +29,8 @@ def cities(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich(t: DataFrame, dim: DataFrame) -> DataFrame:
     """Parsed tracks left-joined to the dimension on exact city text."""
-    valid = t.where(F.json_object_keys("member").isNotNull())
-    p = valid.select(F.from_json("member", TRACK_SCHEMA).alias("j"), "score")
+    p = compute_once(t, ["member", F.from_json("member", TRACK_SCHEMA).alias("j"), "score"],
+                     lambda r: F.json_object_keys(r["member"]).isNotNull())
     rows = p.select(F.col("j.id").alias("uuid"), F.col("j.customerId").alias("msr_id"),
                     F.col("j.country").alias("country"), F.col("j.cityName").alias("city"),
                     F.col("j.district").alias("district"),

@@ -38,8 +38,8 @@ def extract(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_split(spark: SparkSession, root: str) -> DataFrame:
     """Branch ``main`` for passes faster than 100 km/h, ``side`` for every other record."""
-    parts = camera.fields(F.coalesce(F.col("text"), F.lit("")))
-    df = camera_lines(spark, root).select("topic", "partition", "offset", parts.alias("parts"))
+    lines = camera_lines(spark, root).withColumn("line", F.coalesce(F.col("text"), F.lit("")))
+    df = camera.parse_rows(lines, ["topic", "partition", "offset"], F.col("line"))
     speed = camera.speed_int(F.col("parts"))
     fast = (F.size("parts") >= camera.MIN_FIELDS) & F.coalesce(speed > 100, F.lit(False))
     return df.select("topic", "partition", "offset",
@@ -49,9 +49,8 @@ def speed_split(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_checked(spark: SparkSession, root: str) -> DataFrame:
     """Every monitor_flow record with ``reason`` null when kept, else why it is rejected."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    df = camera_lines(spark, root).select(
-        "topic", "partition", "offset", text.alias("line"), camera.fields(text).alias("parts"))
+    lines = camera_lines(spark, root).withColumn("line", F.coalesce(F.col("text"), F.lit("")))
+    df = camera.parse_rows(lines, ["topic", "partition", "offset", "line"], F.col("line"))
     speed = camera.speed_int(F.col("parts"))
     reason = (F.when(strip(F.col("line")) == "", "empty")
               .when(F.size("parts") < camera.MIN_FIELDS, "short")
