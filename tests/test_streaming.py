@@ -8,7 +8,6 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tributary.plans import sensors, traffic, words

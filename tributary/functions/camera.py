@@ -28,11 +28,6 @@ def field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
-def is_pass(parts: Column) -> Column:
-    """At least seven fields and a read plate."""
-    return (F.size(parts) >= MIN_FIELDS) & (F.get(parts, CAR) != UNREAD_PLATE)
-
-
 def speed_int(parts: Column) -> Column:
     """Field 6 as an int when it is an optional sign and digits, else null."""
     s = F.get(parts, SPEED)

@@ -36,11 +36,6 @@ def as_decimal(text: Column, precision: int, scale: int) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(f"decimal(38,10)").try_cast(f"decimal({precision},{scale})"))
 
 
-def as_int(text: Column) -> Column:
-    """Text made of an optional sign and digits as an int, else null."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
-
-
 def upper_first(col: Column) -> Column:
     """Upper-case only the first character (``userInfo`` -> ``UserInfo``)."""
     return F.concat(F.upper(F.substring(col, 1, 1)), F.substr(col, F.lit(2)))

@@ -10,9 +10,9 @@ answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 
-from tributary.session import shared_dir
+from tributary.session import scratch_path, shared_dir
 
 
 def vertex_ids(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -57,10 +57,38 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _signature(df: DataFrame, cols: list[str]) -> tuple:
-    """Row count and an order-free hash sum: equal sets give equal signatures."""
-    r = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))).first()
-    return (r[0], r[1])
+class _Rounds:
+    """Round states written as Parquet tables in the shared folder.
+
+    Writing a round's state cuts the plan's lineage and survives lost executors;
+    the count of changed rows is observed during that same write, so a round costs
+    one job. A state is deleted once the next round's state is written, since only
+    this run made and reads it."""
+
+    def __init__(self, spark, name: str):
+        self.spark, self.root, self.n, self.live = spark, scratch_path(spark, name), 0, None
+
+    def write(self, df: DataFrame, changed: str) -> tuple[DataFrame, int]:
+        out, m = self.write_observed(df, F.count(F.when(F.col(changed), 1)).alias("changed"))
+        return out, int(m["changed"])
+
+    def write_observed(self, df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+        obs = Observation(f"round-{self.n}")
+        path = f"{self.root}/round-{self.n:05d}"
+        self.n += 1
+        df.observe(obs, *metrics).write.parquet(path)
+        out = self.spark.read.parquet(path)
+        self._drop(self.live)
+        self.live = path
+        return out, obs.get
+
+    def _drop(self, path: str | None) -> None:
+        if path is None:
+            return
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
 
 
 def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -70,9 +98,10 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 200
     the edge set into stars around each component's smallest id in O(log^2 n)
     rounds; every round is two aggregations and two joins, and the loop ends when
     a round leaves the edge set unchanged."""
-    e = _keep(edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
-              .where(F.col("u") != F.col("v")).distinct())
-    sig = _signature(e, ["u", "v"])
+    rounds = _Rounds(ids.sparkSession, "components")
+    signature = [F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")]
+    e, sig = rounds.write_observed(edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+                                   .where(F.col("u") != F.col("v")).distinct(), *signature)
     for _ in range(max_rounds):
         # Large star: link every larger neighbour of u to the least id around u.
         sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -86,8 +115,7 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 200
                                            F.struct(F.col("v").alias("a"), F.col("m").alias("b")))).alias("p"))
                  .select(F.least("p.a", "p.b").alias("u"), F.greatest("p.a", "p.b").alias("v"))
                  .where(F.col("u") != F.col("v")).distinct())
-        e = _keep(small)
-        new_sig = _signature(e, ["u", "v"])
+        e, new_sig = rounds.write_observed(small, *signature)
         if new_sig == sig:
             labels = (e.select(F.col("v").alias("id"), F.col("u").alias("c"))
                       .unionByName(e.select(F.col("u").alias("id"), F.col("u").alias("c")))
@@ -106,15 +134,17 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source: int, max_rounds: in
     spark = ids.sparkSession
     # State: best distance so far per reached vertex, and whether it fell this round.
     state = spark.createDataFrame([(source, 0, True)], "id long, d long, changed boolean")
+    rounds = _Rounds(spark, "shortest-paths")
     for _ in range(max_rounds):
         frontier = state.where("changed")
         cand = (frontier.join(e, frontier["id"] == e["src"])
                 .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col("w")).alias("nd")))
         merged = state.select("id", "d").join(cand, "id", "full")
         improves = F.col("nd").isNotNull() & (F.col("d").isNull() | (F.col("nd") < F.col("d")))
-        state = _keep(merged.select("id", F.when(improves, F.col("nd")).otherwise(F.col("d")).alias("d"),
-                                    improves.alias("changed")))
-        if state.where("changed").isEmpty():
+        state, changed = rounds.write(merged.select(
+            "id", F.when(improves, F.col("nd")).otherwise(F.col("d")).alias("d"), improves.alias("changed")),
+            "changed")
+        if changed == 0:
             return ids.join(state.select("id", F.col("d").alias("distance")), "id", "left")
     raise RuntimeError(f"shortest paths did not settle in {max_rounds} rounds")
 
@@ -127,7 +157,9 @@ def longest_paths(ids: DataFrame, dag_edges: DataFrame, max_rounds: int = 100_00
     out-edges in the next one, so the number of rounds is the longest path plus one."""
     e = _keep(dag_edges.select("src", "dst").distinct())
     # State: best (hops, origin) per vertex, and whether it improved this round.
-    state = _keep(ids.select("id", F.lit(0).alias("hops"), F.col("id").alias("origin"), F.lit(True).alias("changed")))
+    rounds = _Rounds(ids.sparkSession, "longest-paths")
+    state, _ = rounds.write(ids.select("id", F.lit(0).alias("hops"), F.col("id").alias("origin"),
+                                       F.lit(True).alias("changed")), "changed")
     for _ in range(max_rounds):
         frontier = state.where("changed")
         cand = (frontier.join(e, frontier["id"] == e["src"])
@@ -136,9 +168,9 @@ def longest_paths(ids: DataFrame, dag_edges: DataFrame, max_rounds: int = 100_00
         merged = state.select("id", "hops", "origin").join(cand, "id", "left")
         ch, co = F.col("c.hops"), -F.col("c.neg")
         improves = ch.isNotNull() & ((ch > F.col("hops")) | ((ch == F.col("hops")) & (co < F.col("origin"))))
-        state = _keep(merged.select("id", F.when(improves, ch).otherwise(F.col("hops")).alias("hops"),
-                                    F.when(improves, co).otherwise(F.col("origin")).alias("origin"),
-                                    improves.alias("changed")))
-        if state.where("changed").isEmpty():
+        state, changed = rounds.write(merged.select(
+            "id", F.when(improves, ch).otherwise(F.col("hops")).alias("hops"),
+            F.when(improves, co).otherwise(F.col("origin")).alias("origin"), improves.alias("changed")), "changed")
+        if changed == 0:
             return state.select("id", F.col("hops").cast("int").alias("hops"), "origin")
     raise RuntimeError(f"longest paths did not settle in {max_rounds} rounds; is the graph acyclic?")

@@ -10,7 +10,6 @@ change with the cluster's partitioning.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -393,10 +392,6 @@ def protect_columns(spark: SparkSession, root: str, key_b64: str = DEMO_KEY_B64)
     return enc.withColumn("restored", restore(F.col("protected"), key_b64))
 
 
-def today() -> str:
-    return dt.datetime.now(dt.timezone.utc).date().isoformat()
-
-
 # Expected results in DuckDB SQL over the input tables.
 PROJECT_SQL = "SELECT p_partkey, upper(p_name) AS name, p_retailprice * 1.1 AS price FROM part"
 KEY_BY_SQL = "SELECT p_brand AS key, p_partkey AS value FROM part"
