@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -249,3 +250,33 @@ def test_trajectory_stream_matches_batch(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in jobs.current_trajectories(spark, out).collect())
     want = sorted(tuple(r) for r in traffic.trajectory(spark, f"{data_dir}/sf0.001").collect())
     assert got == want
+
+
+def _land_split(src: str, dest: str, column: str, cut, first: bool, name: str) -> None:
+    os.makedirs(dest, exist_ok=True)
+    t = pq.read_table(src)
+    mask = pc.less_equal(t[column], cut) if first else pc.greater(t[column], cut)
+    pq.write_table(t.filter(mask), f"{dest}/{name}.parquet")
+
+
+def test_dynamic_names_stream_matches_batch(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    landing, reg, ck, out = f"{scratch}/log", f"{scratch}/reg", f"{scratch}/ck", f"{scratch}/out"
+    log_src, reg_src = f"{root}/broker_log.parquet", f"{root}/car_registry.parquet"
+    times = pq.read_table(log_src)["timestamp"]
+    cut = pc.quantile(pc.cast(times, "int64"), q=0.5)[0].as_py()
+    cut = pc.cast(pa.scalar(int(cut), "int64"), times.type)
+    # Updates and passes up to the cut land first, the rest after a restart.
+    _land_split(reg_src, reg, "updated_at", cut, True, "a")
+    _land_split(log_src, landing, "timestamp", cut, True, "a")
+    q = jobs.start_dynamic_names(spark, landing, reg, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    _land_split(reg_src, reg, "updated_at", cut, False, "b")
+    _land_split(log_src, landing, "timestamp", cut, False, "b")
+    q = jobs.start_dynamic_names(spark, landing, reg, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in traffic.dynamic_names(spark, root).collect())
+    assert got == want

@@ -455,3 +455,49 @@ def current_trajectories(spark: SparkSession, out_path: str) -> DataFrame:
     v = spark.read.parquet(out_path)
     top = v.groupBy("car_id").agg(F.max_by(F.struct("path", "passes", "first_seen", "last_seen"), "version").alias("t"))
     return top.select("car_id", "t.path", "t.passes", "t.first_seen", "t.last_seen")
+
+
+_NAMES_OUT = "topic string, partition int, offset long, car_id string, name string"
+_NAMES_STATE = "updated_at long, named boolean, name string"
+
+
+def _dynamic_names(default: str):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = tuple(state.get) if state.exists else None
+        pdf = pd.concat(list(batches)).sort_values(["t", "kind", "partition", "offset"], na_position="first")
+        out = []
+        for kind, t, name, topic, part, off in zip(pdf["kind"], pdf["t"], pdf["name"], pdf["topic"],
+                                                   pdf["partition"], pdf["offset"]):
+            if kind == 0:
+                name = None if pd.isna(name) else name
+                cand = (int(t), name is not None, name or "")
+                if best is None or cand > (best[0], best[1], best[2] or ""):
+                    best = (int(t), name is not None, name)
+            else:
+                out.append((topic, int(part), int(off), key[0],
+                            best[2] if best is not None and best[2] is not None else default))
+        if best is not None:
+            state.update(best)
+        yield pd.DataFrame(out, columns=["topic", "partition", "offset", "car_id", "name"])
+    return step
+
+
+def start_dynamic_names(spark: SparkSession, log_path: str, registry_path: str, checkpoint: str, out_path: str,
+                        default: str = "not found name") -> StreamingQuery:
+    """Each pass labelled with the owner name known when it arrived, from a stream of
+    registry updates landing beside the camera log. Per car, the latest update
+    (greatest time, then greatest name) is state; answers are never revised. Both
+    inputs must land in time order, updates no later than the passes they name."""
+    log = broker_stream(spark, log_path, ["monitor_flow"]).where(F.col("value").isNotNull())
+    p = camera.parse_rows(log, ["topic", "partition", "offset", "timestamp"], utf8(F.col("value")), camera.read_plate)
+    passes = p.select("topic", "partition", "offset", F.get("parts", camera.CAR).alias("car_id"),
+                      F.unix_micros("timestamp").alias("t"), F.lit(1).alias("kind"),
+                      F.lit(None).cast("string").alias("name"))
+    reg = parquet_stream(spark, registry_path, "car_id string, name string, updated_at timestamp").select(
+        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"), "car_id", F.unix_micros("updated_at").alias("t"),
+        F.lit(0).alias("kind"), "name")
+    named = passes.unionByName(reg).groupBy("car_id").applyInPandasWithState(
+        _dynamic_names(default), _NAMES_OUT, _NAMES_STATE, "append", GroupStateTimeout.NoTimeout)
+    return (named.writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).start())
