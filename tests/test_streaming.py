@@ -280,3 +280,39 @@ def test_dynamic_names_stream_matches_batch(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in traffic.dynamic_names(spark, root).collect())
     assert got == want
+
+
+def test_sustained_rise_stream_matches_batch(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/sensor_readings.parquet"
+    landing, ck, out = f"{scratch}/r", f"{scratch}/ck", f"{scratch}/out"
+    land(src, landing, "reading_id", 3, 0, 2)
+    q = jobs.start_sustained_rise_alert(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    land(src, landing, "reading_id", 3, 2, 3)
+    # A made-up reading a day after the data moves the watermark past every reading.
+    spark.createDataFrame([(10 ** 12, "sensor_x", 1773705600, 1.0)],
+                          "reading_id long, sensor_id string, epoch_s long, temperature double") \
+        .toPandas().to_parquet(f"{landing}/zz-sentinel.parquet")
+    q = jobs.start_sustained_rise_alert(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).where("sensor_id <> 'sensor_x'").collect())
+    want = sorted(tuple(r) for r in sensors.sustained_rise_alert(spark, f"{data_dir}/sf0.001").collect())
+    assert got == want
+
+
+def test_count_window_stream_matches_batch(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/sensor_readings.parquet"
+    landing, ck, out = f"{scratch}/r", f"{scratch}/ck", f"{scratch}/out"
+    land(src, landing, "reading_id", 3, 0, 1)
+    q = jobs.start_count_window(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    land(src, landing, "reading_id", 3, 1, 3)
+    q = jobs.start_count_window(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted((a, b, c, round(d, 9)) for a, b, c, d in spark.read.parquet(out).collect())
+    want = sorted((a, b, c, round(d, 9)) for a, b, c, d in sensors.count_window(spark, f"{data_dir}/sf0.001").collect())
+    assert got == want

@@ -501,3 +501,94 @@ def start_dynamic_names(spark: SparkSession, log_path: str, registry_path: str,
         _dynamic_names(default), _NAMES_OUT, _NAMES_STATE, "append", GroupStateTimeout.NoTimeout)
     return (named.writeStream.format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).start())
+
+
+_RISE_OUT = "sensor_id string, armed_reading_id long, armed_at timestamp, fire_time timestamp"
+_RISE_STATE = ("pending array<struct<id:long,t:long,v:double>>, last double, armed_id long, armed_t long")
+
+
+def _sustained_rise(hold: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            pend, last, armed_id, armed_t = state.get
+            pending = [(p["id"], p["t"], p["v"]) for p in (pend or [])]
+        else:
+            pending, last, armed_id, armed_t = [], 0.0, None, None
+        if not state.hasTimedOut:
+            for pdf in batches:
+                pending += [(int(i), int(t), float(v)) for i, t, v in
+                            zip(pdf["reading_id"], pdf["epoch_s"], pdf["temperature"])]
+        wm = state.getCurrentWatermarkMs() // 1000
+        pending.sort(key=lambda p: (p[1], p[0]))
+        out = []
+        ready = [p for p in pending if p[1] <= wm]
+        pending = [p for p in pending if p[1] > wm]
+        for rid, t, v in ready:
+            if armed_t is not None and armed_t + hold < t:
+                out.append((key[0], armed_id, armed_t, armed_t + hold))
+                armed_id = armed_t = None
+            if v > last and armed_t is None:
+                armed_id, armed_t = rid, t
+            elif v < last:
+                armed_id = armed_t = None
+            last = v
+        if armed_t is not None and armed_t + hold < wm:
+            # Every reading up to the watermark is in, and none fell by the fire time.
+            out.append((key[0], armed_id, armed_t, armed_t + hold))
+            armed_id = armed_t = None
+        state.update(([{"id": p[0], "t": p[1], "v": p[2]} for p in pending], last, armed_id, armed_t))
+        wake = [p[1] for p in pending] + ([armed_t + hold + 1] if armed_t is not None else [])
+        if wake:
+            state.setTimeoutTimestamp(max(min(wake) * 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame([(s, i, pd.Timestamp(a, unit="s"), pd.Timestamp(f, unit="s")) for s, i, a, f in out],
+                           columns=["sensor_id", "armed_reading_id", "armed_at", "fire_time"])
+    return step
+
+
+def start_sustained_rise_alert(spark: SparkSession, readings_path: str, checkpoint: str, out_path: str,
+                               hold: int = 10, lateness: str = "30 minutes") -> StreamingQuery:
+    """Alerts when a sensor keeps rising for ``hold`` seconds of event time.
+
+    Readings wait in state until the watermark (greatest event time minus
+    ``lateness``) passes them, then run in event-time order: a rise arms a timer if
+    none is armed, a fall cancels it, and the timer fires ``hold`` seconds after it
+    was armed unless a fall comes at or before then. The same answer as the batch
+    job, across batches and restarts."""
+    r = (parquet_stream(spark, readings_path, READINGS_SCHEMA).where(F.col("temperature").isNotNull())
+         .withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", lateness))
+    alerts = r.groupBy("sensor_id").applyInPandasWithState(
+        _sustained_rise(hold), _RISE_OUT, _RISE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return (alerts.writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).start())
+
+
+_COUNT_OUT = "sensor_id string, reading_id long, window_rows int, mean_temperature double"
+
+
+def _count_window(size: int, slide: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        n, recent = state.get if state.exists else (0, [])
+        recent = list(recent or [])
+        pdf = pd.concat(list(batches)).sort_values("reading_id")
+        out = []
+        for rid, t in zip(pdf["reading_id"], pdf["temperature"]):
+            n += 1
+            recent = (recent + [float(t)])[-size:]
+            if n % slide == 0:
+                out.append((key[0], int(rid), len(recent), sum(recent) / len(recent)))
+        state.update((n, recent))
+        yield pd.DataFrame(out, columns=["sensor_id", "reading_id", "window_rows", "mean_temperature"])
+    return step
+
+
+def start_count_window(spark: SparkSession, readings_path: str, checkpoint: str, out_path: str, size: int = 10,
+                       slide: int = 2) -> StreamingQuery:
+    """At every ``slide``-th reading of a sensor, the mean of its last ``size``
+    readings; the position and the last readings per sensor are state. Files must
+    land in reading order."""
+    r = parquet_stream(spark, readings_path, READINGS_SCHEMA, files_per_trigger=1).where(
+        F.col("temperature").isNotNull())
+    out = r.groupBy("sensor_id").applyInPandasWithState(
+        _count_window(size, slide), _COUNT_OUT, "n long, recent array<double>", "append", GroupStateTimeout.NoTimeout)
+    return (out.writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).start())
