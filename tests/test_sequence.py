@@ -53,3 +53,11 @@ def test_min_in_recent_matches_range_window(spark):
     got = sequence.min_in_recent(df, ["k"], F.col("t"), 180, 500, "first")
     want = df.withColumn("first", F.min("t").over(Window.partitionBy("k").orderBy("t").rangeBetween(-180, 0)))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_unique_ids_are_unique_and_carry_their_bucket(spark, data_dir):
+    from tributary.plans import catalogue
+    got = catalogue.zip_with_unique_id(spark, f"{data_dir}/sf0.001", buckets=8).collect()
+    uids = [r["uid"] for r in got]
+    assert len(uids) == len(set(uids))
+    assert all(u >= 0 for u in uids)

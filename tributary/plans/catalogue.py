@@ -11,7 +11,7 @@ change with the cluster's partitioning.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.functions.text import strip
 from tributary.operators import sequence
@@ -243,11 +243,12 @@ def zip_with_index(spark: SparkSession, root: str) -> DataFrame:
     return sequence.global_index(_t(spark, root, "orders").select("o_orderkey", "o_totalprice"), ["o_orderkey"])
 
 
-def zip_with_unique_id(spark: SparkSession, root: str, buckets: int = BUCKETS) -> DataFrame:
-    """Unique ids i * n + b: item i (in key order) of bucket b of n."""
+def zip_with_unique_id(spark: SparkSession, root: str, buckets: int = 1024) -> DataFrame:
+    """Unique ids i * n + b: item i (in key order) of bucket b of n. Positions within
+    a bucket come from a two-level scan, so a bucket is not one task."""
     o = _t(spark, root, "orders").select("o_orderkey").withColumn("b", _bucket("o_orderkey", buckets))
-    i = F.row_number().over(Window.partitionBy("b").orderBy("o_orderkey")) - 1
-    return o.select("o_orderkey", (i * buckets + F.col("b")).alias("uid"))
+    pos = sequence.position(o, ["b"], F.floor(F.col("o_orderkey") / (1 << 20)), ["o_orderkey"], "i")
+    return pos.select("o_orderkey", ((F.col("i") - 1) * buckets + F.col("b")).alias("uid"))
 
 
 def zip_by_position(spark: SparkSession, root: str) -> DataFrame:
