@@ -23,7 +23,7 @@ def _t_quantile(df_col: Column, confidence: float) -> Column:
         (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384,
         (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160,
     ]
-    nu = df_col.cast("double")
+    nu = F.greatest(df_col.cast("double"), F.lit(1.0))
     series = F.lit(z) + F.lit(g[0]) / nu + F.lit(g[1]) / nu ** 2 + F.lit(g[2]) / nu ** 3 + F.lit(g[3]) / nu ** 4
     t1 = math.tan(math.pi * (p - 0.5))
     t2 = (2 * p - 1) / math.sqrt(2 * p * (1 - p))

@@ -267,3 +267,21 @@ FROM people
 UNION ALL
 SELECT 'edge', src, dst, NULL, CAST(weight * 10 AS BIGINT) FROM follows
 """
+
+
+def build(spark: SparkSession, root: str) -> DataFrame:
+    """The vertex table of the graph: every person plus every edge endpoint missing
+    from people, which gets the default attributes (null name and age)."""
+    return all_ids(spark, root).join(people(spark, root), "id", "left")
+
+
+def filtered(spark: SparkSession, root: str, min_age: int = 30, min_weight: int = 5) -> DataFrame:
+    """Triplets whose follower is at least ``min_age`` and whose weight is at least
+    ``min_weight``."""
+    t = triplets(spark, root)
+    return t.where((F.col("src_age") >= min_age) & (F.col("weight") >= min_weight))
+
+
+BUILD_SQL = _IDS + "SELECT ids.id, p.name, p.age FROM ids LEFT JOIN people p USING (id)"
+
+FILTER_SQL = TRIPLETS_SQL + " WHERE s.age >= 30 AND f.weight >= 5"

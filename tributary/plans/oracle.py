@@ -134,6 +134,9 @@ CHECKS: dict[str, tuple[str, Job]] = {
     "udf_scalar": (hooks.UDF_SCALAR_SQL, hooks.udf_scalar),
     "udf_aggregate": (hooks.UDF_AGGREGATE_SQL, hooks.udf_aggregate),
     "udf_pipe": (hooks.UDF_PIPE_SQL, hooks.udf_pipe),
+    "graph_build": (graphs.BUILD_SQL, graphs.build),
+    "graph_filter": (graphs.FILTER_SQL, graphs.filtered),
+    "stream_running_sum": (traffic.RUNNING_SPEED_SUM_SQL, traffic.running_speed_sum),
 }
 
 STATEMENTS: dict[str, str] = {name: sql for name, (sql, _) in CHECKS.items()}

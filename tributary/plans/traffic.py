@@ -147,8 +147,11 @@ def monitor_transitions(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("car_id").alias("cars")))
 
 
-def speed_percentiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 95th percentile speed per monitor and event hour."""
+def speed_percentiles(spark: SparkSession, root: str, accuracy: int = 1_000) -> DataFrame:
+    """Approximate median and 95th percentile speed per monitor and event hour.
+
+    ``accuracy`` 1000 bounds the rank error by 0.1% of a group's passes, well inside
+    1%, with a sketch of about a thousand entries per group."""
     lines = camera_lines(spark, root).where(F.col("text").isNotNull())
     df = (camera.parse_rows(lines, [], F.col("text"), camera.long_enough).withColumnRenamed("parts", "p")
           .select(F.get("p", camera.MONITOR).alias("monitor_id"),
@@ -420,3 +423,21 @@ def write_minute_cells(cells: DataFrame, path: str) -> None:
     rows it covers and leaves other row keys alone."""
     (cells.withColumn("version", F.lit(0).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("rowkey").parquet(path))
+
+
+def running_speed_sum(spark: SparkSession, root: str) -> DataFrame:
+    """For each pass with a speed, the sum of speeds of its monitor's passes so far in
+    arrival order (a running sum per key)."""
+    p = camera_passes(spark, root).where(F.col("speed").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", "monitor_id", "speed")
+    r = sequence.running(p, ["monitor_id"], _day("timestamp"), ARRIVAL, F.col("speed").cast("long"), "sum",
+                         "speed_sum")
+    return r.select("topic", "partition", "offset", "monitor_id", "speed", "speed_sum")
+
+
+RUNNING_SPEED_SUM_SQL = CAMERA_LINES_SQL + """
+SELECT topic, "partition", "offset", monitor_id, speed,
+       sum(speed) OVER (PARTITION BY monitor_id ORDER BY "timestamp", "partition", "offset"
+                        ROWS UNBOUNDED PRECEDING) AS speed_sum
+FROM passes WHERE speed IS NOT NULL
+"""
