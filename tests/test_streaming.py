@@ -316,3 +316,37 @@ def test_count_window_stream_matches_batch(spark, data_dir, scratch):
     got = sorted((a, b, c, round(d, 9)) for a, b, c, d in spark.read.parquet(out).collect())
     want = sorted((a, b, c, round(d, 9)) for a, b, c, d in sensors.count_window(spark, f"{data_dir}/sf0.001").collect())
     assert got == want
+
+
+def test_session_window_stream_matches_batch(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/sensor_readings.parquet"
+    landing, ck, out = f"{scratch}/r", f"{scratch}/ck", f"{scratch}/out"
+    land(src, landing, "reading_id", 3, 0, 2)
+    q = jobs.start_session_window(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    land(src, landing, "reading_id", 3, 2, 3)
+    # A made-up reading a day after the data closes every open session.
+    spark.createDataFrame([(10 ** 12, "sensor_x", 1773705600, 1.0)],
+                          "reading_id long, sensor_id string, epoch_s long, temperature double") \
+        .toPandas().to_parquet(f"{landing}/zz-sentinel.parquet")
+    q = jobs.start_session_window(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    def rnd(rows):
+        return sorted((a, b, c, d, None if e is None else round(e, 9)) for a, b, c, d, e in rows)
+    got = rnd(spark.read.parquet(out).where("sensor_id <> 'sensor_x'").collect())
+    want = rnd(sensors.session_window(spark, f"{data_dir}/sf0.001").collect())
+    assert got == want
+
+
+def test_periodic_flush_stream_covers_every_value(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/sensor_readings.parquet"
+    landing, ck, out = f"{scratch}/r", f"{scratch}/ck", f"{scratch}/out"
+    land(src, landing, "reading_id", 2)
+    q = jobs.start_periodic_flush(spark, landing, ck, out, period_s=1)
+    q.processAllAvailable()
+    q.stop()
+    lines = [r[0] for r in spark.read.parquet(out).select("line").collect()]
+    values = sum(len(ln.split(":", 1)[1].split(",")) for ln in lines)
+    assert values == spark.read.parquet(src).where("temperature IS NOT NULL").count()

@@ -592,3 +592,82 @@ def start_count_window(spark: SparkSession, readings_path: str, checkpoint: str,
         _count_window(size, slide), _COUNT_OUT, "n long, recent array<double>", "append", GroupStateTimeout.NoTimeout)
     return (out.writeStream.format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).start())
+
+
+_SESSION_OUT = ("sensor_id string, session_start timestamp, session_end timestamp, readings long, "
+                "mean_temperature double")
+_SESSION_STATE = ("pending array<struct<id:long,t:long,v:double>>, start long, last long, readings long, "
+                  "total double, valued long")
+
+
+def _sessions(gap: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            pend, start, last, n, total, valued = state.get
+            pending = [(p["id"], p["t"], p["v"]) for p in (pend or [])]
+        else:
+            pending, start, last, n, total, valued = [], None, None, 0, 0.0, 0
+        if not state.hasTimedOut:
+            for pdf in batches:
+                pending += [(int(i), int(t), None if pd.isna(v) else float(v))
+                            for i, t, v in zip(pdf["reading_id"], pdf["epoch_s"], pdf["temperature"])]
+        wm = state.getCurrentWatermarkMs() // 1000
+        pending.sort(key=lambda p: (p[1], p[0]))
+        ready, pending = [p for p in pending if p[1] <= wm], [p for p in pending if p[1] > wm]
+        out = []
+
+        def close():
+            out.append((key[0], pd.Timestamp(start, unit="s"), pd.Timestamp(last + gap, unit="s"), n,
+                        total / valued if valued else None))
+        for _, t, v in ready:
+            if start is not None and t - last >= gap:
+                close()
+                start = None
+            if start is None:
+                start, last, n, total, valued = t, t, 0, 0.0, 0
+            last, n = t, n + 1
+            if v is not None:
+                total, valued = total + v, valued + 1
+        if start is not None and (not pending or pending[0][1] - last >= gap) and last + gap <= wm:
+            # No reading can still join: the watermark is past the session's end.
+            close()
+            start = None
+        state.update(([{"id": p[0], "t": p[1], "v": p[2]} for p in pending], start, last, n, total, valued))
+        wake = [p[1] for p in pending] + ([last + gap] if start is not None else [])
+        if wake:
+            state.setTimeoutTimestamp(max(min(wake) * 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(out, columns=["sensor_id", "session_start", "session_end", "readings", "mean_temperature"])
+    return step
+
+
+def start_session_window(spark: SparkSession, readings_path: str, checkpoint: str, out_path: str, gap: int = 10,
+                         lateness: str = "30 minutes") -> StreamingQuery:
+    """Sessions per sensor separated by ``gap`` seconds of silence in event time.
+    Readings wait in state until the watermark passes them; a session is written
+    once the watermark passes its end, so it never changes afterwards."""
+    r = (parquet_stream(spark, readings_path, READINGS_SCHEMA)
+         .withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", lateness))
+    out = r.groupBy("sensor_id").applyInPandasWithState(
+        _sessions(gap), _SESSION_OUT, _SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return (out.writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def start_periodic_flush(spark: SparkSession, readings_path: str, checkpoint: str, out_path: str,
+                         period_s: int = 5) -> StreamingQuery:
+    """Every ``period_s`` seconds of processing time, each sensor's values buffered
+    since the last flush, in arrival order, as ``sensor:v1,v2`` lines; one cadence
+    for all sensors. Each flush lands under its batch id, so a replay rewrites it."""
+    r = parquet_stream(spark, readings_path, READINGS_SCHEMA).where(F.col("temperature").isNotNull())
+
+    def flush(batch: DataFrame, batch_id: int) -> None:
+        vals = F.array_sort(F.collect_list(F.struct("reading_id", "temperature")))
+        lines = (batch.groupBy("sensor_id").agg(vals.alias("v"))
+                 .select(F.lit(batch_id).cast("long").alias("batch_id"), "sensor_id",
+                         F.concat("sensor_id", F.lit(":"), F.array_join(
+                             F.transform("v", lambda x: x["temperature"].cast("string")), ",")).alias("line")))
+        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(out_path))
+
+    return (r.writeStream.foreachBatch(flush).trigger(processingTime=f"{period_s} seconds")
+            .option("checkpointLocation", checkpoint).start())
