@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tributary.plans import sensors, traffic, words
+from tributary.plans import documents, sensors, traffic, words
 from tributary.streaming import jobs
 
 
@@ -350,3 +350,16 @@ def test_periodic_flush_stream_covers_every_value(spark, data_dir, scratch):
     lines = [r[0] for r in spark.read.parquet(out).select("line").collect()]
     values = sum(len(ln.split(":", 1)[1].split(",")) for ln in lines)
     assert values == spark.read.parquet(src).where("temperature IS NOT NULL").count()
+
+
+def test_profile_upsert_into_database(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    landing, ck = f"{scratch}/log", f"{scratch}/ck"
+    url = f"jdbc:derby:{scratch}/db;create=true"
+    land(f"{root}/broker_log.parquet", landing, "timestamp", 3)
+    q = jobs.start_profile_upsert(spark, landing, ck, url)
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.jdbc(url, "USER_PROFILE").select("id", "name", "birthday", "updated_at", "partition", "offset")
+    want = documents.user_profile_latest(spark, root)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())

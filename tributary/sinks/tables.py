@@ -23,9 +23,19 @@ def _execute(spark, url: str, statements: list[str], tolerate: tuple[str, ...] =
         conn.close()
 
 
-def jdbc_merge_latest(rows: DataFrame, url: str, table: str, key: str, order: str) -> None:
+def _newer(order: list[str], q: dict[str, str]) -> str:
+    """SQL test that the incoming row ``s`` sorts after the stored row ``t`` on ``order``."""
+    terms = []
+    for i, c in enumerate(order):
+        same = [f"s.{q[o]} = t.{q[o]}" for o in order[:i]]
+        terms.append("(" + " AND ".join(same + [f"s.{q[c]} > t.{q[c]}"]) + ")")
+    return "(" + " OR ".join(terms) + ")"
+
+
+def jdbc_merge_latest(rows: DataFrame, url: str, table: str, key: str, order: str | list[str]) -> None:
     """Upsert ``rows`` (one per key) into ``table``: insert new keys, and update a key
-    only when the incoming ``order`` value is greater than the stored one.
+    only when the incoming row is newer, comparing the ``order`` columns in turn
+    (they must not be null). Replaying the same rows changes nothing.
 
     Rows go to a staging table in parallel over JDBC; one MERGE statement then runs
     inside the database."""
@@ -36,16 +46,17 @@ def jdbc_merge_latest(rows: DataFrame, url: str, table: str, key: str, order: st
     if text_cols:
         writer = writer.option("createTableColumnTypes", text_cols)
     writer.jdbc(url, staging)
+    order = [order] if isinstance(order, str) else list(order)
     q = {c: f'"{c}"' for c in rows.columns}
-    ddl = ", ".join(f"{q[c]} {_sql_type(t)}" for c, t in rows.dtypes)
+    ddl = ", ".join(f"{q[c]} {_sql_type(t)}" + (" NOT NULL" if c == key else "") for c, t in rows.dtypes)
     sets = ", ".join(f"{q[c]} = s.{q[c]}" for c in rows.columns if c != key)
     _execute(spark, url, [f"CREATE TABLE {table} ({ddl}, PRIMARY KEY ({q[key]}))"], tolerate=("already exists",))
     _execute(spark, url, [
         f"MERGE INTO {table} t USING {staging} s ON t.{q[key]} = s.{q[key]} "
-        f"WHEN MATCHED AND s.{q[order]} > t.{q[order]} THEN UPDATE SET {sets} "
+        f"WHEN MATCHED AND {_newer(order, q)} THEN UPDATE SET {sets} "
         f"WHEN NOT MATCHED THEN INSERT ({', '.join(q.values())}) VALUES ({', '.join('s.' + v for v in q.values())})"])
 
 
 def _sql_type(spark_type: str) -> str:
-    return {"string": "VARCHAR(1024) NOT NULL", "bigint": "BIGINT", "double": "DOUBLE", "int": "INTEGER"}.get(
-        spark_type, "VARCHAR(1024)")
+    return {"string": "VARCHAR(1024)", "bigint": "BIGINT", "double": "DOUBLE", "int": "INTEGER",
+            "timestamp": "TIMESTAMP", "boolean": "BOOLEAN"}.get(spark_type, "VARCHAR(1024)")

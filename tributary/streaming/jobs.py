@@ -671,3 +671,29 @@ def start_periodic_flush(spark: SparkSession, readings_path: str, checkpoint: st
 
     return (r.writeStream.foreachBatch(flush).trigger(processingTime=f"{period_s} seconds")
             .option("checkpointLocation", checkpoint).start())
+
+
+def start_profile_upsert(spark: SparkSession, log_path: str, checkpoint: str, url: str,
+                         table: str = "USER_PROFILE") -> StreamingQuery:
+    """Merge each batch's latest profile per user id into a database table keyed by
+    id. A stored row is replaced only by a newer one (greater updatedAt, records
+    without it oldest, then greater partition and offset), so late or replayed
+    batches never roll a user back."""
+    from tributary.functions import json_docs as J
+    from tributary.operators.once import compute_once
+    from tributary.plans.documents import _profile_fields
+
+    log = broker_stream(spark, log_path, ["user_profile"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        docs = compute_once(batch, ["partition", "offset", J.variant_map(utf8(F.col("value"))).alias("m")],
+                            lambda r: r["m"].isNotNull())
+        d = docs.select("partition", "offset", *_profile_fields(F.col("m"))).where(F.col("id").isNotNull())
+        d = d.withColumn("has_updated", F.col("updated_at").isNotNull().cast("int")).withColumn(
+            "updated_ms", F.coalesce(F.unix_millis("updated_at"), F.lit(-1)))
+        order = ["has_updated", "updated_ms", "partition", "offset"]
+        top = d.groupBy("id").agg(F.max(F.struct(*order, "name", "birthday", "updated_at")).alias("t"))
+        rows = top.select("id", *[F.col(f"t.{c}").alias(c) for c in [*order, "name", "birthday", "updated_at"]])
+        tables.jdbc_merge_latest(rows, url, table, "id", order)
+
+    return log.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start()
