@@ -363,3 +363,19 @@ def test_profile_upsert_into_database(spark, data_dir, scratch):
     got = spark.read.jdbc(url, "USER_PROFILE").select("id", "name", "birthday", "updated_at", "partition", "offset")
     want = documents.user_profile_latest(spark, root)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_relay_stream_publishes_each_record_once(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/broker_log.parquet"
+    landing, ck, out = f"{scratch}/log", f"{scratch}/ck", f"{scratch}/topics"
+    land(src, landing, "timestamp", 2, 0, 1)
+    q = jobs.start_relay(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    land(src, landing, "timestamp", 2, 1, 2)
+    q = jobs.start_relay(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(out).select("partition", "source_offset", F.col("value").cast("string").alias("v"))
+    want = traffic.relay(spark, f"{data_dir}/sf0.001").select("partition", "source_offset", F.col("value").alias("v"))
+    assert sorted(got.collect()) == sorted(want.collect())

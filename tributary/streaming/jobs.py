@@ -697,3 +697,20 @@ def start_profile_upsert(spark: SparkSession, log_path: str, checkpoint: str, ur
         tables.jdbc_merge_latest(rows, url, table, "id", order)
 
     return log.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start()
+
+
+def start_relay(spark: SparkSession, log_path: str, checkpoint: str, topic_path: str,
+                topic: str = "monitor_flow_clean") -> StreamingQuery:
+    """Relay camera records to a clean topic in tab form, keeping key, partition,
+    time and headers; the topic is an archived-log folder written by an exactly-once
+    file sink, so after a restart each input record appears once."""
+    log = broker_stream(spark, log_path, ["monitor_flow"]).where(F.col("value").isNotNull())
+    p = camera.parse_rows(log, ["partition", "offset", "timestamp", "key", "headers"], utf8(F.col("value")),
+                          camera.read_plate)
+    parts = F.col("parts")
+    value = F.concat_ws("\t", F.get(parts, camera.MONITOR), F.get(parts, camera.CAR), F.get(parts, camera.EVENT_TIME),
+                        F.get(parts, camera.SPEED))
+    out = p.select(F.lit(topic).alias("topic"), "partition", F.col("offset").alias("source_offset"), "timestamp",
+                   "key", value.cast("binary").alias("value"), "headers")
+    return (out.writeStream.format("parquet").partitionBy("topic").option("path", topic_path)
+            .option("checkpointLocation", checkpoint).start())
