@@ -89,6 +89,7 @@ def _customers(spark, root):
 
 
 def join_inner(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with their customer; keys on both sides repeat and multiply."""
     return _orders(spark, root).join(_customers(spark, root), "o_custkey", "inner")
 
 
@@ -99,6 +100,7 @@ def join_left(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_right(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer with its large orders from the order side, or nulls."""
     big = _orders(spark, root).where(F.col("o_totalprice") > 200_000)
     return big.join(_customers(spark, root), "o_custkey", "right")
 
@@ -151,10 +153,12 @@ def cogroup_three(spark: SparkSession, root: str) -> DataFrame:
 # --- aggregations ---------------------------------------------------------------------------------------------
 
 def agg_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of line items."""
     return _t(spark, root, "lineitem").agg(F.count(F.lit(1)).alias("count"))
 
 
 def agg_sum_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Sum (0 when empty) and mean of line-item prices."""
     li = _t(spark, root, "lineitem")
     return li.agg(F.coalesce(F.sum("l_extendedprice"), F.lit(0.0)).alias("sum"), F.avg("l_extendedprice").alias("mean"))
 
@@ -166,12 +170,14 @@ def agg_min_max(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agg_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Population and sample variance and deviation of line-item quantities."""
     q = F.col("l_quantity")
     return _t(spark, root, "lineitem").agg(F.var_pop(q).alias("variance"), F.stddev_pop(q).alias("stdev"),
                                            F.var_samp(q).alias("sample_variance"), F.stddev_samp(q).alias("sample_stdev"))
 
 
 def agg_reduce(spark: SparkSession, root: str) -> DataFrame:
+    """Line-item quantities reduced by addition."""
     return _t(spark, root, "lineitem").agg(F.sum("l_quantity").alias("total"))
 
 
@@ -216,15 +222,18 @@ def agg_fold_by_key(spark: SparkSession, root: str, zero: str = "", sep: str = "
 
 
 def agg_collect_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's order keys as a sorted list."""
     o = _t(spark, root, "orders")
     return o.groupBy("o_custkey").agg(F.sort_array(F.collect_list("o_orderkey")).alias("orders"))
 
 
 def agg_count_by(spark: SparkSession, root: str) -> DataFrame:
+    """How often each event type occurs."""
     return _t(spark, root, "events").groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
 
 
 def agg_approx_distinct(spark: SparkSession, root: str, rsd: float = 0.05) -> DataFrame:
+    """Estimated distinct parts per return flag, with relative standard deviation ``rsd``."""
     li = _t(spark, root, "lineitem")
     return li.groupBy("l_returnflag").agg(F.approx_count_distinct("l_partkey", rsd).alias("parts"))
 
@@ -283,6 +292,7 @@ def top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def take_first(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first n events in event order."""
     return _t(spark, root, "events").orderBy("event_id").limit(n)
 
 
@@ -330,11 +340,13 @@ def layout_range_sorted(spark: SparkSession, root: str, n: int = 4) -> DataFrame
 # --- set operations -------------------------------------------------------------------------------------------
 
 def union_all(spark: SparkSession, root: str) -> DataFrame:
+    """Customer keys of all orders followed by those of large orders, repeats kept."""
     o = _t(spark, root, "orders").select("o_custkey")
     return o.unionByName(o.where(F.col("o_totalprice") > 200_000).select("o_custkey"))
 
 
 def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (return flag, line status) pairs of the line items."""
     return _t(spark, root, "lineitem").select("l_returnflag", "l_linestatus").distinct()
 
 
@@ -527,6 +539,7 @@ def stream_map_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_total_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of events, without keys."""
     return _t(spark, root, "events").agg(F.count(F.lit(1)).alias("count"))
 
 

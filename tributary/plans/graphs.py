@@ -200,7 +200,7 @@ def reverse(spark: SparkSession, root: str) -> DataFrame:
 
 def mask(spark: SparkSession, root: str, min_weight: int = 5) -> DataFrame:
     """Edges of the graph that also appear (as a src, dst pair) in its strong-edge
-    subgraph, with the full graph's attributes; components are labelled first."""
+    subgraph, keeping the full graph's attributes."""
     e = follows(spark, root)
     strong = e.where(F.col("weight") >= min_weight).select("src", "dst").distinct()
     return e.join(strong, ["src", "dst"], "left_semi")
