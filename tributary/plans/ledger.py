@@ -36,7 +36,8 @@ def refund_pairs(ledger_rows: DataFrame) -> DataFrame:
 
     With s = running sum of +1 per refund and -1 per purchase, the queue length
     after a row is s - min(0, running min of s); a purchase cancels when the length
-    before it is positive, and the k-th cancelling purchase takes the k-th refund."""
+    before it is positive. The refunds matched so far are the refunds so far minus
+    the queue length, so the k-th cancelling purchase takes the k-th refund."""
     d = ledger_rows.distinct().select(
         "key", "order_id", "date", (F.col("amount") < 0).alias("refund"))
     order = [F.col("date").desc(), F.col("order_id").desc()]
@@ -45,14 +46,14 @@ def refund_pairs(ledger_rows: DataFrame) -> DataFrame:
     s = sequence.running_many(d, ["key"], blk, order, [
         (x, "sum", "s"), (F.col("refund").cast("int"), "sum", "refund_no")])
     m = sequence.running(s, ["key"], blk, order, F.col("s"), "min", "min_before", inclusive=False)
-    before = F.col("s") - x
     floor_before = F.least(F.lit(0), F.coalesce(F.col("min_before"), F.lit(0)))
-    cancels = (~F.col("refund")) & (before - floor_before > 0)
-    k = sequence.running(m.withColumn("cancels", cancels), ["key"], blk, order,
-                         F.col("cancels").cast("int"), "sum", "pair_no")
-    purchases = k.where(F.col("cancels")).select("key", F.col("pair_no").cast("int").alias("pair_no"), "order_id")
-    refunds = k.where(F.col("refund")).select("key", F.col("refund_no").cast("int").alias("pair_no"),
-                                              F.col("order_id").alias("refund_id"))
+    cancels = (~F.col("refund")) & ((F.col("s") - x) - floor_before > 0)
+    queue_after = F.col("s") - F.least(floor_before, F.col("s"))
+    pairs = m.select("key", "order_id", "refund", "refund_no", cancels.alias("cancels"),
+                     (F.col("refund_no") - queue_after).alias("matched"))
+    purchases = pairs.where("cancels").select("key", F.col("matched").cast("int").alias("pair_no"), "order_id")
+    refunds = pairs.where("refund").select("key", F.col("refund_no").cast("int").alias("pair_no"),
+                                           F.col("order_id").alias("refund_id"))
     return purchases.join(refunds, ["key", "pair_no"]).select("key", "pair_no", "order_id", "refund_id")
 
 
