@@ -6,8 +6,9 @@ and projections pass through the spreading step below down to the scan.
 
 A large table arrives as many files and row groups and scans in parallel by
 itself. A table that scans as fewer splits than the session has task slots (a
-single small file, say) is spread over all slots first, so that the parsing that
-follows is not left to one task.
+single file, say) is spread over all slots first, so that the parsing that follows
+is not left to one task; tables under a megabyte are left alone, as spreading them
+costs more than it saves.
 """
 
 from __future__ import annotations
@@ -19,8 +20,20 @@ from tributary.session import prepare
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     prepare(spark)
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
     slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() < slots and _bytes(spark, path) >= SPREAD_MIN_BYTES:
         df = df.repartition(slots)
     return df
+
+
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _bytes(spark: SparkSession, path: str) -> int:
+    """Stored size of a file or folder, from the file system's metadata."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
