@@ -102,7 +102,9 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source: int, max_rounds: in
 
     Bellman-Ford over a frontier: only vertices whose distance fell in the last
     round relax their out-edges. Weights must be positive."""
-    e = _keep(edges.groupBy("src", "dst").agg(F.min("weight").cast("long").alias("w")))
+    # Edges are hash-partitioned by source once; the checkpoint keeps that layout, so
+    # each round shuffles only the frontier to meet them.
+    e = _keep(edges.groupBy("src", "dst").agg(F.min("weight").cast("long").alias("w")).repartition("src"))
     spark = ids.sparkSession
     # State: best distance so far per reached vertex, and whether it fell this round.
     state = spark.createDataFrame([(source, 0, True)], "id long, d long, changed boolean")
@@ -125,7 +127,7 @@ def longest_paths(ids: DataFrame, dag_edges: DataFrame, max_rounds: int = 100_00
 
     Vertices whose best (hops, origin) changed in a round push it along their
     out-edges in the next one, so the number of rounds is the longest path plus one."""
-    e = _keep(dag_edges.select("src", "dst").distinct())
+    e = _keep(dag_edges.select("src", "dst").distinct().repartition("src"))
     # State: best (hops, origin) per vertex, and whether it improved this round.
     state = _keep(ids.select("id", F.lit(0).alias("hops"), F.col("id").alias("origin"), F.lit(True).alias("changed")))
     for _ in range(max_rounds):
