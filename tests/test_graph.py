@@ -12,6 +12,7 @@ from tributary.operators import graph
 
 
 def _graph(seed: int, n: int = 40, m: int = 70):
+    # Random graphs made up for the tests.
     rnd = random.Random(seed)
     edges = [(rnd.randint(1, n), rnd.randint(1, n), rnd.randint(1, 9)) for _ in range(m)]
     edges += edges[:5]  # parallel edges

@@ -9,7 +9,7 @@ from tributary.plans.ledger import refund_pairs
 
 
 def queue_walk(rows):
-    """The reference model: walk each key newest first with a FIFO queue of refunds."""
+    """A plain model: walk each key newest first with a FIFO queue of refunds."""
     out = []
     by_key = {}
     for r in set(rows):
@@ -27,6 +27,7 @@ def queue_walk(rows):
 
 
 def test_matches_queue_model(spark):
+    # Ledger rows made up for the test: random keys, dates, signs and repeats.
     rnd = random.Random(11)
     rows = []
     for i in range(400):
