@@ -251,34 +251,30 @@ _RISE_SCHEMA = "sensor_id string, armed_reading_id long, armed_at long, fire_at
 def _rise_alerts(batches, hold: int):
     """Walk rows sorted by (sensor, run, time). Within a run of non-falling readings
     a rise arms a timer when none is armed; the timer fires ``hold`` seconds later
-    unless the run ends (a fall) at or before then. State carries across batches."""
+    unless the fall that ends the run (an ``end`` row) comes at or before then.
+    State carries across batches."""
     cur = None
     armed = None
-    end = None
     out: list[tuple] = []
-
-    def close():
-        if armed is not None and (end is None or armed[1] + hold < end):
-            out.append((cur[0], armed[0], armed[1], armed[1] + hold))
-
     for pdf in batches:
-        for sensor, run, rid, t, rise, run_end in zip(pdf["sensor_id"], pdf["run_key"], pdf["reading_id"],
-                                                      pdf["epoch_s"], pdf["rise"], pdf["run_end"]):
+        for sensor, run, rid, t, rise, end in zip(pdf["sensor_id"], pdf["run_key"], pdf["reading_id"],
+                                                  pdf["epoch_s"], pdf["rise"], pdf["end"]):
             if cur != (sensor, run):
-                if cur is not None:
-                    close()
+                if cur is not None and armed is not None:
+                    out.append((cur[0], armed[0], armed[1], armed[1] + hold))
                 cur, armed = (sensor, run), None
-                end = None if pd.isna(run_end) else int(run_end)
             if armed is not None and armed[1] + hold < t:
                 out.append((sensor, armed[0], armed[1], armed[1] + hold))
                 armed = None
-            if rise and armed is None:
+            if end:
+                armed = None
+            elif rise and armed is None:
                 armed = (int(rid), int(t))
         if out:
             yield pd.DataFrame(out, columns=["sensor_id", "armed_reading_id", "armed_at", "fire_at"])
             out = []
-    if cur is not None:
-        close()
+    if cur is not None and armed is not None:
+        out.append((cur[0], armed[0], armed[1], armed[1] + hold))
     if out:
         yield pd.DataFrame(out, columns=["sensor_id", "armed_reading_id", "armed_at", "fire_at"])
 
@@ -290,27 +286,25 @@ def sustained_rise_alert(spark: SparkSession, root: str, hold: int = 10, block_s
     rises from 0) arms a timer if none is armed, an equal value does nothing, and a
     fall cancels the timer. A timer fires ``hold`` seconds after it was armed unless
     a fall comes at or before that time; firing clears it. Falls cut each sensor
-    into independent runs, and only the timer chain inside a run is sequential."""
+    into independent runs; each fall also closes the run before it, as an ``end``
+    row, and only the timer chain inside a run is sequential."""
     d = valued(spark, root)
     blk = F.floor(F.col("epoch_s") / block_s)
     order = ["epoch_s", "reading_id"]
     p = sequence.previous(d, ["sensor_id"], blk, order, ["temperature"])
     prev = F.coalesce(F.col("prev_temperature"), F.lit(0.0))
     p = p.withColumn("rise", F.col("temperature") > prev).withColumn("fall", F.col("temperature") < prev)
-    runs = sequence.running(p, ["sensor_id"], blk, order,
-                            F.when(F.col("fall"), F.struct("epoch_s", "reading_id")), "max", "run")
-    run_key = F.coalesce(F.col("run.reading_id"), F.lit(-1))
-    nxt = sequence.previous(runs.withColumn("_neg_t", -F.col("epoch_s")).withColumn("_neg_id", -F.col("reading_id")),
-                            ["sensor_id"], -blk, ["_neg_t", "_neg_id"], ["fall", "epoch_s"], prefix="next_")
-    # The time of the fall that ends a run: the first reading after the run's last one.
-    ends = (nxt.withColumn("run_key", run_key)
-            .groupBy("sensor_id", "run_key")
-            .agg(F.max_by(F.when(F.col("next_fall"), F.col("next_epoch_s")), F.struct("epoch_s", "reading_id"))
-                 .alias("run_end")))
-    rows = runs.withColumn("run_key", run_key).join(ends, ["sensor_id", "run_key"])
-    fired = (rows.select("sensor_id", "run_key", "reading_id", "epoch_s", "rise", "run_end")
+    mark = F.when(F.col("fall"), F.struct("epoch_s", "reading_id"))
+    runs = sequence.running(p, ["sensor_id"], blk, order, mark, "max", "run")
+    runs = sequence.running(runs, ["sensor_id"], blk, order, mark, "max", "run_before", inclusive=False)
+    cols = ["sensor_id", "reading_id", "epoch_s", "rise"]
+    rows = runs.select(*cols, F.coalesce(F.col("run.reading_id"), F.lit(-1)).alias("run_key"),
+                       F.lit(False).alias("end"))
+    ends = runs.where("fall").select(*cols, F.coalesce(F.col("run_before.reading_id"), F.lit(-1)).alias("run_key"),
+                                     F.lit(True).alias("end"))
+    fired = (rows.unionByName(ends)
              .repartition("sensor_id", "run_key")
-             .sortWithinPartitions("sensor_id", "run_key", "epoch_s", "reading_id")
+             .sortWithinPartitions("sensor_id", "run_key", "epoch_s", "reading_id", "end")
              .mapInPandas(lambda it: _rise_alerts(it, hold), _RISE_SCHEMA))
     return fired.select("sensor_id", "armed_reading_id", F.timestamp_seconds("armed_at").alias("armed_at"),
                         F.timestamp_seconds("fire_at").alias("fire_time"))
