@@ -379,3 +379,19 @@ def test_relay_stream_publishes_each_record_once(spark, data_dir, scratch):
     got = spark.read.parquet(out).select("partition", "source_offset", F.col("value").cast("string").alias("v"))
     want = traffic.relay(spark, f"{data_dir}/sf0.001").select("partition", "source_offset", F.col("value").alias("v"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_sliding_window_stream(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/sensor_readings.parquet"
+    landing = f"{scratch}/r"
+    land(src, landing, "reading_id", 3)
+    # A made-up reading a day after the data closes every earlier window.
+    spark.createDataFrame([(10 ** 12, "sensor_x", 1773705600, 1.0)],
+                          "reading_id long, sensor_id string, epoch_s long, temperature double") \
+        .toPandas().to_parquet(f"{landing}/zz-sentinel.parquet")
+    q = jobs.start_sliding_window(spark, landing, f"{scratch}/ck", f"{scratch}/out", lateness="2 hours")
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    want = sorted(tuple(r) for r in sensors.sliding_window(spark, f"{data_dir}/sf0.001").collect())
+    assert got == want
