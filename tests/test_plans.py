@@ -58,3 +58,12 @@ def test_results_ignore_partition_count(spark, data_dir, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert base == again
+
+
+def test_parses_run_once_per_row(spark, data_dir):
+    from tributary.plans import documents, traffic
+    root = f"{data_dir}/sf0.001"
+    for df in (traffic.extract(spark, root), traffic.speed_outliers(spark, root), traffic.speed_split(spark, root)):
+        assert _plan(df).count("transform(split") == 1
+    for df in (documents.user_profile_latest(spark, root), documents.user_profile_ingest(spark, root)):
+        assert _plan(df).count("from_json(") == 1
