@@ -395,3 +395,27 @@ def test_sliding_window_stream(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
     want = sorted(tuple(r) for r in sensors.sliding_window(spark, f"{data_dir}/sf0.001").collect())
     assert got == want
+
+
+def test_minute_cells_stream_matches_batch(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/broker_log.parquet"
+    landing, ck, out = f"{scratch}/log", f"{scratch}/ck", f"{scratch}/out"
+    land(src, landing, "timestamp", 3, 0, 2)
+    q = jobs.start_minute_cells(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    land(src, landing, "timestamp", 3, 2, 3)
+    # A made-up record weeks later advances the watermark past every minute.
+    spark.createDataFrame(
+        [("monitor_flow", 0, 10 ** 9, dt.datetime(2026, 5, 1), b"x",
+          b"'9999','01','Z0000001','01','2026-05-01 00:00:00','1','10'", None)],
+        "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, "
+        "headers array<struct<key:string,value:binary>>").toPandas().to_parquet(
+            f"{landing}/zz-sentinel.parquet", coerce_timestamps="us", allow_truncated_timestamps=True)
+    q = jobs.start_minute_cells(spark, landing, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).where("rowkey <> '9999'")
+                 .select("rowkey", "family", "qualifier", "value").collect())
+    want = sorted(tuple(r) for r in traffic.minute_cells(spark, f"{data_dir}/sf0.001").collect())
+    assert got == want

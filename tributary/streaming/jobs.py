@@ -714,3 +714,50 @@ def start_relay(spark: SparkSession, log_path: str, checkpoint: str, topic_path:
                    "key", value.cast("binary").alias("value"), "headers")
     return (out.writeStream.format("parquet").partitionBy("topic").option("path", topic_path)
             .option("checkpointLocation", checkpoint).start())
+
+
+_CELLS_OUT = "rowkey string, family string, qualifier string, value string"
+_CELLS_STATE = "total long, pending map<long,long>"
+
+
+def _minute_cells():
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        total, pending = state.get if state.exists else (0, {})
+        pending = dict(pending or {})
+        if not state.hasTimedOut:
+            for pdf in batches:
+                for m, n in pdf.groupby("minute").size().items():
+                    pending[int(m)] = pending.get(int(m), 0) + int(n)
+        wm_s = state.getCurrentWatermarkMs() // 1000
+        out = []
+        for m in sorted(pending):
+            if (m + 1) * 60 > wm_s:
+                break
+            total += pending.pop(m)
+            out.append((key[0], "count", pd.Timestamp(m * 60, unit="s").strftime("%Y%m%d%H%M"), str(total)))
+        state.update((total, pending))
+        if pending:
+            state.setTimeoutTimestamp(max((min(pending) + 1) * 60 * 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(out, columns=["rowkey", "family", "qualifier", "value"])
+    return step
+
+
+def start_minute_cells(spark: SparkSession, log_path: str, checkpoint: str, out_path: str,
+                       lateness: str = "10 minutes") -> StreamingQuery:
+    """Each monitor's cumulative pass count at the end of every minute with passes,
+    as cells ``(monitor, count, yyyyMMddHHmm, value)``. A minute is written once the
+    record-time watermark passes its end; the running total per monitor is state.
+    Each batch's cells land under its batch id, so a replay rewrites the same cells."""
+    log = broker_stream(spark, log_path, ["monitor_flow"]).where(F.col("value").isNotNull())
+    p = camera.parse_rows(log, ["timestamp"], utf8(F.col("value")), camera.read_plate)
+    passes = p.select("timestamp", F.get("parts", camera.MONITOR).alias("monitor_id"),
+                      F.floor(F.unix_seconds("timestamp") / 60).alias("minute"))
+    cells = (passes.withWatermark("timestamp", lateness).groupBy("monitor_id")
+             .applyInPandasWithState(_minute_cells(), _CELLS_OUT, _CELLS_STATE, "append",
+                                     GroupStateTimeout.EventTimeTimeout))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
+
+    return cells.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
