@@ -106,10 +106,15 @@ class Hasher:
         self.value = value
         self.powers = self.inverses = np.ones(1, np.uint64)
 
-    def words(self, t: Texts) -> Words:
-        n = len(t.data)
+    def runs(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes from each start to the next one. Separators don't count."""
+        n = len(data)
         if n > len(self.powers):
             self.powers, self.inverses = _powers(BASE, n), _powers(BASE_INVERSE, n)
+        return mix(np.add.reduceat(self.value[data] * self.powers[:n], starts) * self.inverses[starts])
+
+    def words(self, t: Texts) -> Words:
+        n = len(t.data)
         kind = self.kinds[t.data]
         inside = kind > 0
         new = np.ones(n + 1, bool)
@@ -121,8 +126,7 @@ class Hasher:
         if len(starts) == 0:
             none = np.zeros(0, np.int64)
             return Words(none.astype(np.uint64), np.zeros(len(t.offsets), np.int64), none, none)
-        sums = np.add.reduceat(self.value[t.data] * self.powers[:n], starts)
-        return Words(mix(sums * self.inverses[starts]), np.searchsorted(starts, t.offsets), starts, ends)
+        return Words(self.runs(t.data, starts), np.searchsorted(starts, t.offsets), starts, ends)
 
 
 def grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.llm import languages, quality, toxicity
 from tributary.llm.near_duplicates import near_duplicates
+from tributary.llm.packing import pack
 from tributary.llm.repeated_passages import without_repeated_passages
+from tributary.llm.token_files import checksums, read_token_files, write_token_files
 from tributary.llm.training import held_out, learning_rows
-from tributary.session import prepare
+from tributary.session import prepare, scratch_path
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +57,22 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How severe the toxic language in each document is."""
     return _tested(toxicity.severity(read(spark, root, "documents"), toxicity.train(_labelled(spark, root))))
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Number, place and checksum of each document's token ids, as read back from the ORC
+    files that this job writes to the shared folder."""
+    path = scratch_path(prepare(spark), "token-files")
+    write_token_files(read(spark, root, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return checksums(read_token_files(spark, path))
+
+
+def document_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 token ids."""
+    packed = pack(read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2, capacity=4096)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
