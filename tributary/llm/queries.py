@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.llm import languages, quality, toxicity
+from tributary.llm.benchmark_overlap import benchmark_overlap
+from tributary.llm.code_search import codes, nearest_codes
 from tributary.llm.near_duplicates import near_duplicates
 from tributary.llm.packing import pack
+from tributary.llm.page_text import main_texts
 from tributary.llm.repeated_passages import without_repeated_passages
 from tributary.llm.token_files import checksums, read_token_files, write_token_files
 from tributary.llm.training import held_out, learning_rows
@@ -76,3 +79,20 @@ def document_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 token ids."""
     packed = pack(read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2, capacity=4096)
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Which benchmark items each document quotes, word for word or nearly so."""
+    return benchmark_overlap(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    return main_texts(read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other embeddings of each embedding whose id is divisible by 20, by
+    the Hamming distance of their binary codes."""
+    index = codes(read(spark, root, "embeddings"), "vec_id", "embedding")
+    return nearest_codes(index, index.where("id % 20 = 0"), k=10)

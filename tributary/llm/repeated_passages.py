@@ -292,19 +292,22 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             line[words.ends[own] - begin] = 32
             removed.append(int(total[i] - stay.sum()))
             kept.append(line[np.cumsum(edge[:-1]) > 0].tobytes()[:-1].decode())
-        yield pa.RecordBatch.from_arrays(
-            [part.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-            ["doc_id", "n_words", "n_removed", "kept_text"])
+        columns = {"doc_id": part.column("id"), "n_words": pa.array(total, pa.int64()),
+                   "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(kept, pa.string())}
+        if "row" in part.schema.names:
+            columns["row"] = part.column("row")
+        yield pa.RecordBatch.from_pydict(columns)
 
 
-def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, window: int = 13, with_row: bool = False) -> DataFrame:
     """Each document without the words that lie in a window of ``window`` consecutive words
     which also starts in a document with a smaller doc_id.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words are runs of
+    ``docs`` needs ``doc_id`` and ``text``; other columns play no part. Words are runs of
     characters other than ASCII white space, compared unchanged. Windows are judged on the
     input, not on what is left. Returns a row for each input row: doc_id, n_words,
-    n_removed and kept_text (the kept words joined by single spaces).
+    n_removed and kept_text (the kept words joined by single spaces), and with ``with_row``
+    the whole input row as the struct ``row``.
 
     A null or blank text has no words. A null doc_id counts as larger than all others.
     Rows that share a doc_id don't count as repeats of each other, but each loses the
@@ -312,7 +315,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     spark = prepare(docs.sparkSession)
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST - 1)).alias("id"), "text")
+    name = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST - 1)).alias("id")
+    source = docs.select(name, "text")
     sent = saved(source.mapInArrow(_send_anchors(window, shards), "shard int, ids binary, anchors binary"), "anchors")
     shared = (sent.where("shard IS NOT NULL").groupBy("shard")
               .applyInArrow(_shared_anchors, "id long, anchors binary"))
@@ -324,8 +328,11 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
              .mapInArrow(_spans(window), "id long, spans binary"))
     settled = stretches.where("shard IS NULL").mapInArrow(_whole, "id long, spans binary")
     spans = asked.unionByName(settled).groupBy("id").agg(F.collect_list("spans").alias("spans"))
-    out = source.join(spans, "id", "left").mapInArrow(
-        _cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    schema = "doc_id long, n_words long, n_removed long, kept_text string"
+    if with_row:
+        source = docs.select(name, "text", F.struct(*docs.columns).alias("row"))
+        schema += f", row {source.schema['row'].dataType.simpleString()}"
+    out = source.join(spans, "id", "left").mapInArrow(_cut, schema)
     return out.withColumn("doc_id", F.when(F.col("doc_id") != LAST - 1, F.col("doc_id")))
 
 
