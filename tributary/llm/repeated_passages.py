@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tributary.llm.arrow_text import Hasher, Words, grams, saved, text_slices, texts
+from tributary.llm.arrow_text import Hasher, Words, grams, mix, saved, text_slices, texts
 from tributary.session import prepare
 
 RUN = 4
@@ -162,26 +162,38 @@ def _send_anchors(window: int, shards: int):
     return run
 
 
-def _by_document(document: np.ndarray, values: np.ndarray, name: str) -> pa.RecordBatch:
-    """A row for each document with its values as one binary."""
+def _dealt(document: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Documents and their values as one row for each of ``buckets`` groups of documents: a
+    task's findings travel in few rows, however many documents they are for."""
+    bucket = (mix(document.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    names, cuts = np.unique(bucket[order], return_index=True)
+    parts = [np.split(x[order], cuts[1:]) if len(names) else [] for x in (document, values)]
+    return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), *map(_binary, parts)], ["bucket", "ids", "found"])
+
+
+def _collected(bucket: pa.Table) -> pa.Table:
+    """A row for each document of a bucket with all its values."""
+    document, values = _numbers(bucket["ids"], np.int64), _numbers(bucket["found"], np.int64)
     order = np.argsort(document, kind="stable")
     ids, cuts = np.unique(document[order], return_index=True)
-    groups = np.split(values[order], cuts[1:]) if len(ids) else []
-    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), _binary(groups)], ["id", name])
+    return pa.table({"id": pa.array(ids, pa.int64()), "found": _binary(np.split(values[order], cuts[1:]))})
 
 
 def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _shared_anchors(shard: pa.Table) -> pa.Table:
-    """Of one shard, the anchors that more than one sender has, by document."""
-    anchor, document = _numbers(shard["anchors"], np.uint64), _numbers(shard["ids"], np.int64)
-    order = np.argsort(anchor, kind="stable")
-    anchor, document = anchor[order], document[order]
-    same = anchor[1:] == anchor[:-1]
-    shared = (np.append(same, False) | np.append(False, same)) & (document != LAST)
-    return pa.Table.from_batches([_by_document(document[shared], anchor[shared], "anchors")])
+def _shared_anchors(buckets: int):
+    """Of one shard, the anchors that more than one sender has, with their documents."""
+    def run(shard: pa.Table) -> pa.Table:
+        anchor, document = _numbers(shard["anchors"], np.uint64), _numbers(shard["ids"], np.int64)
+        order = np.argsort(anchor, kind="stable")
+        anchor, document = anchor[order], document[order]
+        same = anchor[1:] == anchor[:-1]
+        shared = (np.append(same, False) | np.append(False, same)) & (document != LAST)
+        return pa.Table.from_batches([_dealt(document[shared], anchor[shared], buckets)])
+    return run
 
 
 def _send_stretches(window: int, shards: int):
@@ -197,12 +209,12 @@ def _send_stretches(window: int, shards: int):
                 words = hasher.words(texts(part.column("text")))
                 anchors, first, offsets = _anchors(words, window)
                 short = words.hashes.astype(np.uint32)
-                lists = part.column("anchors").to_pylist()
+                lists = part.column("found").to_pylist()
                 for i, (own, shared) in enumerate(zip(part.column("id").to_pylist(), lists)):
                     a, b = offsets[i], offsets[i + 1]
                     if a == b or not shared:
                         continue
-                    wanted = np.unique(np.frombuffer(b"".join(shared), np.uint64))
+                    wanted = np.unique(np.frombuffer(shared, np.uint64))
                     mine = anchors[a:b]
                     hit = wanted[np.minimum(np.searchsorted(wanted, mine), len(wanted) - 1)] == mine
                     cut = np.flatnonzero(np.append(True, mine[1:] != mine[:-1]))
@@ -222,8 +234,8 @@ def _send_stretches(window: int, shards: int):
     return run
 
 
-def _spans(window: int):
-    """Rows (id, spans) of the words that earlier documents have, from the stretches of one
+def _spans(window: int, buckets: int):
+    """Documents and the spans of their words that earlier documents have, from the stretches of one
     anchor after the other."""
     def covered(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
         smallest: dict[bytes, int] = {}
@@ -256,18 +268,36 @@ def _spans(window: int):
                     rows, last = [], anchor
                 rows.append(tuple(row))
             if len(spans) > 100_000:
-                yield _span_rows(spans)
+                yield _span_rows(spans, buckets)
                 spans = []
         spans += covered(rows)
         if spans:
-            yield _span_rows(spans)
+            yield _span_rows(spans, buckets)
     return run
 
 
-def _span_rows(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
+def _span_rows(spans: list[tuple[int, int, int]], buckets: int) -> pa.RecordBatch:
     table = np.array(spans, np.int64)
     packed = (table[:, 1] << 32) | table[:, 2]
-    return _by_document(table[:, 0], packed, "spans")
+    return _dealt(table[:, 0].copy(), packed, buckets)
+
+
+def _known(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield _dealt(_numbers(table["ids"], np.int64), _numbers(table["anchors"], np.uint64), buckets)
+    return run
+
+
+def _whole(buckets: int):
+    """Spans of stretches that are covered from end to end."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = zip(*(batch.column(c).to_pylist() for c in ("id", "at", "words")))
+                yield _span_rows([(d, at, at + len(words) // 4) for d, at, words in rows], buckets)
+    return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,9 +306,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = texts(part.column("text"))
         words = hasher.words(t)
         total, removed, kept = np.diff(words.offsets), [], []
-        for i, lists in enumerate(part.column("spans").to_pylist()):
+        for i, found in enumerate(part.column("found").to_pylist()):
             change = np.zeros(total[i] + 1, np.int64)
-            spans = np.frombuffer(b"".join(lists or ()), np.int64)
+            spans = np.frombuffer(found or b"", np.int64)
             np.add.at(change, spans >> 32, 1)
             np.add.at(change, spans & 0xFFFFFFFF, -1)
             stay = np.cumsum(change[:-1]) == 0
@@ -318,33 +348,19 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, with_row: bool
     name = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST - 1)).alias("id")
     source = docs.select(name, "text")
     sent = saved(source.mapInArrow(_send_anchors(window, shards), "shard int, ids binary, anchors binary"), "anchors")
-    shared = (sent.where("shard IS NOT NULL").groupBy("shard")
-              .applyInArrow(_shared_anchors, "id long, anchors binary"))
-    known = sent.where("shard IS NULL").mapInArrow(_known, "id long, anchors binary")
-    wanted = shared.unionByName(known).groupBy("id").agg(F.collect_list("anchors").alias("anchors"))
+    dealt = "bucket int, ids binary, found binary"
+    shared = sent.where("shard IS NOT NULL").groupBy("shard").applyInArrow(_shared_anchors(shards), dealt)
+    known = sent.where("shard IS NULL").mapInArrow(_known(shards), dealt)
+    wanted = shared.unionByName(known).groupBy("bucket").applyInArrow(_collected, "id long, found binary")
     stretches = saved(source.join(wanted, "id").mapInArrow(
         _send_stretches(window, shards), "shard int, anchor long, id long, at int, words binary"), "stretches")
     asked = (stretches.where("shard IS NOT NULL").repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_spans(window), "id long, spans binary"))
-    settled = stretches.where("shard IS NULL").mapInArrow(_whole, "id long, spans binary")
-    spans = asked.unionByName(settled).groupBy("id").agg(F.collect_list("spans").alias("spans"))
+             .mapInArrow(_spans(window, shards), dealt))
+    settled = stretches.where("shard IS NULL").mapInArrow(_whole(shards), dealt)
+    spans = asked.unionByName(settled).groupBy("bucket").applyInArrow(_collected, "id long, found binary")
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
     if with_row:
         source = docs.select(name, "text", F.struct(*docs.columns).alias("row"))
         schema += f", row {source.schema['row'].dataType.simpleString()}"
     out = source.join(spans, "id", "left").mapInArrow(_cut, schema)
     return out.withColumn("doc_id", F.when(F.col("doc_id") != LAST - 1, F.col("doc_id")))
-
-
-def _known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        yield _by_document(_numbers(table["ids"], np.int64), _numbers(table["anchors"], np.uint64), "anchors")
-
-
-def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            sizes = [len(x) // 4 for x in batch.column("words").to_pylist()]
-            at = batch.column("at").to_pylist()
-            yield _span_rows([(d, a, a + n) for d, a, n in zip(batch.column("id").to_pylist(), at, sizes)])
