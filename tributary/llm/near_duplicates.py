@@ -129,7 +129,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, bands:
     pairs = saved(reduce(DataFrame.unionByName, [x.select("id", "hub") for x in stars]).where("id != hub")
                   .select(F.least("id", "hub").alias("src"), F.greatest("id", "hub").alias("dst")).distinct(), "pairs")
     paired = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    candidates = saved(source.join(paired, "id", "left_semi"), "candidates")
+    # The list of ids grows with the corpus, so it is never broadcast.
+    candidates = saved(source.join(paired.hint("merge"), "id", "left_semi"), "candidates")
     left = candidates.select(F.col("id").alias("src"), F.col("text").alias("left_text"))
     right = candidates.select(F.col("id").alias("dst"), F.col("text").alias("right_text"))
     links = saved(pairs.join(left, "src").join(right, "dst")
