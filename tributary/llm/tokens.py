@@ -9,6 +9,7 @@ with white space beyond ASCII are encoded as a whole.
 
 from __future__ import annotations
 
+import os
 import re
 from itertools import chain
 
@@ -19,7 +20,7 @@ from tributary.llm.arrow_text import SPACES, Hasher, Texts
 
 #: White space outside ASCII, in UTF-8.
 WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
-MOST_CHUNKS = 400_000
+MOST_CHUNKS = 300_000
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -32,6 +33,8 @@ class Encoder:
     """Encodes texts with the tokenizer in ``path``; lives as long as its task."""
 
     def __init__(self, path: str):
+        # One thread a task: Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.hasher = Hasher(kinds=np.ones(256, np.uint8))
         self.inside = np.ones(256, bool)
