@@ -121,6 +121,11 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _mark(hashes: np.ndarray) -> int:
+    """31 bits that tell the texts of rows with one doc_id apart, above a word's place."""
+    return (int(hashes.sum()) >> 33) << 32
+
+
 def _binary(groups: list[np.ndarray]) -> pa.Array:
     return pa.array([g.tobytes() for g in groups], pa.binary())
 
@@ -173,8 +178,9 @@ def _dealt(document: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordB
 
 
 def _collected(bucket: pa.Table) -> pa.Table:
-    """A row for each document of a bucket with all its values."""
+    """A row for each document of a bucket with all its values, of one or more numbers each."""
     document, values = _numbers(bucket["ids"], np.int64), _numbers(bucket["found"], np.int64)
+    values = values.reshape(len(document), -1) if len(document) else values
     order = np.argsort(document, kind="stable")
     ids, cuts = np.unique(document[order], return_index=True)
     return pa.table({"id": pa.array(ids, pa.int64()), "found": _binary(np.split(values[order], cuts[1:]))})
@@ -197,7 +203,7 @@ def _shared_anchors(buckets: int):
 
 
 def _send_stretches(window: int, shards: int):
-    """Rows (shard, anchor, id, at, words) for maximal runs of windows with one shared
+    """Rows (shard, anchor, id, place, words) for maximal runs of windows with one shared
     anchor. Of equal stretches in a batch only the smallest document's is sent; the
     others are covered, which a row with shard null tells."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,6 +222,7 @@ def _send_stretches(window: int, shards: int):
                         continue
                     wanted = np.unique(np.frombuffer(shared, np.uint64))
                     mine = anchors[a:b]
+                    mark = _mark(words.hashes[words.offsets[i]:words.offsets[i + 1]])
                     hit = wanted[np.minimum(np.searchsorted(wanted, mine), len(wanted) - 1)] == mine
                     cut = np.flatnonzero(np.append(True, mine[1:] != mine[:-1]))
                     for x, y in zip(cut.tolist(), [*cut[1:].tolist(), b - a]):
@@ -224,13 +231,13 @@ def _send_stretches(window: int, shards: int):
                             sequence = short[start:start + y - x + window - 1].tobytes()
                             key = (int(mine[x]), sequence)
                             first_of[key] = min(first_of.get(key, own), own)
-                            found.append((key, own, int(start - words.offsets[i])))
+                            found.append((key, own, mark + int(start - words.offsets[i])))
             sent = [(k[0] % shards if first_of[k] == d else None, k[0], d, at, k[1]) for k, d, at in found]
             if sent:
-                columns = zip((pa.int32(), pa.uint64(), pa.int64(), pa.int32(), pa.binary()), zip(*sent))
+                columns = zip((pa.int32(), pa.uint64(), pa.int64(), pa.int64(), pa.binary()), zip(*sent))
                 arrays = [pa.array(list(values), kind) for kind, values in columns]
                 arrays[1] = pa.array(arrays[1].to_numpy().view(np.int64))
-                yield pa.RecordBatch.from_arrays(arrays, ["shard", "anchor", "id", "at", "words"])
+                yield pa.RecordBatch.from_arrays(arrays, ["shard", "anchor", "id", "place", "words"])
     return run
 
 
@@ -249,20 +256,20 @@ def _spans(window: int, buckets: int):
                 automaton.add(lists[sequence], document)
             automaton.settle()
             ranges = {s: automaton.first_documents(lists[s], window) for s in smallest}
-        for document, at, sequence in rows:
+        for document, place, sequence in rows:
             if smallest[sequence] < document:
-                yield document, at, at + len(sequence) // 4
+                yield document, place, len(sequence) // 4
             else:
                 for i, first in enumerate(ranges.get(sequence, ())):
                     if first < document:
-                        yield document, at + i, at + i + window
+                        yield document, place + i, window
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[int, int, bytes]] = []
         spans: list[tuple[int, int, int]] = []
         last = None
         for batch in batches:
-            for anchor, *row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "at", "words"))):
+            for anchor, *row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "place", "words"))):
                 if anchor != last:
                     spans += covered(rows)
                     rows, last = [], anchor
@@ -278,8 +285,7 @@ def _spans(window: int, buckets: int):
 
 def _span_rows(spans: list[tuple[int, int, int]], buckets: int) -> pa.RecordBatch:
     table = np.array(spans, np.int64)
-    packed = (table[:, 1] << 32) | table[:, 2]
-    return _dealt(table[:, 0].copy(), packed, buckets)
+    return _dealt(table[:, 0].copy(), table[:, 1:], buckets)
 
 
 def _known(buckets: int):
@@ -295,8 +301,8 @@ def _whole(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = zip(*(batch.column(c).to_pylist() for c in ("id", "at", "words")))
-                yield _span_rows([(d, at, at + len(words) // 4) for d, at, words in rows], buckets)
+                rows = zip(*(batch.column(c).to_pylist() for c in ("id", "place", "words")))
+                yield _span_rows([(d, place, len(words) // 4) for d, place, words in rows], buckets)
     return run
 
 
@@ -308,11 +314,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, removed, kept = np.diff(words.offsets), [], []
         for i, found in enumerate(part.column("found").to_pylist()):
             change = np.zeros(total[i] + 1, np.int64)
-            spans = np.frombuffer(found or b"", np.int64)
-            np.add.at(change, spans >> 32, 1)
-            np.add.at(change, spans & 0xFFFFFFFF, -1)
-            stay = np.cumsum(change[:-1]) == 0
             own = slice(words.offsets[i], words.offsets[i + 1])
+            place, size = np.frombuffer(found or b"", np.int64).reshape(-1, 2).T
+            mine = place >> 32 == _mark(words.hashes[own]) >> 32
+            first = place[mine] & 0xFFFFFFFF
+            np.add.at(change, first, 1)
+            np.add.at(change, first + size[mine], -1)
+            stay = np.cumsum(change[:-1]) == 0
             begin, end = t.offsets[i], t.offsets[i + 1]
             # Each kept word's bytes and the white space byte after it, which becomes a space.
             edge = np.zeros(end - begin + 2, np.int8)
@@ -353,7 +361,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, with_row: bool
     known = sent.where("shard IS NULL").mapInArrow(_known(shards), dealt)
     wanted = shared.unionByName(known).groupBy("bucket").applyInArrow(_collected, "id long, found binary")
     stretches = saved(source.join(wanted, "id").mapInArrow(
-        _send_stretches(window, shards), "shard int, anchor long, id long, at int, words binary"), "stretches")
+        _send_stretches(window, shards), "shard int, anchor long, id long, place long, words binary"), "stretches")
     asked = (stretches.where("shard IS NOT NULL").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_spans(window, shards), dealt))
     settled = stretches.where("shard IS NULL").mapInArrow(_whole(shards), dealt)
