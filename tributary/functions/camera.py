@@ -28,10 +28,19 @@ def field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
+def whole_number(text: Column) -> Column:
+    """The text as a number of up to 38 digits when it is an optional sign and digits, else null."""
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("decimal(38,0)"))
+
+
+def speed_number(parts: Column) -> Column:
+    """Field 6 for comparisons with limits, however large it is."""
+    return whole_number(F.get(parts, SPEED))
+
+
 def speed_int(parts: Column) -> Column:
-    """Field 6 as an int when it is an optional sign and digits, else null."""
-    s = F.get(parts, SPEED)
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("int"))
+    """Field 6 as an int; null when it is no integer or doesn't fit."""
+    return speed_number(parts).try_cast("int")
 
 
 def event_time(parts: Column) -> Column:

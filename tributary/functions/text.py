@@ -33,7 +33,7 @@ def as_double(text: Column) -> Column:
 def as_decimal(text: Column, precision: int, scale: int) -> Column:
     """Trimmed decimal text as a decimal, rounding halves away from zero."""
     t = strip(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(f"decimal(38,10)").try_cast(f"decimal({precision},{scale})"))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(f"decimal({precision},{scale})"))
 
 
 def upper_first(col: Column) -> Column:

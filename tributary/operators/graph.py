@@ -4,8 +4,7 @@ Vertices are ``(id, ...attributes)``, edges ``(src, dst, ...attributes)``, a
 directed multigraph with 64-bit ids. Iterative algorithms run as loops of joins
 and aggregations; each round's state is checkpointed to the shared checkpoint
 folder so the plan stays small, and only emptiness or change counts reach the
-driver. A loop that passes its round cap raises instead of returning a partial
-answer.
+driver. Loops run until a round changes nothing.
 """
 
 from __future__ import annotations
@@ -63,7 +62,7 @@ def _signature(df: DataFrame, cols: list[str]) -> tuple:
     return (r[0], r[1])
 
 
-def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest id of each vertex's weakly connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014) turn
@@ -73,7 +72,7 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 200
     e = _keep(edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
               .where(F.col("u") != F.col("v")).distinct())
     sig = _signature(e, ["u", "v"])
-    for _ in range(max_rounds):
+    while True:
         # Large star: link every larger neighbour of u to the least id around u.
         sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -94,10 +93,9 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 200
                       .groupBy("id").agg(F.min("c").alias("component")))
             return ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
         sig = new_sig
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def shortest_paths(ids: DataFrame, edges: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame:
+def shortest_paths(ids: DataFrame, edges: DataFrame, source: int) -> DataFrame:
     """Least total weight of a directed path from ``source``; null when unreachable.
 
     Bellman-Ford over a frontier: only vertices whose distance fell in the last
@@ -108,7 +106,7 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source: int, max_rounds: in
     spark = ids.sparkSession
     # State: best distance so far per reached vertex, and whether it fell this round.
     state = spark.createDataFrame([(source, 0, True)], "id long, d long, changed boolean")
-    for _ in range(max_rounds):
+    while True:
         frontier = state.where("changed")
         cand = (frontier.join(e, frontier["id"] == e["src"])
                 .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col("w")).alias("nd")))
@@ -118,19 +116,24 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source: int, max_rounds: in
                                     improves.alias("changed")))
         if state.where("changed").isEmpty():
             return ids.join(state.select("id", F.col("d").alias("distance")), "id", "left")
-    raise RuntimeError(f"shortest paths did not settle in {max_rounds} rounds")
 
 
-def longest_paths(ids: DataFrame, dag_edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def longest_paths(ids: DataFrame, dag_edges: DataFrame) -> DataFrame:
     """For each vertex of a DAG, the most hops on a path ending there and the start
     of such a path (smallest id on ties); 0 hops and itself when nothing enters it.
 
     Vertices whose best (hops, origin) changed in a round push it along their
-    out-edges in the next one, so the number of rounds is the longest path plus one."""
+    out-edges in the next one, so the number of rounds is the longest path plus one.
+    Edges with a cycle raise an error, once a path has more hops than there are vertices."""
+    most = ids.count()
+    rounds = 0
     e = _keep(dag_edges.select("src", "dst").distinct().repartition("src"))
     # State: best (hops, origin) per vertex, and whether it improved this round.
     state = _keep(ids.select("id", F.lit(0).alias("hops"), F.col("id").alias("origin"), F.lit(True).alias("changed")))
-    for _ in range(max_rounds):
+    while True:
+        rounds += 1
+        if rounds > most + 1:
+            raise ValueError("the edges have a cycle, so there is no longest path")
         frontier = state.where("changed")
         cand = (frontier.join(e, frontier["id"] == e["src"])
                 .groupBy(F.col("dst").alias("id"))
@@ -143,4 +146,3 @@ def longest_paths(ids: DataFrame, dag_edges: DataFrame, max_rounds: int = 100_00
                                     improves.alias("changed")))
         if state.where("changed").isEmpty():
             return state.select("id", F.col("hops").cast("int").alias("hops"), "origin")
-    raise RuntimeError(f"longest paths did not settle in {max_rounds} rounds; is the graph acyclic?")

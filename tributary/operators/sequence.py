@@ -15,6 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tributary.session import shared_dir
+
 _BLK = "_blk"
 
 _AGG = {
@@ -122,11 +124,17 @@ def global_index(df: DataFrame, order: Sequence[str | Column], out: str = "idx")
     Range partitioning spreads the order over all tasks; each task numbers its
     sorted rows, and a table with one row per partition turns those local numbers
     into global ones. The order must have no ties.
+
+    The numbered partitions are saved to the shared checkpoint folder first. Rows and
+    partition sizes both come from that copy, as a second range partitioning would
+    draw other boundaries.
     """
     order_cols = _cols(order)
     ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     local = (ranged.withColumn("_pid", F.spark_partition_id())
              .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    shared_dir(df.sparkSession)
+    local = local.checkpoint()
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
     # One row per partition: a size bound known before the join.

@@ -292,8 +292,10 @@ def top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def take_first(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The first n events in event order."""
-    return _t(spark, root, "events").orderBy("event_id").limit(n)
+    """The first n events in event order; all columns break ties, so the rows are
+    the same each time."""
+    e = _t(spark, root, "events")
+    return e.orderBy("event_id", *[c for c in e.columns if c != "event_id"]).limit(n)
 
 
 def lookup_key(spark: SparkSession, root: str, key: int = 1) -> DataFrame:
@@ -319,9 +321,12 @@ def layout_custom(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """Orders placed in partition ``key mod n`` (null keys in 0), with the profile of
     what each partition holds."""
     o = _t(spark, root, "orders").select("o_orderkey")
-    target = F.coalesce(F.pmod(F.col("o_orderkey"), F.lit(n)), F.lit(0)).cast("int")
-    placed = o.withColumn("target", target).repartition(n, "target")
-    return layout_profile(placed.withColumn("partition", F.col("target")))
+    return layout_profile(placed_by_key(o, "o_orderkey", n).withColumn("partition", F.spark_partition_id()))
+
+
+def placed_by_key(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Rows in the physical partition ``key mod n``; null keys are in partition 0."""
+    return df.repartitionById(n, F.coalesce(F.pmod(F.col(key), F.lit(n)), F.lit(0)).cast("int"))
 
 
 def layout_profile(df: DataFrame) -> DataFrame:
@@ -544,10 +549,12 @@ def stream_total_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sink_table_append(df: DataFrame, table_name: str) -> None:
-    """Append rows to a catalog table by column position, after ordering the
-    columns as the target table lists them."""
+    """Append rows to a catalog table, each column to the target's column of its name.
+    The two must have the same columns, in any order."""
     target = df.sparkSession.table(table_name).columns
-    df.select(*df.columns[:len(target)]).write.insertInto(table_name)
+    if sorted(target) != sorted(df.columns):
+        raise ValueError(f"{table_name} has the columns {target}, the rows have {df.columns}")
+    df.select(*target).write.insertInto(table_name)
 
 
 def sink_sequence_file(pairs: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tributary.functions.json_docs import is_object
 from tributary.operators.once import compute_once
 from tributary.sources.tables import table
 
@@ -30,7 +31,7 @@ def cities(spark: SparkSession, root: str) -> DataFrame:
 def enrich(t: DataFrame, dim: DataFrame) -> DataFrame:
     """Parsed tracks left-joined to the dimension on exact city text."""
     p = compute_once(t, ["member", F.from_json("member", TRACK_SCHEMA).alias("j"), "score"],
-                     lambda r: F.json_object_keys(r["member"]).isNotNull())
+                     lambda r: is_object(r["member"]))
     rows = p.select(F.col("j.id").alias("uuid"), F.col("j.customerId").alias("msr_id"),
                     F.col("j.country").alias("country"), F.col("j.cityName").alias("city"),
                     F.col("j.district").alias("district"),
@@ -44,7 +45,7 @@ def location_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def unparsable(spark: SparkSession, root: str) -> DataFrame:
     """Members that are not JSON objects, for the quarantine table."""
-    return tracks(spark, root).where(F.json_object_keys("member").isNull())
+    return tracks(spark, root).where(~is_object(F.col("member")))
 
 
 def score_range(spark: SparkSession, root: str, min_ms: int = 1772668800000,

@@ -40,23 +40,23 @@ def speed_split(spark: SparkSession, root: str) -> DataFrame:
     """Branch ``main`` for passes faster than 100 km/h, ``side`` for every other record."""
     lines = camera_lines(spark, root).withColumn("line", F.coalesce(F.col("text"), F.lit("")))
     df = camera.parse_rows(lines, ["topic", "partition", "offset"], F.col("line"))
-    speed = camera.speed_int(F.col("parts"))
+    speed = camera.speed_number(F.col("parts"))
     fast = (F.size("parts") >= camera.MIN_FIELDS) & F.coalesce(speed > 100, F.lit(False))
     return df.select("topic", "partition", "offset",
                      F.when(fast, "main").otherwise("side").alias("branch"),
-                     F.when(F.size("parts") >= camera.MIN_FIELDS, speed).alias("speed"))
+                     F.when(F.size("parts") >= camera.MIN_FIELDS, speed.try_cast("int")).alias("speed"))
 
 
 def speed_checked(spark: SparkSession, root: str) -> DataFrame:
     """Every monitor_flow record with ``reason`` null when kept, else why it is rejected."""
     lines = camera_lines(spark, root).withColumn("line", F.coalesce(F.col("text"), F.lit("")))
     df = camera.parse_rows(lines, ["topic", "partition", "offset", "line"], F.col("line"))
-    speed = camera.speed_int(F.col("parts"))
+    speed = camera.speed_number(F.col("parts"))
     reason = (F.when(strip(F.col("line")) == "", "empty")
               .when(F.size("parts") < camera.MIN_FIELDS, "short")
               .when(speed.isNull(), "bad speed")
               .when(speed > 1000, "over 1000"))
-    return df.select("topic", "partition", "offset", "line", speed.alias("speed"), reason.alias("reason"))
+    return df.select("topic", "partition", "offset", "line", speed.try_cast("int").alias("speed"), reason.alias("reason"))
 
 
 def speed_outliers(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +202,7 @@ def speed_change_alert(spark: SparkSession, root: str, threshold: int = 30) -> D
 def delayed_alert(spark: SparkSession, root: str, limit: int = 100, delay_s: int = 2) -> DataFrame:
     """Timer firings ``delay_s`` after each pass above ``limit`` km/h; equal car and
     time fire once."""
-    p = _timed_passes(spark, root).where(F.col("speed") > limit)
+    p = _timed_passes(spark, root).where(camera.whole_number(F.col("speed_text")) > limit)
     return (p.select("car_id", (F.col("event_time") + F.make_dt_interval(secs=F.lit(delay_s))).alias("fire_time"))
             .distinct())
 

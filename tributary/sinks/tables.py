@@ -41,14 +41,14 @@ def jdbc_merge_latest(rows: DataFrame, url: str, table: str, key: str, order: st
     inside the database."""
     spark = rows.sparkSession
     staging = f"{table}_STAGE"
-    text_cols = ", ".join(f"{c} VARCHAR(1024)" for c, t in rows.dtypes if t == "string")
+    text_cols = ", ".join(f"{c} {_text_type(c, key)}" for c, t in rows.dtypes if t == "string")
     writer = rows.write.mode("overwrite")
     if text_cols:
         writer = writer.option("createTableColumnTypes", text_cols)
     writer.jdbc(url, staging)
     order = [order] if isinstance(order, str) else list(order)
     q = {c: f'"{c}"' for c in rows.columns}
-    ddl = ", ".join(f"{q[c]} {_sql_type(t)}" + (" NOT NULL" if c == key else "") for c, t in rows.dtypes)
+    ddl = ", ".join(f"{q[c]} {_text_type(c, key) if t == 'string' else _sql_type(t)}" + (" NOT NULL" if c == key else "") for c, t in rows.dtypes)
     sets = ", ".join(f"{q[c]} = s.{q[c]}" for c in rows.columns if c != key)
     _execute(spark, url, [f"CREATE TABLE {table} ({ddl}, PRIMARY KEY ({q[key]}))"], tolerate=("already exists",))
     _execute(spark, url, [
@@ -57,6 +57,11 @@ def jdbc_merge_latest(rows: DataFrame, url: str, table: str, key: str, order: st
         f"WHEN NOT MATCHED THEN INSERT ({', '.join(q.values())}) VALUES ({', '.join('s.' + v for v in q.values())})"])
 
 
+def _text_type(column: str, key: str) -> str:
+    """Keys need a type that can be indexed; other texts may have any length that one holds."""
+    return "VARCHAR(1024)" if column == key else "VARCHAR(32672)"
+
+
 def _sql_type(spark_type: str) -> str:
-    return {"string": "VARCHAR(1024)", "bigint": "BIGINT", "double": "DOUBLE", "int": "INTEGER",
+    return {"bigint": "BIGINT", "double": "DOUBLE", "int": "INTEGER",
             "timestamp": "TIMESTAMP", "boolean": "BOOLEAN"}.get(spark_type, "VARCHAR(1024)")

@@ -67,7 +67,8 @@ def ad_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def json_objects(records: DataFrame) -> DataFrame:
     """Records whose value is a JSON object, the decoded text as ``doc``."""
+    from tributary.functions.json_docs import is_object
     from tributary.operators.once import compute_once
     doc = utf8(F.col("value"))
     return compute_once(records, ["topic", "partition", "offset", "timestamp", "key", doc.alias("doc")],
-                        lambda r: F.json_object_keys(r["doc"]).isNotNull())
+                        lambda r: is_object(r["doc"]))

@@ -191,7 +191,7 @@ def start_delayed_alert(spark: SparkSession, log_path: str, checkpoint: str, out
     log = broker_stream(spark, log_path, ["monitor_flow"]).where(F.col("value").isNotNull())
     p = camera.parse_rows(log, [], utf8(F.col("value")), camera.read_plate)
     fire = (camera.event_time(F.col("parts")) + F.make_dt_interval(secs=F.lit(delay_s))).alias("fire_time")
-    timers = (p.where(camera.speed_int(F.col("parts")) > limit)
+    timers = (p.where(camera.speed_number(F.col("parts")) > limit)
               .select(F.get("parts", camera.CAR).alias("car_id"), fire).where(F.col("fire_time").isNotNull()))
     fired = (timers.withWatermark("fire_time", lateness).groupBy("car_id", "fire_time")
              .agg(F.count(F.lit(1)).alias("passes")).select("car_id", "fire_time"))
