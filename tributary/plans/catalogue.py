@@ -549,12 +549,15 @@ def stream_total_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sink_table_append(df: DataFrame, table_name: str) -> None:
-    """Append rows to a catalog table, each column to the target's column of its name.
-    The two must have the same columns, in any order."""
+    """Append rows to a catalog table: by name if both have the same columns, in any order,
+    else by position. Rows with more or fewer columns than the target are an error, as is a
+    column that would land in another one while the target has one of its name."""
     target = df.sparkSession.table(table_name).columns
-    if sorted(target) != sorted(df.columns):
+    if sorted(target) == sorted(df.columns):
+        df = df.select(*target)
+    elif len(target) != len(df.columns) or any(c in target and c != t for c, t in zip(df.columns, target)):
         raise ValueError(f"{table_name} has the columns {target}, the rows have {df.columns}")
-    df.select(*target).write.insertInto(table_name)
+    df.write.insertInto(table_name)
 
 
 def sink_sequence_file(pairs: DataFrame, path: str) -> None:
