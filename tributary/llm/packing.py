@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tributary.llm.arrow_text import text_slices, texts
 from tributary.llm.token_files import with_end
-from tributary.llm.tokens import Encoder
+from tributary.llm.tokens import ENCODE_BYTES, encoder
 from tributary.session import prepare
 
 #: Rests are packed once this many sequences' worth is there.
@@ -113,10 +113,10 @@ class Packer:
 
 def _packed(tokenizer: str, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        tokens = encoder(tokenizer)
         packer = Packer(capacity, TaskContext.get().partitionId() << 32)
-        for part in text_slices(batches, "text"):
-            ids, offsets = with_end(*encoder.encode(texts(part.column("text"))), end_id)
+        for part in text_slices(batches, "text", ENCODE_BYTES):
+            ids, offsets = with_end(*tokens.encode(texts(part.column("text"))), end_id)
             pieces = []
             for name, a, b in zip(part.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
                 pieces += packer.add((name, ids[a:b]), b - a)

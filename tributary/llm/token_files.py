@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tributary.llm.arrow_text import text_slices, texts
-from tributary.llm.tokens import Encoder, spread
+from tributary.llm.tokens import ENCODE_BYTES, encoder, spread
 from tributary.session import prepare
 
 ORC_OPTIONS = {
@@ -43,10 +43,10 @@ def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndar
 
 def _encoded(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = Encoder(tokenizer), 0
+        tokens, before = encoder(tokenizer), 0
         number = TaskContext.get().partitionId()
-        for part in text_slices(batches, "text"):
-            ids, offsets = with_end(*encoder.encode(texts(part.column("text"))), end_id)
+        for part in text_slices(batches, "text", ENCODE_BYTES):
+            ids, offsets = with_end(*tokens.encode(texts(part.column("text"))), end_id)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(np.full(part.num_rows, number), pa.int32()),

@@ -3,14 +3,16 @@
 The tokenizers never join characters over the white space before a word, so a text's ids
 are those of its chunks in order: each word with the white space before it, and the comma or
 full stop behind it. Most chunks of a corpus are frequent, so every distinct chunk is
-encoded once and then copied. Texts
-with white space beyond ASCII are encoded as a whole.
+encoded once and then copied. A chunk of Latin letters needs no splitting and goes
+straight to the tokenizer's model. Texts with white space beyond ASCII are encoded as a
+whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,7 +22,12 @@ from tributary.llm.arrow_text import SPACES, Hasher, Texts
 
 #: White space outside ASCII, in UTF-8.
 WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
-MOST_CHUNKS = 400_000
+#: Latin letters without those that change their length in lower case.
+LETTERS = "".join(c for c in map(chr, range(0x41, 0x180)) if c.isalpha() and len(c.lower()) == 1)
+LETTER_CHUNK = re.compile(f" ?[{LETTERS}]+")
+MOST_CHUNKS = 1_500_000
+#: Text encoded at a time: the more, the fewer chunks are looked up twice.
+ENCODE_BYTES = 1 << 20
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -30,12 +37,15 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with the tokenizer in ``path``; lives as long as its task."""
+    """Encodes texts with the tokenizer in ``path`` and remembers the ids of their chunks."""
 
     def __init__(self, path: str):
         # One thread a task: Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.spelling = str.maketrans({c: self._spelled(c) for c in LETTERS})
+        self.space = self._spelled(" a").removesuffix(self._spelled("a"))
         self.hasher = Hasher(kinds=np.ones(256, np.uint8))
         self.inside = np.ones(256, bool)
         self.inside[list(SPACES)] = False
@@ -47,30 +57,49 @@ class Encoder:
         self.lead[[0xC2, 0xE1, 0xE2, 0xE3]] = True
         self._forget()
 
+    def _spelled(self, word: str) -> str:
+        """What the model gets to see of a word."""
+        normalizer = self.tokenizer.normalizer
+        (form, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)
+        return form
+
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.pool = np.zeros(1 << 16, np.uint32)
-        self.begin = np.zeros(MOST_CHUNKS * 2, np.int64)
-        self.length = np.zeros(MOST_CHUNKS * 2, np.int64)
-        self.used = 0
+        """Start with no chunk known: ``keys`` has their hashes in order, ``begin`` and
+        ``length`` where their ids lie in ``pool``."""
+        self.keys = np.zeros(0, np.uint64)
+        self.begin, self.length = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
 
-    def _learn(self, hashes: list[int], chunks: list[bytes]) -> None:
+    def _ids(self, chunks: list[str]) -> list[list[int]]:
+        out = []
+        others = []
+        for chunk in chunks:
+            if LETTER_CHUNK.fullmatch(chunk):
+                spelled = chunk.lstrip(" ").translate(self.spelling)
+                out.append([token.id for token in self.model.tokenize(self.space + spelled if chunk[0] == " " else spelled)])
+            else:
+                others.append(len(out))
+                out.append([])
         # In groups, as each encoding holds far more than its ids.
-        for i in range(0, len(chunks), 4096):
-            batch = self.tokenizer.encode_batch_fast([c.decode() for c in chunks[i:i + 4096]], add_special_tokens=False)
-            lists = [encoding.ids for encoding in batch]
-            ids = np.array(list(chain.from_iterable(lists)), np.uint32)
-            slot, after = len(self.slots), len(self.slots) + len(lists)
-            while self.used + len(ids) > len(self.pool):
-                self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-            while after > len(self.begin):
-                self.begin, self.length = (np.concatenate([a, np.zeros_like(a)]) for a in (self.begin, self.length))
-            lengths = np.array([len(x) for x in lists])
-            self.slots.update(zip(hashes[i:i + 4096], range(slot, after)))
-            self.begin[slot:after] = self.used + np.cumsum(lengths) - lengths
-            self.length[slot:after] = lengths
-            self.pool[self.used:self.used + len(ids)] = ids
-            self.used += len(ids)
+        for i in range(0, len(others), 4096):
+            group = others[i:i + 4096]
+            for k, encoding in zip(group, self.tokenizer.encode_batch_fast([chunks[k] for k in group], add_special_tokens=False)):
+                out[k] = encoding.ids
+        return out
+
+    def _learn(self, keys: np.ndarray, chunks: list[str]) -> None:
+        """Add chunks with their hashes, which are in order."""
+        lists = self._ids(chunks)
+        lengths = np.array([len(x) for x in lists], np.int32)
+        ids = np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths.sum()))
+        while self.used + len(ids) > len(self.pool):
+            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
+        self.pool[self.used:self.used + len(ids)] = ids
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.begin = np.insert(self.begin, at, self.used + np.cumsum(lengths, dtype=np.int64) - lengths)
+        self.length = np.insert(self.length, at, lengths)
+        self.used += len(ids)
 
     def encode(self, t: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts and the offsets of each text's ids."""
@@ -87,16 +116,24 @@ class Encoder:
         starts = np.flatnonzero(new[:-1])
         hashes = self.hasher.runs(data, starts)
         distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.slots) > MOST_CHUNKS:
+        if len(self.keys) > MOST_CHUNKS:
             self._forget()
-        keys = distinct.tolist()
-        unknown = [i for i, key in enumerate(keys) if key not in self.slots]
-        if unknown:
+        at = np.searchsorted(self.keys, distinct)
+        unknown = np.ones(len(distinct), bool)
+        inner = at < len(self.keys)
+        unknown[inner] = self.keys[at[inner]] != distinct[inner]
+        if unknown.any():
             ends = np.append(starts[1:], len(data))
-            at = first[unknown]
-            self._learn([keys[i] for i in unknown],
-                        [data[a:b].tobytes() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-        slots = np.array([self.slots[key] for key in keys])[back]
+            new = first[unknown]
+            self._learn(distinct[unknown], [data[a:b].tobytes().decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            at = np.searchsorted(self.keys, distinct)
+        slots = at[back]
         lengths = self.length[slots]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
         return self.pool[spread(self.begin[slots], lengths)], ends[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of a worker process, which its tasks use one after the other."""
+    return Encoder(path)
