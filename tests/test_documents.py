@@ -101,6 +101,28 @@ def test_tags_and_entries_and_edit(spark, log_root):
     assert list(json.loads(edit[0]["written"]))[-1] == "processTime"
 
 
+def test_numbers_and_texts_stay_as_written(spark, scratch):
+    # Made up for this test: odd numbers, and strings that look like JSON.
+    doc = (r'{"id": 1.50, "n": 1e3, "long": 0.12345678901234567890123, "t": "{\"a\":1}", "q": "\\", "z": "x,1,\"N5\"", '
+           r'"data": {"rate": 2.10, "deep": {"v": [1.0, "S", "N7", "a\\\"N8"]}, "text": "{\"b\":2}", "list": [-1.0E+2, "7"]}, '
+           r'"tags": [1.50, "1.50", "[]", {"k": 3.0}]}')
+    row = [("user_profile", 0, 0, dt.datetime(2026, 3, 2), None, doc.encode(), None)]
+    spark.createDataFrame(row, "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, "
+                               "headers array<struct<key:string,value:binary>>").write.parquet(f"{scratch}/broker_log.parquet")
+    fields = documents.user_doc_flatten(spark, scratch).first()["fields"]
+    assert fields == {
+        "id": "1.50", "n": "1e3", "long": "0.12345678901234567890123", "t": '{"a":1}', "q": "\\", "z": 'x,1,"N5"',
+        "dataRate": "2.10", "dataDeepV": r'[1.0,"S","N7","a\\\"N8"]', "dataText": '{"b":2}', "dataList": '[-1.0E+2,"7"]',
+        "tags": '[1.50,"1.50","[]",{"k":3.0}]'}
+    edit = documents.user_doc_edit(spark, scratch).first()
+    assert edit["doc"] == doc.replace(": ", ":").replace(", ", ",").split(',"tags"')[0] + "}"
+    assert edit["popped"] == '[1.50,"1.50","[]",{"k":3.0}]'
+    tags = [(r["element"], r["kind"]) for r in documents.user_doc_tags(spark, scratch).orderBy("pos").collect()]
+    assert tags == [("1.50", "number"), ('"1.50"', "string"), ('"[]"', "string"), ('{"k":3.0}', "object")]
+    entries = {r["child"]: r["value"] for r in documents.user_doc_entries(spark, scratch).collect()}
+    assert entries["rate"] == "2.10" and entries["text"] == '{"b":2}'
+
+
 def test_dedup_and_latest(spark, log_root):
     offs = {r["offset"] for r in documents.user_profile_dedup(spark, log_root).collect()}
     assert 100 not in offs and 0 in offs
