@@ -9,6 +9,7 @@ import os
 import random
 import re
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -110,6 +111,23 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert benchmark_overlap(frame(spark, docs), benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_benchmark_passages_with_any_words_replaced(spark):
+    items = {k: [f"i{k}w{j}" for j in range(k)] for k in (8, 9, 10, 11, 12, 13, 40)}
+    docs = []
+    for k, item in items.items():
+        quote = item[14:27] if k == 40 else item
+        for gone in combinations(range(len(quote)), len(quote) // 5):
+            docs.append((k, " ".join("other" if j in gone else w for j, w in enumerate(quote))))
+            docs.append((k, f"some words before {docs[-1][1]} and after"))
+        # One more word replaced, or not all of the words there.
+        docs.append((0, " ".join(w if j % 4 else "other" for j, w in enumerate(quote))))
+        docs.append((0, " ".join(quote[:-1])))
+        docs.append((0, " ".join(quote[1:])))
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    got = benchmark_overlap(frame(spark, [(i, t) for i, (_, t) in enumerate(docs)]), benchmark).collect()
+    assert {r.doc_id: r.item_ids for r in got} == {i: [k] if k else [] for i, (k, _) in enumerate(docs)}
+
+
 def test_token_files_round_trip(spark, rows, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     odd = [*rows, (900, " two  spaces  and　 wide ones .5 a,b <|endoftext|>")]

@@ -2,8 +2,8 @@
 
 Spaced seeds find them: a mask selects some of the next few words and ignores the others,
 so a replaced word in an ignored place does no harm. The selected words of every place in
-the benchmark and in the documents are hashed and joined. Around each hit, the words of
-item and document are then compared one by one.
+the benchmark and in the documents are hashed and joined. The words on both sides of each
+hit are then compared one by one, in every stretch that holds the hit.
 
 All of it is DataFrame expressions. The benchmark goes to the documents, in blocks of a
 bounded number of seeds, so the documents' words are never shuffled.
@@ -19,11 +19,14 @@ from tributary.llm.arrow_text import saved
 from tributary.operators.once import compute_once
 from tributary.session import prepare
 
-#: Places of the words that each mask selects.
+#: Places of the words that each mask selects. Whichever two words of 13 are replaced, one
+#: of the masks fits somewhere between them.
 MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 5, 6))
-SPAN = 1 + max(map(max, MASKS))
-#: Seeds of one block: about 50 MB when broadcast.
-BLOCK_SEEDS = 500_000
+#: Shorter items leave less room: these find what the others miss in 8 to 12 words.
+SHORT_MASKS = ((0, 3, 4, 5, 6), (0, 1, 3, 5, 7))
+LEAST_WORDS = 8
+#: Seeds of one block: about 100 MB when broadcast.
+BLOCK_SEEDS = 250_000
 
 
 def words(text: str) -> Column:
@@ -32,9 +35,19 @@ def words(text: str) -> Column:
 
 def _seeds(rows: DataFrame, mask: tuple[int, ...]) -> DataFrame:
     """A row for each place where the mask fits into ``words``: its number and seed."""
-    places = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN))
+    span = mask[-1] + 1
+    places = F.when(F.size("words") >= span, F.sequence(F.lit(0), F.size("words") - span))
     return (rows.withColumn("place", F.explode_outer(places)).where("place IS NOT NULL")
-            .withColumn("seed", F.xxhash64(F.lit(mask[1]), *[F.get("words", F.col("place") + i) for i in mask])))
+            .withColumn("seed", F.xxhash64(*[F.get("words", F.col("place") + i) for i in mask])))
+
+
+def _overlaps(width: Column, percent: int) -> Column:
+    """Whether ``width`` consecutive words of ``passage`` agree with those of ``found``, but
+    for the share that may be replaced."""
+    same = F.zip_with("passage", "found", lambda a, b: a.eqNullSafe(b))
+    last = F.least(F.size("passage"), F.size("found")) - width
+    return (last >= 0) & F.exists(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda at: 100 * F.size(
+        F.filter(F.slice(same, at + 1, width), lambda x: x)) >= percent * width)
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, percent: int = 80) -> DataFrame:
@@ -52,24 +65,29 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, stretch: int = 13,
     """
     spark = prepare(docs.sparkSession)
     items = saved(benchmark.select(F.col("item_id").cast("long"), words("text").alias("words"))
-                  .where(F.size("words") >= SPAN), "benchmark")
+                  .where(F.size("words") >= LEAST_WORDS), "benchmark")
     source = docs.select(F.col("doc_id").cast("long"), words("text").alias("words"))
-    n = items.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    width = F.least(F.size("words"), F.lit(stretch))
+    n, shortest = items.agg(F.coalesce(F.sum(F.size("words")), F.lit(0)), F.min(F.size("words"))).first()
+    masks = [(mask, items) for mask in MASKS]
+    if n and shortest < stretch:
+        masks += [(mask, items.where(F.size("words") < stretch)) for mask in SHORT_MASKS]
     blocks = 1 + n // BLOCK_SEEDS
     hits = []
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block)
-        for mask in MASKS:
-            # The item's words around the seed travel with it.
-            at = F.greatest(F.lit(0), F.least("place", F.size("words") - stretch))
-            seeds = _seeds(own, mask).select(
-                "item_id", "seed", (F.col("place") - at).alias("lead"), F.slice("words", at + 1, F.lit(stretch)).alias("passage"))
-            near = _seeds(source, mask).join(F.broadcast(seeds), "seed").where("place >= lead")
+        for mask, asked in masks:
+            own = asked.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block)
+            # The item's words around the seed travel with it, as far as a stretch with the seed can reach.
+            at = F.greatest(F.lit(0), F.col("place") + mask[-1] + 1 - width)
+            seeds = _seeds(own, mask).select("item_id", "seed", width.alias("width"), (F.col("place") - at).alias("lead"),
+                                             F.slice("words", at + 1, F.col("place") + width - at).alias("passage"))
+            near = _seeds(source, mask).join(F.broadcast(seeds), "seed")
             # Cut out of the document first: comparing within the join would copy whole texts.
-            near = compute_once(near, ["doc_id", "item_id", "passage", F.slice(
-                "words", F.col("place") - F.col("lead") + 1, F.size("passage")).alias("found")])
-            equal = F.size(F.filter(F.zip_with("passage", "found", lambda a, b: a.eqNullSafe(b)), lambda same: same))
-            hits.append(near.where(100 * equal >= percent * F.size("passage")).select("doc_id", "item_id"))
+            missing = F.greatest(F.lit(0), F.col("lead") - F.col("place"))
+            near = compute_once(near, [
+                "doc_id", "item_id", "width", F.slice("passage", missing + 1, F.size("passage")).alias("passage"),
+                F.slice("words", F.col("place") - F.col("lead") + missing + 1, F.size("passage") - missing).alias("found")])
+            hits.append(near.where(_overlaps(F.col("width"), percent)).select("doc_id", "item_id"))
     found = (reduce(DataFrame.unionByName, hits).distinct().groupBy("doc_id")
              .agg(F.array_sort(F.collect_list("item_id")).alias("item_ids"))
              .withColumnRenamed("doc_id", "found_id"))
