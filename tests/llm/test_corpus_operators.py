@@ -77,6 +77,18 @@ def test_near_duplicates_match_all_pairs(spark, rows):
         (i, len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_duplicates_of_a_drifting_text(spark):
+    """Each text is a near copy of an earlier one, but far from most others."""
+    rng = random.Random(12)
+    texts = [[f"w{k}" for k in range(60)]]
+    for i in range(1, 600):
+        own = list(rng.choice(texts))
+        own[rng.randrange(60)] = f"new{i}"
+        texts.append(own)
+    got = near_duplicates(frame(spark, [(i, " ".join(t)) for i, t in enumerate(texts)]), shingle=3, percent=85)
+    assert {r.component_id for r in got.collect()} == {0}
+
+
 def test_near_duplicates_of_odd_tables(spark, rows):
     assert near_duplicates(frame(spark, rows)).count() == len(rows)
     assert near_duplicates(frame(spark, [])).count() == 0

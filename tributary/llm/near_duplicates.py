@@ -7,9 +7,11 @@ first (optimal densification), so short texts keep unbiased signatures. Rows of
 bands; documents that agree in a whole band share a bucket.
 
 Pairs stay linear in the size of a bucket: all members are compared with one member, the
-hub, only. Each bucket is also cut into finer ones by the next band and the one after,
-each with a hub of its own, and every band picks its hubs in another order. So a member that is close to few
-others still meets them. Every candidate pair is then confirmed on the full shingle sets.
+hub, first. Each bucket is also cut into finer ones by the next band and the one after,
+each with a hub of its own, and every band picks its hubs in another order. Every candidate
+pair is confirmed on the full shingle sets. Members that are then not in the largest group
+of their bucket are compared with several new hubs of it, twice as many each time, until that
+links none of them. So a member that is close to few others still meets them.
 
 Documents with equal sets are one node from the start, so a group of copies of any size
 costs one comparison. No bucket, group or list is capped.
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,8 @@ from tributary.session import prepare
 
 SIGNATURES = "id long, size long, set_a long, set_b long, buckets array<struct<bucket: long, finer: long, finest: long>>"
 SEED = 20260302
+#: New hubs that a bucket gets for the members that are still apart; twice as many each time.
+HUBS = 8
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -102,10 +107,51 @@ def _stars(members: DataFrame, key: str) -> DataFrame:
     """Pairs of each member with its bucket's hub, for buckets with more than one member."""
     hubs = saved(members.groupBy(key)
                  .agg(F.min(F.struct(F.xxhash64("id", key).alias("o"), "id"))["id"].alias("hub"),
-                      F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "hubs")
+                      F.count(F.lit(1)).alias("n")).where("n > 1"), "hubs")
     return members.join(hubs, key)
 
 
+def _pairs(ends: DataFrame) -> DataFrame:
+    """Distinct pairs of different ids among the columns id and hub."""
+    return saved(ends.where("id != hub").select(F.least("id", "hub").alias("src"), F.greatest("id", "hub").alias("dst"))
+                 .distinct(), "pairs")
+
+
+def _links(source: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs whose texts are near copies."""
+    paired = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    # The list of ids grows with the corpus, so it is never broadcast.
+    candidates = saved(source.join(paired.hint("merge"), "id", "left_semi"), "candidates")
+    left = candidates.select(F.col("id").alias("src"), F.col("text").alias("left_text"))
+    right = candidates.select(F.col("id").alias("dst"), F.col("text").alias("right_text"))
+    return saved(pairs.join(left, "src").join(right, "dst")
+                 .mapInArrow(_confirmed(shingle, percent), "src long, dst long"), "links")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    return saved(connected_components(ends, links), "components")
+
+
+def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """The members (id, key) of buckets that hold several components, with their component
+    and whether it is another than the bucket's largest."""
+    named = members.select("id", "key").join(linked, "id", "left").select("id", "key", F.coalesce("component", "id").alias("component"))
+    largest = (named.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+               .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts"))
+               .where("parts > 1"))
+    return saved(named.join(largest, "key").select("id", "key", "component", (F.col("component") != F.col("largest")).alias("apart")), "apart")
+
+
+def _new_hubs(members: DataFrame, turn: int) -> DataFrame:
+    """Each member that is apart with new hubs of its bucket that are in other components."""
+    order = F.xxhash64("id", "key", F.lit(turn))
+    hubs = (members.groupBy("key", F.pmod(order, F.lit(HUBS << turn - 1)).alias("slot"))
+            .agg(F.min(F.struct(order.alias("o"), "id", "component")).alias("h"))
+            .select("key", F.col("h.id").alias("hub"), F.col("h.component").alias("other")))
+    return members.where("apart").join(hubs, "key").where("component != other")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, bands: int = 20, rows: int = 5) -> DataFrame:
     """Groups of documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -124,19 +170,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, bands:
     sets = ["set_a", "set_b", "size"]
     nodes = saved(signed.where("size > 0 AND id IS NOT NULL").groupBy(*sets)
                   .agg(F.min(F.struct("id", "buckets")).alias("n")).select(*sets, "n.*"), "nodes")
-    members = saved(_stars(nodes.select("id", F.inline("buckets")), "bucket").drop("bucket"), "members")
+    members = saved(_stars(nodes.select("id", F.inline("buckets")), "bucket"), "members")
     stars = [members, *(_stars(members.select("id", key), key) for key in ("finer", "finest"))]
-    pairs = saved(reduce(DataFrame.unionByName, [x.select("id", "hub") for x in stars]).where("id != hub")
-                  .select(F.least("id", "hub").alias("src"), F.greatest("id", "hub").alias("dst")).distinct(), "pairs")
-    paired = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    # The list of ids grows with the corpus, so it is never broadcast.
-    candidates = saved(source.join(paired.hint("merge"), "id", "left_semi"), "candidates")
-    left = candidates.select(F.col("id").alias("src"), F.col("text").alias("left_text"))
-    right = candidates.select(F.col("id").alias("dst"), F.col("text").alias("right_text"))
-    links = saved(pairs.join(left, "src").join(right, "dst")
-                  .mapInArrow(_confirmed(shingle, percent), "src long, dst long"), "links")
-    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    linked = connected_components(ends, links)
+    pairs = _pairs(reduce(DataFrame.unionByName, [x.select("id", "hub") for x in stars]))
+    linked = _components(_links(source, pairs, shingle, percent))
+    # In a bucket of two, the hub has met all others.
+    apart = _apart(reduce(DataFrame.unionByName, [x.where("n > 2").select("id", F.col(key).alias("key"))
+                                                  for x, key in zip(stars, ("bucket", "finer", "finest"))]), linked)
+    for turn in count(1):
+        links = _links(source, _pairs(_new_hubs(apart, turn)), shingle, percent)
+        if links.isEmpty():
+            break
+        known = linked.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+        linked = _components(known.unionByName(links))
+        apart = _apart(apart, linked)
     groups = saved(nodes.select(*sets, "id").join(linked, "id", "left")
                    .select(*sets, F.coalesce("component", "id").alias("component_id")), "groups")
     return (signed.select("id", *sets).join(groups, sets, "left")
