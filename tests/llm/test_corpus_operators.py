@@ -218,6 +218,12 @@ def test_page_text(spark):
                    (13, "cut o"), (13, "cut o")]
 
 
+def test_page_text_of_copied_pages(spark):
+    page = "<body><div><p>The only text.</p></div></body>"
+    table = spark.createDataFrame([(i, f"http://a.example/{i}", page) for i in range(4)], "page_id long, url string, html string")
+    assert [r.text for r in main_texts(table).collect()] == ["The only text."] * 4
+
+
 def test_models_on_held_out_documents(spark, data_dir):
     from tributary.llm import queries
 

@@ -1,7 +1,7 @@
 """Main text of web pages, without what their site repeats.
 
 Every element outside the article is hashed with all that it holds. Spark counts on how
-many pages of its host each hash stands; subtrees that recur on many of them are the
+many pages of its host each hash stands, where copies of a page count as one; subtrees that recur on many of them are the
 site's template and are deleted. Elements that never hold main text (menus, forms,
 scripts, adverts, comments and the like) go by their kind. If a page marks its article,
 the text is what that holds; else it is all that is left.
@@ -139,11 +139,15 @@ class Page:
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's subtrees with a hash of its text, and a row without a subtree for the page itself."""
     for part in text_slices(batches, "html"):
-        rows = [(host, digest) for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist())
-                for digest in {s[0] for s in Page(html or "").subtrees}]
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())],
-                                         ["host", "digest"])
+        rows = []
+        for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
+            page = Page(html or "")
+            content = xxhash.xxh64(page.main_text(set())).intdigest() - (1 << 63)
+            rows += [(host, content, digest) for digest in {None, *(s[0] for s in page.subtrees)}]
+        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), *(pa.array([r[k] for r in rows], pa.int64()) for k in (1, 2))],
+                                         ["host", "content", "digest"])
 
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,8 +167,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     prepare(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     source = pages.select("page_id", "url", "html", host.alias("host"))
-    counted = source.select("host", "html").mapInArrow(_subtrees, "host string, digest long").groupBy("host", "digest").count()
-    hosts = source.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    found = saved(source.select("host", "html").mapInArrow(_subtrees, "host string, content long, digest long").distinct(), "subtrees")
+    counted = found.where("digest IS NOT NULL").groupBy("host", "digest").count()
+    hosts = found.where("digest IS NULL").groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     templates = (counted.where(F.col("count") >= MANY_PAGES).join(hosts, "host")
                  .where(F.col("count") >= MANY_SHARE * F.col("pages"))
                  .groupBy("host").agg(F.collect_list("digest").alias("templates")))
