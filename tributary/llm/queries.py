@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tributary.llm import languages, quality, toxicity
 from tributary.llm.benchmark_overlap import benchmark_overlap
 from tributary.llm.code_search import codes, nearest_codes
+from tributary.llm.fingerprints import compare_with_edits
+from tributary.llm.lexical_search import rank_documents
 from tributary.llm.near_duplicates import near_duplicates
 from tributary.llm.packing import pack
 from tributary.llm.page_text import main_texts
 from tributary.llm.repeated_passages import without_repeated_passages
+from tributary.llm.token_alignment import align_tokens
 from tributary.llm.token_files import checksums, read_token_files, write_token_files
 from tributary.llm.training import held_out, learning_rows
 from tributary.session import prepare, scratch_path
@@ -96,3 +99,19 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     the Hamming distance of their binary codes."""
     index = codes(read(spark, root, "embeddings"), "vec_id", "embedding")
     return nearest_codes(index, index.where("id % 20 = 0"), k=10)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint, and how alike it stays to those of an edited copy and of
+    the next document."""
+    return compare_with_edits(read(spark, root, "documents"))
+
+
+def benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return rank_documents(read(spark, root, "documents"), read(spark, root, "benchmark"), k=10)
+
+
+def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer meet in each document."""
+    return align_tokens(read(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
