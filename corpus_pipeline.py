@@ -20,15 +20,15 @@ from tributary.llm.repeated_passages import without_repeated_passages
 
 def _without(docs: DataFrame, judged: DataFrame, rejected: str) -> DataFrame:
     """``docs`` without those that ``judged`` rejects by doc_id. A null doc_id stays, as it
-    can't be told which document was meant."""
-    return docs.join(judged.where(rejected).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    can't be told which document was meant. The list of ids is stored first, so that its
+    size is known and a short one goes to the documents instead of moving them."""
+    ids = saved(judged.where(rejected).select("doc_id").distinct(), "rejected")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose expected severity is that of clean ones."""
-    labels = read(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return _without(docs, toxicity.severity(docs, model), "toxic")
+    return toxicity.without_toxic(docs, toxicity.train(docs, read(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

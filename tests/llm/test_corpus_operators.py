@@ -235,6 +235,7 @@ def test_models_on_held_out_documents(spark, data_dir):
     assert scored.where("quality = predicted").count() >= 0.9 * scored.count()
     judged = queries.document_toxicity(spark, root).withColumnRenamed("toxic", "found").where("held_out").join(labels, "doc_id")
     assert judged.where("found AND toxic = 0").count() <= 0.03 * judged.count()
+    assert judged.where("found AND toxic = 1").count() >= 0.7 * judged.where("toxic = 1").count() > 0
 
 
 def test_models_take_odd_texts(spark):
@@ -244,10 +245,13 @@ def test_models_take_odd_texts(spark):
     got = {r.doc_id: r for r in languages.identify(frame(spark, rows), language).collect()}
     assert [got[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and got[None].lang_pred in ("de", "en")
     assert all(0 <= r.score <= 1 for r in got.values())
-    weights = quality.train(train.withColumn("quality", (F.col("doc_id") % 2).cast("int")))
+    weights = quality.train(train, train.withColumn("quality", (F.col("doc_id") % 2).cast("int")))
     assert all(0 <= r.score <= 1 for r in quality.score(frame(spark, rows), weights).collect())
-    model = toxicity.train(train.withColumn("toxic", F.lit(0)))
-    assert not any(r.toxic for r in toxicity.severity(frame(spark, rows), model).collect())
+    # Without toxic texts, and with toxic texts whose words are those of the others.
+    for toxic in (F.lit(0), (F.col("doc_id") % 4 < 2).cast("int")):
+        model = toxicity.train(train, train.withColumn("toxic", toxic))
+        assert not any(r.toxic for r in toxicity.severity(frame(spark, rows), model).collect())
+        assert toxicity.without_toxic(frame(spark, rows), model).count() == len(rows)
 
 
 def test_digest_of_left_words(spark):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tributary.llm.arrow_text import Hasher, Words, grams, text_slices, texts
-from tributary.llm.training import TOKEN_KINDS, bounded_sample, examples, sums
+from tributary.llm.training import TOKEN_KINDS, examples, labelled_sample, sums
 from tributary.session import prepare
 
 BITS = 18
@@ -35,12 +35,11 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (both >> np.uint64(64 - BITS)).astype(np.int64).ravel(), words.offsets * 2
 
 
-def train(labelled: DataFrame, most: int = 2500, epochs: int = 4, alpha: float = 0.5, beta: float = 1.0,
+def train(docs: DataFrame, labels: DataFrame, most: int = 2500, epochs: int = 4, alpha: float = 0.5, beta: float = 1.0,
           l1: float = 0.5, l2: float = 0.1) -> np.ndarray:
-    """Weights from ``text`` and ``quality`` (0 or 1) of about ``most`` documents of each
-    label; the last weight is the bias. Labels count alike, whatever their shares."""
-    rows = bounded_sample(labelled.where("quality IN (0, 1)"), "quality", most)
-    data = examples(rows, "quality", features, Hasher(lower=True, kinds=TOKEN_KINDS))
+    """Weights from the texts of about ``most`` documents of each ``quality`` (0 or 1) in
+    ``labels``; the last weight is the bias. Labels count alike, whatever their shares."""
+    data = examples(labelled_sample(docs, labels, "quality", most), "quality", features, Hasher(lower=True, kinds=TOKEN_KINDS))
     share = {y: sum(e[0] == y for e in data) / max(len(data), 1) for y in (0, 1)}
     size = (1 << BITS) + 1
     z, n, weights = np.zeros(size), np.zeros(size), np.zeros(size, np.float32)
@@ -73,6 +72,7 @@ def _score(weights: np.ndarray):
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """A row for each document: doc_id and score, the probability of good quality. A null
-    or blank text gets the score of a text without known words."""
+    or blank text gets the score of a text without known words. Rows that repeat are scored
+    each."""
     prepare(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_score(weights), "doc_id long, score double")

@@ -38,10 +38,9 @@ def document_passages(spark: SparkSession, root: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def _labelled(spark: SparkSession, root: str) -> DataFrame:
-    """Texts that models may learn from, with their labels."""
-    labels = read(spark, root, "labels").select("doc_id", "quality", "toxic")
-    return learning_rows(read(spark, root, "documents").select("doc_id", "text")).join(labels, "doc_id")
+def _labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labels that models may learn from."""
+    return learning_rows(read(spark, root, "labels"))
 
 
 def _tested(scored: DataFrame) -> DataFrame:
@@ -56,13 +55,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is of good quality, and whether that is 0.7 or more."""
-    scored = quality.score(read(spark, root, "documents"), quality.train(_labelled(spark, root)))
+    docs = read(spark, root, "documents")
+    scored = quality.score(docs, quality.train(docs, _labels(spark, root)))
     return _tested(scored).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How severe the toxic language in each document is."""
-    return _tested(toxicity.severity(read(spark, root, "documents"), toxicity.train(_labelled(spark, root))))
+    docs = read(spark, root, "documents")
+    return _tested(toxicity.severity(docs, toxicity.train(docs, _labels(spark, root))))
 
 
 def tokenizer_file(name: str) -> str:

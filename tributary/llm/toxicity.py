@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tributary.llm.arrow_text import Hasher, Words, text_slices, texts
-from tributary.llm.training import TOKEN_KINDS, bounded_sample, examples
+from tributary.llm.training import TOKEN_KINDS, examples, labelled_sample
 from tributary.session import prepare
 
 BITS = 20
@@ -46,10 +46,10 @@ def grades(toxic: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     return np.where(toxic, 1 + np.searchsorted(cuts, evidence, side="right"), 0)
 
 
-def train(labelled: DataFrame, most: int = 2500, epochs: int = 60, rate: float = 0.5, l1: float = 1e-3) -> SeverityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of about ``most`` documents of each label."""
-    rows = bounded_sample(labelled.where("toxic IN (0, 1)"), "toxic", most)
-    data = examples(rows, "toxic", features, Hasher(lower=True, kinds=TOKEN_KINDS))
+def train(docs: DataFrame, labels: DataFrame, most: int = 2500, epochs: int = 60, rate: float = 0.5, l1: float = 1e-3) -> SeverityModel:
+    """Learn from the texts of about ``most`` documents of each ``toxic`` (0 or 1) in
+    ``labels``. Where no word marks toxic texts, the model calls none toxic."""
+    data = examples(labelled_sample(docs, labels, "toxic", most), "toxic", features, Hasher(lower=True, kinds=TOKEN_KINDS))
     weights, thresholds = np.zeros(1 << BITS, np.float32), np.arange(1.0, GRADES + 1)
     if len({e[0] for e in data}) < 2:
         return SeverityModel(weights, thresholds)
@@ -60,11 +60,11 @@ def train(labelled: DataFrame, most: int = 2500, epochs: int = 60, rate: float =
     # Only words that clean and toxic texts use differently, beyond chance, get a weight.
     share, both = seen / totals[:, None], seen.sum(axis=0) / totals.sum()
     telling = np.abs(share[1] - share[0]) > SURE * np.sqrt(both * (1 - np.minimum(both, 0.999)) * (1 / totals).sum())
-    if not telling.any():
+    marks = share[1] > share[0]
+    if not any(e[0] == 1 and (telling & marks)[e[1]].any() for e in data):
         return SeverityModel(weights, thresholds)
     moved, moved_t = np.full(1 << BITS, 1e-2), np.full(GRADES, 1e-2)
     bags = [(keys[telling[keys]], np.log1p(counts[telling[keys]])) for _, keys, counts in data]
-    marks = share[1] > share[0]
     toxic = np.array([e[0] == 1 for e in data])
     level = grades(toxic, np.array([x[marks[keys]].sum() for keys, x in bags]))
     rng = np.random.default_rng(5)
@@ -83,18 +83,31 @@ def train(labelled: DataFrame, most: int = 2500, epochs: int = 60, rate: float =
     return SeverityModel(weights, thresholds)
 
 
+def _chances(model: SeverityModel, hasher: Hasher, part: pa.RecordBatch) -> np.ndarray:
+    """Each text's chances to be worse than grade 0, 1 and so on."""
+    keys, offsets = features(hasher.words(texts(part.column("text"))))
+    return _chance(_weighed(model.weights, keys, offsets)[:, None] - model.thresholds)
+
+
 def _grade(model: SeverityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(lower=True, kinds=TOKEN_KINDS)
         for part in text_slices(batches, "text"):
-            keys, offsets = features(hasher.words(texts(part.column("text"))))
-            worse = _chance(_weighed(model.weights, keys, offsets)[:, None] - model.thresholds)
+            worse = _chances(model, hasher, part)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(worse.sum(axis=1)), pa.array((worse >= 0.5).sum(axis=1), pa.int32()),
                  pa.array(worse[:, 0] >= 0.5)], ["doc_id", "severity", "grade", "toxic"])
     return run
 
 
+def _clean(model: SeverityModel):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher(lower=True, kinds=TOKEN_KINDS)
+        for part in text_slices(batches, "text"):
+            yield part.filter(pa.array(_chances(model, hasher, part)[:, 0] < 0.5))
+    return run
+
+
 def _weighed(weights: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Weighted sum of each text's words, with repeats of a word damped as in training."""
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -107,7 +120,13 @@ def _weighed(weights: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> np.n
 def severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """A row for each document: doc_id, severity (expected grade), grade (the highest that
     is likelier reached than not) and toxic (grade over 0). A null or blank text has no
-    words and is judged as such: clean."""
+    words and is judged as such: clean. Rows that repeat are judged each."""
     prepare(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _grade(model), "doc_id long, severity double, grade int, toxic boolean")
+
+
+def without_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text :func:`severity` calls clean."""
+    prepare(docs.sparkSession)
+    return docs.mapInArrow(_clean(model), docs.schema)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tributary.llm.arrow_text import Hasher, Words, text_slices, texts
+from tributary.session import prepare
 
 #: Kinds of bytes for words that also end where letters, digits and signs meet.
 TOKEN_KINDS = np.full(256, 3, np.uint8)
@@ -44,6 +45,14 @@ def bounded_sample(rows: DataFrame, label: str, most: int) -> DataFrame:
     return rows.where((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)) < share)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """Texts of about ``most`` documents of label 0 and as many of label 1. They are chosen
+    among the labels, so only a bounded list of ids goes to the texts."""
+    prepare(docs.sparkSession)
+    chosen = bounded_sample(labels.select("doc_id", label).where(F.col(label).isin(0, 1)), label, most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def examples(rows: DataFrame, label: str, features: Features, hasher: Hasher) -> list[Example]:
     """Label, distinct feature numbers and their counts of each row of a bounded sample."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
