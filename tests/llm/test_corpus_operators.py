@@ -233,9 +233,17 @@ def test_models_on_held_out_documents(spark, data_dir):
     assert told.where("lang = lang_pred").count() >= 0.97 * told.count()
     scored = queries.document_quality(spark, root).where("held_out").join(labels, "doc_id")
     assert scored.where("quality = predicted").count() >= 0.9 * scored.count()
-    judged = queries.document_toxicity(spark, root).withColumnRenamed("toxic", "found").where("held_out").join(labels, "doc_id")
-    assert judged.where("found AND toxic = 0").count() <= 0.03 * judged.count()
-    assert judged.where("found AND toxic = 1").count() >= 0.7 * judged.where("toxic = 1").count() > 0
+
+
+def test_toxic_documents_are_found(spark, data_dir):
+    from tributary.llm import queries
+
+    # The smaller tables hold out too few toxic documents to tell a share.
+    root = f"{data_dir}/sf0.1"
+    judged = queries.document_toxicity(spark, root).withColumnRenamed("toxic", "found").where("held_out").join(
+        queries.read(spark, root, "labels"), "doc_id")
+    assert judged.where("found AND toxic = 0").count() <= 0.01 * judged.where("toxic = 0").count()
+    assert judged.where("found AND toxic = 1").count() >= 0.8 * judged.where("toxic = 1").count() > 80
 
 
 def test_models_take_odd_texts(spark):
