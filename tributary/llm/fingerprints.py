@@ -10,7 +10,6 @@ alike as their filters share more bits than chance would have them share.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 from collections.abc import Iterator
 
@@ -164,11 +163,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return min(float(alike / sizes.sum()), 1.0)
 
 
-def written(filters: np.ndarray) -> str:
-    return base64.b64encode(filters.tobytes()).decode()
-
-
-RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+RESULT = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
           "near_edited double, near_next double")
 EDGES = RESULT + ", task int, edge string, text string"
 
@@ -183,12 +178,12 @@ def _rows(ids: list, values: list[str], prints: list[np.ndarray], rank: np.ndarr
     """A result for each text but the last, which only follows the others."""
     changed = [edited(a, b) for a, b in zip(values, values[1:])]
     after = fingerprints(texts(pa.array(changed, pa.string())), rank)
-    return [(i, len(text), hashlib.sha256(new.encode()).hexdigest(), written(p), written(q), likeness(p, q), likeness(p, following))
+    return [(i, len(text), hashlib.sha256(new.encode()).digest(), p.tobytes(), q.tobytes(), likeness(p, q), likeness(p, following))
             for i, text, new, p, q, following in zip(ids, values, changed, prints, after, prints[1:])]
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
+    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary()}
     columns = [c.split() for c in schema.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[kind]) for i, (_, kind) in enumerate(columns)],
                                       [name for name, _ in columns])
@@ -244,4 +239,6 @@ def compare_with_edits(docs: DataFrame, rank: np.ndarray | None = None) -> DataF
     last = found.where("edge = 'last'").select("doc_id", "text", "task").join(after, "task")
     first = found.where("edge = 'first'").select(F.col("task").alias("next_task"), F.col("text").alias("following"))
     seams = last.join(first, "next_task").select("doc_id", "text", "following").mapInArrow(_across(rank), RESULT)
-    return found.where("edge IS NULL").select(*seams.columns).unionByName(seams)
+    rows = found.where("edge IS NULL").select(*seams.columns).unionByName(seams)
+    return rows.withColumns({"edited_sha256": F.lower(F.hex("edited_sha256"))} | {
+        c: F.base64(c) for c in ("fingerprint", "edited_fingerprint")})
