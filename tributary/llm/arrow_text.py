@@ -25,11 +25,11 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back: later steps
     start from the stored rows, also after executors are lost."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -232,7 +232,7 @@ def compare_with_edits(docs: DataFrame, rank: np.ndarray | None = None) -> DataF
     rank = learn_rarity(docs) if rank is None else rank
     place = ["doc_id", F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*place).sortWithinPartitions(*place)
-    found = saved(ordered.mapInArrow(_in_order(rank), EDGES), "fingerprints")
+    found = saved(ordered.mapInArrow(_in_order(rank), EDGES), "fingerprints", compression="zstd")
     # One number for each task of the sort.
     tasks = sorted(r[0] for r in found.where("edge = 'first'").select("task").collect())
     after = spark.createDataFrame(list(zip(tasks, tasks[1:] + tasks[:1])), "task int, next_task int")
