@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from tributary.operators import wide
+from tributary.sinks.stored import new_table
 from tributary.plans import audience, broker_log, coupons, ledger, location, sensors, traffic
 
 
@@ -33,12 +34,13 @@ def test_taxonomy_single_compressed_file(spark, data_dir, scratch):
 
 
 def test_outbox_second_run_sends_nothing(spark, data_dir, scratch):
-    cells = f"{scratch}/cells"
-    spark.read.parquet(f"{data_dir}/sf0.001/coupon_cells.parquet").write.parquet(cells)
-    first = coupons.run_outbox(spark, cells, f"{scratch}/outbox", 1_900_000_000_000)
-    assert first > 0
-    assert coupons.run_outbox(spark, cells, f"{scratch}/outbox", 1_900_000_000_001) == 0
-    assert spark.read.parquet(f"{scratch}/outbox").count() == first
+    table = new_table(spark.read.parquet(f"{data_dir}/sf0.001/coupon_cells.parquet"), "cells")
+    before, topic = table.rows().count(), f"{scratch}/topic"
+    first = coupons.run_outbox(table, topic, 1_900_000_000_000)
+    assert first > 0 and table.rows().count() == before + first
+    for version in (1_900_000_000_000, 1_900_000_000_001):
+        assert coupons.run_outbox(table, topic, version) == 0
+    assert coupons.sent_messages(spark, topic).count() == first and table.rows().count() == before + first
 
 
 def test_json_batches_sent_once_each(spark, data_dir):

@@ -6,9 +6,13 @@ from __future__ import annotations
 import glob
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tributary.plans import broker_log, catalogue, coupons, documents, sensors, traffic
+from tributary.operators import wide
+from tributary.sinks import stored
 from tributary.streaming import jobs
 from tests.test_streaming import land
 
@@ -44,13 +48,18 @@ def test_minute_cells_rerun_overwrites(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/cells").count() == cells.count()
 
 
-def test_table_versions(spark, data_dir, scratch):
-    src = f"{data_dir}/sf0.001/coupon_cells.parquet"
-    coupons.run_purge_rows(spark, src, f"{scratch}/v1", "20260302", "20260305")
-    coupons.run_drop_cells(spark, f"{scratch}/v1", f"{scratch}/v2")
-    v2 = spark.read.parquet(f"{scratch}/v2")
-    assert v2.where("rowkey >= '20260302' AND rowkey < '20260305'").count() == 0
-    assert v2.where("qualifier = 'is_push'").count() == 0
+def test_stored_table_changes_in_place(spark):
+    cells = spark.createDataFrame([("a", "cf", "x", "1", 5), ("a", "cf", "x", "2", 6), ("b", "cf", "x", "3", 5)], wide.CELLS)
+    table = stored.new_table(cells, "cells")
+    table.change(lambda c: wide.delete_column(c, "cf", "x", "a"))
+    again = stored.StoredTable(spark, table.path, wide.CELLS)
+    assert sorted(r.value for r in again.rows().collect()) == ["1", "3"]
+    again.change(lambda c: wide.delete_row_range(c, "a", "b"))
+    assert [tuple(r) for r in table.rows().collect()] == [("b", "cf", "x", "3", 5)]
+    # A change that fails leaves the table as it was.
+    with pytest.raises(Exception):
+        table.change(lambda c: c.withColumn("value", F.raise_error(F.lit("stop"))))
+    assert table.rows().count() == 1
 
 
 def test_hash_bulk_sender_and_sequence_file(spark, data_dir, scratch):

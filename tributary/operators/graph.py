@@ -95,6 +95,32 @@ def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
         sig = new_sig
 
 
+def page_rank(ids: DataFrame, edges: DataFrame, damping: float = 0.85, within: float = 0.001, steps: int = 4) -> DataFrame:
+    """Rank of each vertex: ``1 - damping`` plus ``damping`` times what its followers pass
+    on, where each vertex shares its rank equally among its outgoing edges.
+
+    The loop ends when the ranks are within the share ``within`` of the exact solution. If
+    one more step changes no rank by more than that share of ``1 - damping``, later steps
+    together can't change any rank by more than that share of itself, since every rank is
+    built from ``1 - damping`` in the same way. State is saved after every few ``steps``."""
+    base = 1 - damping
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    # Parallel edges are one edge that passes on more.
+    e = _keep(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).join(out, "src")
+              .select("src", "dst", (damping * F.col("n") / F.col("out")).alias("share")).repartition("src"))
+    state = _keep(ids.select("id", F.lit(1.0).alias("rank"), F.lit(1.0).alias("before")))
+    while True:
+        for _ in range(steps):
+            passed = (state.join(e, F.col("id") == F.col("src")).groupBy(F.col("dst").alias("to"))
+                      .agg(F.sum(F.col("rank") * F.col("share")).alias("passed")))
+            state = state.join(passed, F.col("id") == F.col("to"), "left").select(
+                "id", (base + F.coalesce("passed", F.lit(0.0))).alias("rank"), F.col("rank").alias("before"))
+        state = _keep(state)
+        moved = state.agg(F.max(F.abs(F.col("rank") - F.col("before")))).first()[0]
+        if moved is None or moved <= within * base:
+            return state.select("id", "rank")
+
+
 def shortest_paths(ids: DataFrame, edges: DataFrame, source: int) -> DataFrame:
     """Least total weight of a directed path from ``source``; null when unreachable.
 

@@ -2,8 +2,8 @@
 
 A cell is ``(rowkey, family, qualifier, value, version)``; a row is every cell of
 one row key and a column is ``family:qualifier``. A read sees the greatest version
-of each cell. Changes return a new cells DataFrame (or new cells to append);
-nothing is updated in place.
+of each cell. Changes return a new cells DataFrame (or new cells to append), which a
+stored table then takes as its new version.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 CELL = ["rowkey", "family", "qualifier"]
+CELLS = "rowkey string, family string, qualifier string, value string, version long"
 
 
 def latest(cells: DataFrame) -> DataFrame:
@@ -21,6 +22,15 @@ def latest(cells: DataFrame) -> DataFrame:
             .agg(F.max_by("value", "version").alias("value"), F.max("version").alias("version")))
 
 
+def changed_since(cells: DataFrame, version: int) -> DataFrame:
+    """Cells whose visible value differs from the one they had at ``version``, with both
+    values and the version of the newer one; a new cell had none."""
+    old = F.col("version") <= version
+    both = cells.groupBy(*CELL).agg(F.max_by(F.when(old, F.col("value")), F.when(old, F.col("version"))).alias("before"),
+                                    F.max_by("value", "version").alias("after"), F.max("version").alias("changed_ms"))
+    return both.where(~F.col("before").eqNullSafe(F.col("after")))
+
+
 def column_values(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
     """``(rowkey, value)`` of one column's visible cells."""
     c = cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
@@ -93,3 +103,18 @@ def delete_column(cells: DataFrame, family: str, qualifier: str, rowkey: str | N
 def put(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """The table with new cells added; a newer version shadows the old one on read."""
     return cells.unionByName(puts.select(*CELL, "value", "version"))
+
+
+def apply_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table after an ordered log of puts and row deletes.
+
+    A change has ``rowkey``, its ``place`` in the log and ``deleted``; a put also has
+    ``family``, ``qualifier``, ``value`` and ``version``. A delete removes the row's cells
+    that are there by then, and later puts may create it anew. A put replaces the cell
+    whatever its version, so applying a log twice gives the same table."""
+    deletes = changes.where("deleted").groupBy("rowkey").agg(F.max("place").alias("gone"))
+    puts = changes.where("NOT deleted").groupBy(*CELL).agg(F.max_by(F.struct("value", "version"), "place").alias("put"),
+                                                         F.max("place").alias("place"))
+    puts = puts.join(deletes, "rowkey", "left").where("gone IS NULL OR place > gone").select(*CELL, "put.value", "put.version")
+    left = cells.join(deletes, "rowkey", "left_anti").join(puts, CELL, "left_anti")
+    return left.select(*CELL, "value", "version").unionByName(puts)

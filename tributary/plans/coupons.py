@@ -13,12 +13,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.operators import sequence, wide
+from tributary.sinks.broker import publish_archive
+from tributary.sinks.stored import StoredTable, new_table, read_if_there
+from tributary.session import scratch_path
 from tributary.sources.tables import table
 
 FAMILY = "cf"
 BATCH_SIZE = 100
 # Sender name written into every push message.
 SENDER = "DMP"
+TOPIC = "coupon_push"
+TOPIC_RECORD = "key binary, value binary, timestamp timestamp, topic string"
 
 
 def cells(spark: SparkSession, root: str) -> DataFrame:
@@ -45,14 +50,25 @@ def key_search(spark: SparkSession, root: str, text: str = "0311_", qualifier: s
     return wide.key_search(cells(spark, root), text, FAMILY, qualifier)
 
 
+def changes_since(spark: SparkSession, root: str, since_ms: int = 1773014400000) -> DataFrame:
+    """Cells that changed since a moment (default 2026-03-09 00:00 UTC), before and after."""
+    return wide.changed_since(cells(spark, root), since_ms)
+
+
 def purge_rows(spark: SparkSession, root: str, start: str = "20260302", stop: str = "20260305") -> DataFrame:
-    return wide.delete_row_range(cells(spark, root), start, stop)
+    """Store the coupon table, delete the rows from ``start`` up to ``stop`` in place and
+    return what it then holds."""
+    stored = new_table(cells(spark, root), "coupons")
+    stored.change(lambda c: wide.delete_row_range(c, start, stop))
+    return stored.rows()
 
 
 def drop_cells(spark: SparkSession, root: str, qualifier: str = "is_push", rowkey: str | None = None) -> DataFrame:
-    """Delete column ``cf:<qualifier>``: every version everywhere, or with ``rowkey``
-    only that row's newest version."""
-    return wide.delete_column(cells(spark, root), FAMILY, qualifier, rowkey)
+    """Store the coupon table, delete column ``cf:<qualifier>`` in place (every version
+    everywhere, or with ``rowkey`` only that row's newest) and return what it then holds."""
+    stored = new_table(cells(spark, root), "coupons")
+    stored.change(lambda c: wide.delete_column(c, FAMILY, qualifier, rowkey))
+    return stored.rows()
 
 
 def _visible_columns(c: DataFrame, qualifiers: list[str]) -> DataFrame:
@@ -84,8 +100,12 @@ def send_batches(batches: DataFrame, sender: Callable[[int, str], None]) -> None
     batches.foreachPartition(deliver)
 
 
-def outbox(spark: SparkSession, root: str) -> DataFrame:
-    return outbox_messages(cells(spark, root))
+def outbox(spark: SparkSession, root: str, version_ms: int = 1773619200000) -> DataFrame:
+    """Send the messages of a stored copy of the coupon table and return them as read from
+    the topic. Rows are marked as sent with version ``version_ms``."""
+    topic = scratch_path(spark, "coupon-topic")
+    run_outbox(new_table(cells(spark, root), "coupons"), topic, version_ms)
+    return sent_messages(spark, topic)
 
 
 def outbox_messages(c: DataFrame) -> DataFrame:
@@ -100,23 +120,33 @@ def outbox_messages(c: DataFrame) -> DataFrame:
     return v.select("rowkey", msg.alias("message"))
 
 
-def run_outbox(spark: SparkSession, cells_path: str, outbox_path: str, version_ms: int) -> int:
-    """Publish messages for unsent rows to ``outbox_path``, then append cells
-    ``cf:is_push = 1`` at ``version_ms`` to the table at ``cells_path``. A rerun finds
-    every row sent and publishes nothing. Returns the number of messages."""
-    c = spark.read.parquet(cells_path)
-    msgs = outbox_messages(c).cache()
-    try:
-        n = msgs.count()
-        if n == 0:
-            return 0
-        msgs.write.mode("append").parquet(outbox_path)
-        puts = msgs.select("rowkey", F.lit(FAMILY).alias("family"), F.lit("is_push").alias("qualifier"),
-                           F.lit("1").alias("value"), F.lit(version_ms).cast("long").alias("version"))
-        puts.write.mode("append").parquet(cells_path)
-        return n
-    finally:
-        msgs.unpersist()
+def run_outbox(stored: StoredTable, topic_path: str, version_ms: int) -> int:
+    """Publish messages for unsent rows to the topic under ``topic_path``, then put cell
+    ``cf:is_push = 1`` for each of them into the table. A rerun finds every row sent and
+    publishes nothing. Returns the number of messages."""
+    unsent, at = outbox_messages(stored.rows()), F.timestamp_millis(F.lit(version_ms))
+
+    def published() -> DataFrame:
+        sent = read_if_there(stored.spark, topic_path, TOPIC_RECORD).where(F.col("timestamp") == at)
+        return sent.select(F.col("key").cast("string").alias("rowkey"))
+
+    # After a stop between the two steps, what this run had published isn't sent again.
+    new = unsent.join(published(), "rowkey", "left_anti")
+    publish_archive(new.select(F.lit(TOPIC).alias("topic"), F.col("rowkey").cast("binary").alias("key"),
+                               F.col("message").cast("binary").alias("value"), at.alias("timestamp")), topic_path)
+    marks = unsent.join(published(), "rowkey", "left_semi").select(
+        "rowkey", F.lit(FAMILY).alias("family"), F.lit("is_push").alias("qualifier"), F.lit("1").alias("value"),
+        F.lit(version_ms).cast("long").alias("version"))
+    n = marks.count()
+    if n:
+        stored.change(lambda rows: wide.put(rows, marks))
+    return n
+
+
+def sent_messages(spark: SparkSession, topic_path: str) -> DataFrame:
+    """The push messages of a topic."""
+    return read_if_there(spark, topic_path, TOPIC_RECORD).select(F.col("key").cast("string").alias("rowkey"),
+                                                                 F.col("value").cast("string").alias("message"))
 
 
 # Expected results in DuckDB SQL over the input tables.
@@ -190,18 +220,11 @@ SELECT CAST(idx // 100 + 1 AS INTEGER) AS batch_no, CAST(count(*) AS INTEGER) AS
 FROM r GROUP BY idx // 100
 """
 
-
-def apply_change(spark: SparkSession, cells_path: str, out_path: str, change) -> None:
-    """Apply a delete (``change(cells) -> remaining cells``) to the table at
-    ``cells_path`` and write the result as the table's new version at ``out_path``.
-    The input is never overwritten while it is being read."""
-    change(spark.read.parquet(cells_path)).write.mode("overwrite").parquet(out_path)
-
-
-def run_purge_rows(spark: SparkSession, cells_path: str, out_path: str, start: str, stop: str) -> None:
-    apply_change(spark, cells_path, out_path, lambda c: wide.delete_row_range(c, start, stop))
-
-
-def run_drop_cells(spark: SparkSession, cells_path: str, out_path: str, qualifier: str = "is_push",
-                   rowkey: str | None = None) -> None:
-    apply_change(spark, cells_path, out_path, lambda c: wide.delete_column(c, FAMILY, qualifier, rowkey))
+CHANGES_SINCE_SQL = """
+WITH c AS (
+  SELECT rowkey, family, qualifier, arg_max(value, version) FILTER (WHERE version <= 1773014400000) AS before,
+         arg_max(value, version) AS after, max(version) AS changed_ms
+  FROM coupon_cells GROUP BY rowkey, family, qualifier
+)
+SELECT * FROM c WHERE before IS DISTINCT FROM after
+"""

@@ -98,6 +98,11 @@ def components(spark: SparkSession, root: str) -> DataFrame:
     return graph.connected_components(all_ids(spark, root), follows(spark, root))
 
 
+def page_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Influence of each person by who follows them, within 0.1 % of the exact rank."""
+    return graph.page_rank(all_ids(spark, root), follows(spark, root))
+
+
 def shortest_paths(spark: SparkSession, root: str, source: int = 1) -> DataFrame:
     return graph.shortest_paths(all_ids(spark, root), follows(spark, root), source)
 

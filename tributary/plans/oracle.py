@@ -10,8 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.plans import (audience, brands, broker_log, catalogue as cat, coupons, graphs, hooks, ledger, location, registry, sensors, traffic,
-                             words)
+from tributary.plans import (audience, brands, broker_log, catalogue as cat, coupons, documents, graphs, hooks, ledger, location, registry, sensors, traffic,
+                             user_mirror, visits, words)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -65,6 +65,11 @@ CHECKS: dict[str, tuple[str, Job]] = {
     "coupon_purge_rows": (coupons.PURGE_ROWS_SQL, coupons.purge_rows),
     "coupon_drop_cells": (coupons.DROP_CELLS_SQL, coupons.drop_cells),
     "coupon_outbox": (coupons.OUTBOX_SQL, coupons.outbox),
+    "coupon_changes_since": (coupons.CHANGES_SINCE_SQL, coupons.changes_since),
+    "user_wide_mirror": (user_mirror.USER_MIRROR_SQL, user_mirror.user_mirror),
+    "ad_item_exposure": (documents.ITEM_EXPOSURE_SQL, documents.item_exposure),
+    "location_visits_by_day": (visits.VISITS_SQL, visits.visits_by_day),
+    "traffic_cloned_plates": (traffic.CLONED_PLATES_SQL, traffic.cloned_plates),
     "coupon_json_batches": (coupons.JSON_BATCHES_SQL, coupons.json_batches),
     "ledger_distinct": (ledger.DISTINCT_SQL, ledger.distinct_rows),
     "ledger_cogroup": (ledger.COGROUP_SQL, ledger.cogroup),

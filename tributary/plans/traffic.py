@@ -219,6 +219,26 @@ def buffer_flush(spark: SparkSession, root: str, delay_s: int = 180, block_s: in
                           F.timestamp_micros(F.col("_first") + span).alias("flush_time"))
 
 
+def cloned_plates(spark: SparkSession, root: str, within_s: int = 60) -> DataFrame:
+    """Pairs of sightings of one car at different monitors at most ``within_s`` seconds
+    apart, the earlier first. Repeated records give one sighting.
+
+    Time is cut into blocks as long as the span: a later sighting lies in the block of the
+    earlier one or in the next, so a car's sightings meet only their neighbours in time."""
+    seen = camera_passes(spark, root, with_time=True).where("event_time IS NOT NULL").select(
+        "car_id", "monitor_id", F.unix_seconds("event_time").alias("at")).distinct()
+    block = F.floor(F.col("at") / within_s)
+    first = seen.select("car_id", F.col("monitor_id").alias("first_monitor"), F.col("at").alias("first_at"),
+                        F.explode(F.array(block, block + 1)).alias("block"))
+    second = seen.select("car_id", F.col("monitor_id").alias("second_monitor"), F.col("at").alias("second_at"), block.alias("block"))
+    gap = F.col("second_at") - F.col("first_at")
+    pairs = first.join(second, ["car_id", "block"]).where(
+        gap.between(0, within_s) & (F.col("first_monitor") != F.col("second_monitor"))
+        & ((gap > 0) | (F.col("first_monitor") < F.col("second_monitor"))))
+    return pairs.select("car_id", "first_monitor", F.timestamp_seconds("first_at").alias("first_time"),
+                        "second_monitor", F.timestamp_seconds("second_at").alias("second_time"))
+
+
 def current_names(spark: SparkSession, root: str) -> DataFrame:
     """Name on each car's latest registry row (greatest time, then greatest name)."""
     reg = table(spark, root, "car_registry").select("car_id", "updated_at", "name")
@@ -278,6 +298,15 @@ SELECT topic, "partition", "offset", monitor_id, car_id, event_text AS event_tim
 FROM passes
 """
 
+CLONED_PLATES_SQL = CAMERA_LINES_SQL + """
+, s AS (
+  SELECT DISTINCT car_id, monitor_id, try_strptime(event_text, '%Y-%m-%d %H:%M:%S') AS at FROM passes
+)
+SELECT a.car_id, a.monitor_id AS first_monitor, a.at AS first_time, b.monitor_id AS second_monitor, b.at AS second_time
+FROM s a JOIN s b ON a.car_id = b.car_id AND a.monitor_id <> b.monitor_id
+ AND b.at BETWEEN a.at AND a.at + INTERVAL 60 SECOND AND (b.at > a.at OR a.monitor_id < b.monitor_id)
+"""
+
 RUNNING_COUNT_SQL = CAMERA_LINES_SQL + """
 SELECT monitor_id, count(*) AS passes FROM passes GROUP BY monitor_id
 """
