@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tributary.plans import (audience, brands, broker_log, catalogue as cat, coupons, documents, graphs, hooks, ledger, location, registry, sensors, traffic,
                              user_mirror, visits, words)
+from tributary.streaming import profiles
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -69,6 +70,11 @@ CHECKS: dict[str, tuple[str, Job]] = {
     "user_wide_mirror": (user_mirror.USER_MIRROR_SQL, user_mirror.user_mirror),
     "ad_item_exposure": (documents.ITEM_EXPOSURE_SQL, documents.item_exposure),
     "location_visits_by_day": (visits.VISITS_SQL, visits.visits_by_day),
+    "traffic_car_profile_stream": (traffic.CAMERA_LINES_SQL + profiles.CAR_PROFILE_SQL, profiles.car_profile_stream),
+    "car_timeline_stream": (traffic.CAMERA_LINES_SQL + profiles.CAR_TIMELINE_SQL, profiles.car_timeline_stream),
+    "traffic_archive_replay": (traffic.CAMERA_LINES_SQL + profiles.HOURLY_VOLUME_SQL, profiles.archive_replay),
+    "traffic_buffer_flush_stream": (traffic.BUFFER_FLUSH_SQL, profiles.buffer_flush_stream),
+    "sensor_late_data_stream": (sensors.LATE_DATA_SQL, profiles.late_data_stream),
     "traffic_cloned_plates": (traffic.CLONED_PLATES_SQL, traffic.cloned_plates),
     "coupon_json_batches": (coupons.JSON_BATCHES_SQL, coupons.json_batches),
     "ledger_distinct": (ledger.DISTINCT_SQL, ledger.distinct_rows),

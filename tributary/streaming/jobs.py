@@ -15,6 +15,7 @@ from tributary.functions import camera
 from tributary.functions.text import utf8
 from tributary.plans import words
 from tributary.sinks import tables
+from tributary.sinks.stored import read_if_there
 from tributary.streaming.sources import DOCUMENTS_SCHEMA, READINGS_SCHEMA, broker_stream, parquet_stream
 
 
@@ -406,12 +407,22 @@ def start_late_data(spark: SparkSession, readings_path: str, checkpoint: str, ou
 
 def late_data_windows(spark: SparkSession, out_path: str) -> DataFrame:
     """Current window results of :func:`start_late_data`: partials merged per window."""
-    w = spark.read.parquet(f"{out_path}/windows")
+    w = read_if_there(spark, f"{out_path}/windows", "sensor_id string, start long, readings long, min_temperature double, batch_id long")
     return (w.groupBy("sensor_id", "start")
             .agg(F.sum("readings").alias("readings"), F.min("min_temperature").alias("min_temperature"))
             .select("sensor_id", F.timestamp_seconds("start").alias("window_start"), "readings", "min_temperature"))
 
 
+def late_data_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current windows and the late readings in one table, told apart by ``kind``."""
+    late = read_if_there(spark, f"{out_path}/late", "reading_id long, sensor_id string, window_start timestamp, batch_id long")
+    windows = late_data_windows(spark, out_path).select(
+        F.lit("window").alias("kind"), "sensor_id", "window_start", F.lit(None).cast("long").alias("reading_id"), "readings", "min_temperature")
+    return windows.unionByName(late.select(
+        F.lit("late").alias("kind"), "sensor_id", "window_start", "reading_id", F.lit(None).cast("long").alias("readings"),
+        F.lit(None).cast("double").alias("min_temperature")))
+
+
 _TRAJ_OUT = ("car_id string, version long, path string, passes long, first_seen timestamp, last_seen timestamp")
 _TRAJ_STATE = ("steps array<struct<e:long,t:long,p:int,o:long,m:string>>, version long")
 
