@@ -5,12 +5,13 @@ from __future__ import annotations
 import glob
 import gzip
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
 from tributary.operators import wide
-from tributary.sinks.stored import new_table
 from tributary.plans import audience, broker_log, coupons, ledger, location, sensors, traffic
+from tributary.sinks.stored import new_table
 
 
 def test_audience_export_round_trip(spark, data_dir, scratch):
@@ -57,15 +58,24 @@ def test_json_batches_sent_once_each(spark, data_dir):
 
 def test_incremental_load_rerun_adds_nothing(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
-    wh, bm = f"{scratch}/wh", f"{scratch}/bm"
+    name = f"tracks_{uuid.uuid4().hex[:8]}"
+    wh, bm = name, f"{name}_marks"
     n1 = location.run_incremental_load(spark, root, wh, bm, 1772668800000)
-    rows1 = spark.read.parquet(wh).count()
-    location.run_incremental_load(spark, root, wh, bm, 1772668800000)
-    assert spark.read.parquet(wh).count() == rows1
+    rows1 = spark.table(wh).count()
+    assert n1 > 0 and location.run_incremental_load(spark, root, wh, bm, 1772668800000) == 0
+    assert spark.table(wh).count() == rows1
     n2 = location.run_incremental_load(spark, root, wh, bm, 1773619200000)
     total = spark.read.parquet(f"{root}/location_tracks.parquet").count()
     assert n1 + n2 >= total  # the bookmark itself is read again: both ends are inclusive
-    assert spark.read.parquet(bm).count() == 2
+    assert sorted(map(tuple, spark.table(bm).collect())) == [(1772668800000, n1), (1773619200000, n2)]
+    for table in (wh, bm):
+        spark.sql(f"DROP TABLE {table}")
+
+
+def test_incremental_rows_are_enriched_tracks(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    want = location.enrich(location.tracks(spark, root).where("score <= 1773619200000"), location.cities(spark, root))
+    assert sorted(map(repr, location.incremental_rows(spark, root).collect())) == sorted(map(repr, want.collect()))
 
 
 def test_purge_law_and_newest_delete(spark, data_dir, scratch):

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tributary.plans import documents, sensors, traffic, words
+from tributary.plans import broker_log, documents, sensors, traffic, words
 from tributary.streaming import jobs
 
 
@@ -32,13 +32,13 @@ def test_word_count_survives_restart(spark, data_dir, scratch):
     src = f"{data_dir}/sf0.001/documents.parquet"
     landing, ck = f"{scratch}/docs", f"{scratch}/ck"
     land(src, landing, "doc_id", 3, 0, 2)
-    q = jobs.start_word_count(spark, landing, ck, "wc_test")
+    q = jobs.start_word_count(spark, landing, ck, f"{scratch}/out")
     q.processAllAvailable()
     q.stop()
     land(src, landing, "doc_id", 3, 2, 3)
-    q = jobs.start_word_count(spark, landing, ck, "wc_test")
+    q = jobs.start_word_count(spark, landing, ck, f"{scratch}/out")
     q.processAllAvailable()
-    got = sorted(tuple(r) for r in spark.table("wc_test").collect())
+    got = sorted(tuple(r) for r in jobs.word_counts(spark, f"{scratch}/out").collect())
     q.stop()
     want = sorted(tuple(r) for r in words.count_words(spark.read.parquet(src).select("text")).collect())
     assert got == want
@@ -48,9 +48,9 @@ def test_running_count_matches_batch(spark, data_dir, scratch):
     src = f"{data_dir}/sf0.001/broker_log.parquet"
     landing, ck = f"{scratch}/log", f"{scratch}/ck"
     land(src, landing, "timestamp", 4)
-    q = jobs.start_running_count(spark, landing, ck, "rc_test")
+    q = jobs.start_running_count(spark, landing, ck, f"{scratch}/out")
     q.processAllAvailable()
-    got = sorted(tuple(r) for r in spark.table("rc_test").collect())
+    got = sorted(tuple(r) for r in jobs.running_counts(spark, f"{scratch}/out").collect())
     q.stop()
     want = sorted(tuple(r) for r in traffic.running_count(spark, f"{data_dir}/sf0.001").collect())
     assert got == want
@@ -112,11 +112,12 @@ def test_speed_change_alert_stream(spark, data_dir, scratch):
     q = jobs.start_speed_change_alert(spark, landing, ck, out)
     q.processAllAvailable()
     q.stop()
-    cols = ["topic", "partition", "offset", "car_id", "monitor_id", "speed", "previous_speed", "alert"]
-    back = spark.read.parquet(out).withColumn("alert", F.col("alert").cast("boolean"))
-    got = sorted(tuple(r) for r in back.select(*cols).collect())
-    want = sorted(tuple(r) for r in traffic.speed_change_alert(spark, f"{data_dir}/sf0.001").select(*cols).collect())
-    assert got == want
+    cols = ["topic", "partition", "offset", "car_id", "monitor_id", "speed", "previous_speed"]
+    want = traffic.speed_change_alert(spark, f"{data_dir}/sf0.001")
+    alerts, cars = spark.read.parquet(f"{out}/alerts"), spark.read.parquet(f"{out}/cars")
+    assert sorted(map(tuple, alerts.select(*cols).collect())) == sorted(map(tuple, want.where("alert").select(*cols).collect()))
+    assert cars.columns == ["car_id", "batch_id"]
+    assert sorted(r.car_id for r in cars.collect()) == sorted(r.car_id for r in want.where("NOT alert").collect())
 
 
 def test_max_with_latest_stream(spark, data_dir, scratch):
@@ -419,3 +420,14 @@ def test_minute_cells_stream_matches_batch(spark, data_dir, scratch):
                  .select("rowkey", "family", "qualifier", "value").collect())
     want = sorted(tuple(r) for r in traffic.minute_cells(spark, f"{data_dir}/sf0.001").collect())
     assert got == want
+
+
+def test_decoded_topics_as_a_stream(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/broker_log.parquet"
+    land(src, f"{scratch}/log", "timestamp", 2)
+    q = (jobs.decoded_stream(spark, f"{scratch}/log", ["ad_event", "user_profile"]).writeStream.format("parquet")
+         .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck").start())
+    q.processAllAvailable()
+    q.stop()
+    want = broker_log.decode(spark, f"{data_dir}/sf0.001", ["ad_event", "user_profile"])
+    assert sorted(map(repr, spark.read.parquet(f"{scratch}/out").collect())) == sorted(map(repr, want.collect()))

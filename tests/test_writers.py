@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tributary.plans import broker_log, catalogue, coupons, documents, sensors, traffic
 from tributary.operators import wide
-from tributary.sinks import stored
+from tributary.sinks import files, stored
 from tributary.streaming import jobs
 from tests.test_streaming import land
 
@@ -41,6 +41,20 @@ def test_branch_and_bucket_folders(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/pq").count() == traffic.monitor_columns(spark, root).count()
 
 
+def test_large_bucket_is_written_by_several_tasks(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        rows = spark.range(40_000).repartition(8).select(F.when(F.col("id") < 39_000, "hot").otherwise("small").alias("bucket"),
+                                          F.sha2(F.col("id").cast("string"), 256).alias("line"))
+        files.write_text_by(rows, f"{scratch}/out", "bucket", "line")
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob.glob(f"{scratch}/out/bucket=hot/part-*")) > 1
+    assert spark.read.text(f"{scratch}/out").count() == 40_000
+
+
 def test_minute_cells_rerun_overwrites(spark, data_dir, scratch):
     cells = traffic.minute_cells(spark, f"{data_dir}/sf0.001")
     traffic.write_minute_cells(cells, f"{scratch}/cells")

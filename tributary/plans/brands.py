@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tributary.functions.text import as_decimal, as_double, strip
 from tributary.sources.tables import table
 
-# Breakpoints of the reach score: (lower bound of total, score there, score at the next bound).
-PIECEWISE = [(500_000, 100.0, 100.0), (200_000, 80.0, 100.0), (50_000, 60.0, 80.0)]
-
 
 def metrics(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "brand_metrics").select("brand", "pc", "mob", "pc2", "mob2", "value")
@@ -35,13 +32,11 @@ def clean_numeric(spark: SparkSession, root: str) -> DataFrame:
 
 
 def piecewise_score(total: F.Column) -> F.Column:
-    """Reach score: 100 over 500k; 80..100 over 200k; 60..80 over 50k; else 60 * t / 50k."""
-    upper_bounds = [None, 500_000, 200_000]
-    expr = None
-    for (lo, at_lo, at_hi), hi in zip(PIECEWISE, upper_bounds):
-        value = F.lit(at_lo) if hi is None else F.lit(at_lo) + (at_hi - at_lo) * (total - lo) / (hi - lo)
-        expr = F.when(total > lo, value) if expr is None else expr.when(total > lo, value)
-    return expr.otherwise(F.lit(60.0) * total / 50_000)
+    """Reach score on a scale that rises more slowly the greater the reach, up to 100."""
+    return (F.when(total > 500_000, 100.0)
+            .when(total > 200_000, 80 + 20 * (total - 200_000) / 300_000)
+            .when(total > 50_000, 60 + 20 * (total - 50_000) / 150_000)
+            .otherwise(60 * total / 50_000))
 
 
 def piecewise(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,11 @@ def decode(spark: SparkSession, root: str, topics: list[str] | None = None,
         log = log.where(F.lit(False))
     elif start != EARLIEST:
         raise ValueError(f"unknown start position {start!r}")
+    return decoded(log)
+
+
+def decoded(log: DataFrame) -> DataFrame:
+    """Broker records, stored or streamed, with text keys and values."""
     return log.select(
         "topic", "partition", "offset", "timestamp",
         utf8(F.col("key")).alias("key"), utf8(F.col("value")).alias("value"),

@@ -385,16 +385,20 @@ def reconcile_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_enrich(spark: SparkSession, root: str, as_of: str = "1998-08-02") -> DataFrame:
     """Order dates with day keys, epoch values, the week's Monday and Sunday and
-    offsets from an as-of day."""
+    offsets from an as-of day in days and weeks, with the day before and the week before."""
     o = _t(spark, root, "orders").select("o_orderkey", "o_orderdate")
     ts = F.col("o_orderdate")
     d = F.to_date(ts)
     monday = F.date_sub(d, F.weekday(d))
+    as_of_day = F.to_date(F.lit(as_of))
     return o.select(
         "o_orderkey", F.date_format(ts, "yyyy-MM-dd").alias("day"), F.date_format(ts, "yyyyMMdd").alias("day_key"),
         F.date_format(ts, "HH").alias("hour"), F.unix_seconds(ts.cast("timestamp")).alias("epoch_s"),
         F.unix_millis(ts.cast("timestamp")).alias("epoch_ms"), monday.alias("week_monday"),
-        F.date_add(monday, 6).alias("week_sunday"), F.datediff(F.to_date(F.lit(as_of)), d).alias("days_before_as_of"))
+        F.date_add(monday, 6).alias("week_sunday"), F.datediff(as_of_day, d).alias("days_before_as_of"),
+        # Weeks begin on Monday: 0 in the week of the as-of day, 1 in the one before.
+        (F.datediff(F.date_sub(as_of_day, F.weekday(as_of_day)), monday) / 7).cast("int").alias("weeks_before_as_of"),
+        F.date_sub(d, 1).alias("yesterday"), F.date_sub(monday, 7).alias("last_week_monday"), F.date_sub(monday, 1).alias("last_week_sunday"))
 
 
 def json_extract(spark: SparkSession, root: str) -> DataFrame:

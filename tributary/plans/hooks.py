@@ -5,6 +5,7 @@ partial and a final step, whole-partition functions and external commands."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -45,29 +46,32 @@ def udf_table(spark: SparkSession, root: str) -> DataFrame:
     return c.lateralJoin(_Words(F.col("text").outer())).select("conv_id", "turn", "word", "n")
 
 
+def _joined(a: tuple[int, float, float], b: tuple[int, float, float]) -> tuple[int, float, float]:
+    """Count, mean and summed squared deviations of two groups together."""
+    n, gap = a[0] + b[0], b[1] - a[1]
+    return n, a[1] + gap * b[0] / n, a[2] + b[2] + gap * gap * a[0] * b[0] / n
+
+
 def udf_aggregate(spark: SparkSession, root: str) -> DataFrame:
-    """Per sensor (count, sum, sum of squares) accumulated within each partition,
-    then merged per sensor into the mean and population variance."""
+    """Per sensor (count, mean, squared deviations) accumulated within each partition, then
+    merged per sensor into the mean and population variance. Deviations are taken from the
+    means, so a small spread around a large mean isn't lost."""
     r = table(spark, root, "sensor_readings").select("sensor_id", "temperature").where(
         F.col("temperature").isNotNull())
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[str, list[float]] = {}
+        acc: dict[str, tuple[int, float, float]] = {}
         for pdf in batches:
-            g = pdf.groupby("sensor_id")["temperature"].agg(["count", "sum", lambda s: (s * s).sum()])
-            for k, (n, s, q) in g.iterrows():
-                a = acc.setdefault(k, [0, 0.0, 0.0])
-                a[0] += n
-                a[1] += s
-                a[2] += q
-        yield pd.DataFrame([(k, *v) for k, v in acc.items()], columns=["sensor_id", "n", "s", "q"])
+            for k, t in pdf.groupby("sensor_id")["temperature"]:
+                one = (len(t), t.mean(), ((t - t.mean()) ** 2).sum())
+                acc[k] = _joined(acc[k], one) if k in acc else one
+        yield pd.DataFrame([(k, *v) for k, v in acc.items()], columns=["sensor_id", "n", "mean", "deviations"])
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        n, s, q = pdf["n"].sum(), pdf["s"].sum(), pdf["q"].sum()
-        mean = s / n
-        return pd.DataFrame([(pdf["sensor_id"].iloc[0], int(n), mean, max(q / n - mean * mean, 0.0))],
+        n, mean, deviations = reduce(_joined, zip(pdf["n"], pdf["mean"], pdf["deviations"]))
+        return pd.DataFrame([(pdf["sensor_id"].iloc[0], int(n), mean, deviations / n)],
                             columns=["sensor_id", "n", "mean", "variance"])
-    parts = r.mapInPandas(partial, "sensor_id string, n long, s double, q double")
+    parts = r.mapInPandas(partial, "sensor_id string, n long, mean double, deviations double")
     return parts.groupBy("sensor_id").applyInPandas(merge, "sensor_id string, n long, mean double, variance double")
 
 

@@ -8,6 +8,8 @@ enriched rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.functions.json_docs import is_object
@@ -54,38 +56,35 @@ def score_range(spark: SparkSession, root: str, min_ms: int = 1772668800000,
     return tracks(spark, root).where(F.col("score").between(min_ms, max_ms))
 
 
-def incremental_rows(spark: SparkSession, root: str, since_ms: int = 0,
-                     as_of_ms: int = 1773619200000) -> DataFrame:
-    """Enriched rows for members scored in ``[since_ms, as_of_ms]``."""
-    t = tracks(spark, root).where(F.col("score").between(since_ms, as_of_ms))
-    return enrich(t, cities(spark, root))
-
-
-def run_incremental_load(spark: SparkSession, root: str, warehouse: str, bookmarks: str,
-                         as_of_ms: int) -> int:
-    """Load members scored since the highest bookmark up to ``as_of_ms`` into the
-    warehouse table, then record ``(as_of_ms, selected members)`` as a bookmark.
-
-    Both writes replace only the partition of this run (``load_as_of``), so a rerun
-    with the same ``as_of_ms`` adds no duplicates; the bookmark is written only
-    after the rows are. Returns the number of selected members."""
-    since = 0
-    try:
-        marks = spark.read.parquet(bookmarks)
-        top = marks.where(F.col("load_as_of") < as_of_ms).agg(F.max("load_as_of")).first()[0]
-        since = int(top) if top is not None else 0
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+def incremental_rows(spark: SparkSession, root: str, as_of_ms: int = 1773619200000) -> DataFrame:
+    """Load the tracks scored up to ``as_of_ms`` (default 2026-03-16 UTC) into warehouse
+    tables of their own and return the rows that were added."""
+    name = f"track_load_{uuid.uuid4().hex[:12]}"
+    run_incremental_load(spark, root, name, f"{name}_bookmarks", as_of_ms)
+    return spark.table(name).where(F.col("load_as_of") == as_of_ms).select(*TRACK_COLUMNS)
+
+
+def run_incremental_load(spark: SparkSession, root: str, warehouse: str, bookmarks: str, as_of_ms: int) -> int:
+    """Load members scored since the highest bookmark up to ``as_of_ms`` into the catalog
+    table ``warehouse`` by column position, then record ``(as_of_ms, selected members)`` in
+    the table ``bookmarks``. Returns the number of selected members, 0 for a load that is
+    already recorded.
+
+    Each load is a partition of the warehouse table. So a load that stopped before its
+    bookmark replaces what it had written when it runs again."""
+    columns = ", ".join(f"{c} {'BIGINT' if c == 'time' else 'STRING'}" for c in TRACK_COLUMNS)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {warehouse} ({columns}, load_as_of BIGINT) USING parquet PARTITIONED BY (load_as_of)")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {bookmarks} (as_of_ms BIGINT, selected BIGINT) USING parquet")
+    marks = spark.table(bookmarks)
+    if not marks.where(F.col("as_of_ms") == as_of_ms).isEmpty():
+        return 0
+    since = marks.where(F.col("as_of_ms") < as_of_ms).agg(F.coalesce(F.max("as_of_ms"), F.lit(0))).first()[0]
     selected = tracks(spark, root).where(F.col("score").between(since, as_of_ms))
+    enrich(selected, cities(spark, root)).createOrReplaceTempView("new_tracks_")
+    spark.sql(f"INSERT OVERWRITE {warehouse} PARTITION (load_as_of = {int(as_of_ms)}) SELECT * FROM new_tracks_")
+    spark.catalog.dropTempView("new_tracks_")
     count = selected.count()
-    rows = enrich(selected, cities(spark, root)).withColumn("load_as_of", F.lit(as_of_ms).cast("long"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_as_of").parquet(warehouse))
-    mark = spark.range(1).select(F.lit(count).cast("long").alias("selected"),
-                                 F.lit(as_of_ms).cast("long").alias("load_as_of"))
-    (mark.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_as_of").parquet(bookmarks))
+    spark.createDataFrame([(as_of_ms, count)], "as_of_ms long, selected long").coalesce(1).write.insertInto(bookmarks)
     return count
 
 

@@ -112,7 +112,7 @@ def monitor_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_monitor_parquet(df: DataFrame, path: str) -> None:
-    files.write_parquet(df.repartition("id"), path, partition_by=["id"], compression="snappy")
+    files.write_parquet(df.hint("rebalance", F.col("id")), path, partition_by=["id"], compression="snappy")
 
 
 def running_count(spark: SparkSession, root: str) -> DataFrame:

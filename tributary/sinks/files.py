@@ -9,11 +9,12 @@ def write_text_by(df: DataFrame, path: str, bucket: str, line: str, compression:
                   max_records_per_file: int = 1_000_000) -> None:
     """Text files holding ``line``, one folder ``bucket=<value>`` per bucket.
 
-    Files roll at ``max_records_per_file`` lines. The write commits as a whole, so a
+    Files roll at ``max_records_per_file`` lines. Rows of one bucket go to one task, or to
+    several if they are many. The write commits as a whole, so a
     failed or repeated run leaves no partial files behind in ``path``.
     """
     writer = (df.select(F.col(bucket), F.col(line).alias("value"))
-              .repartition(bucket)
+              .hint("rebalance", F.col(bucket))
               .write.mode("overwrite").partitionBy(bucket)
               .option("maxRecordsPerFile", max_records_per_file))
     if compression:

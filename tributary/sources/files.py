@@ -53,7 +53,9 @@ def archive_drops(spark: SparkSession, root: str) -> DataFrame:
                         if name.endswith("/"):
                             continue
                         text = z.read(name).decode("utf-8", errors="replace")
-                        for i, line in enumerate(text.splitlines()):
+                        lines = re.split(r"\r\n|\r|\n", text)
+                        # What follows the last line break is a line only if it has characters.
+                        for i, line in enumerate(lines if lines[-1] else lines[:-1]):
                             rows.append((day, posixpath.basename(path), name, i, line))
             yield pd.DataFrame(rows, columns=["day", "archive", "entry", "line_no", "line"])
     return ready.mapInPandas(unpack, DROP_SCHEMA)

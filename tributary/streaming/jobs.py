@@ -13,28 +13,47 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tributary.functions import camera
 from tributary.functions.text import utf8
-from tributary.plans import words
+from tributary.plans import broker_log, words
 from tributary.sinks import tables
 from tributary.sinks.stored import read_if_there
+from tributary.streaming.batches import latest, write_batch, written
 from tributary.streaming.sources import DOCUMENTS_SCHEMA, READINGS_SCHEMA, broker_stream, parquet_stream
 
 
-def start_word_count(spark: SparkSession, docs_path: str, checkpoint: str, out_table: str) -> StreamingQuery:
-    """Running word counts over documents landing under ``docs_path``; the memory
-    table ``out_table`` holds the current counts (complete mode)."""
+def _keep_counts(counts: DataFrame, checkpoint: str, out_path: str) -> StreamingQuery:
+    """Write the counts that a batch changed under its number."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_path, batch_id)
+    return counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint).start()
+
+
+def start_word_count(spark: SparkSession, docs_path: str, checkpoint: str, out_path: str) -> StreamingQuery:
+    """Running word counts over documents landing under ``docs_path``; read them with
+    :func:`word_counts`."""
     docs = parquet_stream(spark, docs_path, DOCUMENTS_SCHEMA)
-    counts = words.count_words(docs.select("text"))
-    return (counts.writeStream.outputMode("complete").format("memory").queryName(out_table)
-            .option("checkpointLocation", checkpoint).start())
+    return _keep_counts(words.count_words(docs.select("text")), checkpoint, out_path)
 
 
-def start_running_count(spark: SparkSession, log_path: str, checkpoint: str, out_table: str) -> StreamingQuery:
-    """Passes per monitor, updated as camera records arrive."""
+def word_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    return latest(written(spark, out_path, "word string, count long"), ["word"])
+
+
+def start_running_count(spark: SparkSession, log_path: str, checkpoint: str, out_path: str) -> StreamingQuery:
+    """Passes per monitor, updated as camera records arrive; read them with
+    :func:`running_counts`."""
     log = broker_stream(spark, log_path, ["monitor_flow"]).where(F.col("value").isNotNull())
     passes = camera.parse_rows(log, [], utf8(F.col("value")), camera.read_plate)
     counts = passes.groupBy(F.get("parts", camera.MONITOR).alias("monitor_id")).agg(F.count(F.lit(1)).alias("passes"))
-    return (counts.writeStream.outputMode("complete").format("memory").queryName(out_table)
-            .option("checkpointLocation", checkpoint).start())
+    return _keep_counts(counts, checkpoint, out_path)
+
+
+def running_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    return latest(written(spark, out_path, "monitor_id string, passes long"), ["monitor_id"])
+
+
+def decoded_stream(spark: SparkSession, log_path: str, topics: list[str] | None = None) -> DataFrame:
+    """Records of some topics (or all) as they arrive, with text keys and values."""
+    return broker_log.decoded(broker_stream(spark, log_path, topics))
 
 
 def start_extract(spark: SparkSession, log_path: str, checkpoint: str, out_path: str) -> StreamingQuery:
@@ -81,8 +100,9 @@ def start_value_jump_alert(spark: SparkSession, readings_path: str, checkpoint:
                            jump: float = 10.0) -> StreamingQuery:
     """Alerts when a sensor's temperature moves by ``jump`` or more from its previous
     reading. The last temperature per sensor is kept in state, so alerts continue
-    correctly across batches and restarts. Batches must arrive in reading order."""
-    r = parquet_stream(spark, readings_path, READINGS_SCHEMA, files_per_trigger=1).where(
+    correctly across batches and restarts. Batches must come in reading order; files of one
+    batch may come in any."""
+    r = parquet_stream(spark, readings_path, READINGS_SCHEMA).where(
         F.col("temperature").isNotNull())
     alerts = r.groupBy("sensor_id").applyInPandasWithState(
         _jumps(jump), _JUMP_OUT, _JUMP_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -141,9 +161,10 @@ def _speed_changes(threshold: int):
 def start_speed_change_alert(spark: SparkSession, log_path: str, checkpoint: str, out_path: str,
                              threshold: int = 30) -> StreamingQuery:
     """Per-car speed-change flags in arrival order; the last speed of each car is
-    kept in state across batches and restarts. Alerts land under ``alert=true`` and
-    every other pass under ``alert=false``. Files must land in arrival order."""
-    log = broker_stream(spark, log_path, ["monitor_flow"], files_per_trigger=1).where(F.col("value").isNotNull())
+    kept in state across batches and restarts. Alerts land under ``alerts`` with both
+    speeds, and of every other pass the car id lands under ``cars``. Batches must come in
+    arrival order; files of one batch may come in any."""
+    log = broker_stream(spark, log_path, ["monitor_flow"]).where(F.col("value").isNotNull())
     p = camera.parse_rows(log, ["topic", "partition", "offset", "timestamp"], utf8(F.col("value")), camera.read_plate)
     passes = p.select("topic", "partition", "offset", "timestamp",
                       F.get("parts", camera.CAR).alias("car_id"), F.get("parts", camera.MONITOR).alias("monitor_id"),
@@ -152,9 +173,13 @@ def start_speed_change_alert(spark: SparkSession, log_path: str, checkpoint: str
         _speed_changes(threshold), _SPEED_OUT, "last int", "append", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch replaces its own folder, so nothing is written twice.
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "alert").parquet(out_path))
+        # Both sinks take the same rows, so the state is read once for them.
+        batch.persist()
+        try:
+            write_batch(batch.where("alert").drop("alert"), f"{out_path}/alerts", batch_id)
+            write_batch(batch.where("NOT alert").select("car_id"), f"{out_path}/cars", batch_id)
+        finally:
+            batch.unpersist()
 
     return flagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
 
@@ -175,7 +200,7 @@ def _running_max():
 def start_max_with_latest(spark: SparkSession, readings_path: str, checkpoint: str, out_path: str) -> StreamingQuery:
     """Per reading, the sensor's highest temperature so far with the reading's own
     time; the running maximum is kept in state across restarts."""
-    r = parquet_stream(spark, readings_path, READINGS_SCHEMA, files_per_trigger=1).where(
+    r = parquet_stream(spark, readings_path, READINGS_SCHEMA).where(
         F.col("temperature").isNotNull())
     out = r.groupBy("sensor_id").applyInPandasWithState(
         _running_max(), "reading_id long, sensor_id string, max_temperature double, epoch_s long", "top double",
@@ -597,7 +622,7 @@ def start_count_window(spark: SparkSession, readings_path: str, checkpoint: str,
     """At every ``slide``-th reading of a sensor, the mean of its last ``size``
     readings; the position and the last readings per sensor are state. Files must
     land in reading order."""
-    r = parquet_stream(spark, readings_path, READINGS_SCHEMA, files_per_trigger=1).where(
+    r = parquet_stream(spark, readings_path, READINGS_SCHEMA).where(
         F.col("temperature").isNotNull())
     out = r.groupBy("sensor_id").applyInPandasWithState(
         _count_window(size, slide), _COUNT_OUT, "n long, recent array<double>", "append", GroupStateTimeout.NoTimeout)
