@@ -33,13 +33,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id. Of rows
-    that share a doc_id, one stays."""
+    that share a doc_id and have the same text, one stays."""
     single = _without(docs, near_duplicates(docs), "NOT kept")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    repeated = single.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    if repeated.isEmpty():
+    same = [F.col("doc_id"), F.xxhash64("text")]
+    if single.where("doc_id IS NOT NULL").groupBy(*same).count().where("count > 1").isEmpty():
         return single
-    return single.withColumn("place_", place).where("place_ = 1 OR doc_id IS NULL").select(docs.columns)
+    place = F.row_number().over(Window.partitionBy(*same).orderBy(*same))
+    return single.select(F.struct(*docs.columns).alias("row"), place.alias("place")).where("place = 1 OR row.doc_id IS NULL").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ first (optimal densification), so short texts keep unbiased signatures. Rows of
 bands; documents that agree in a whole band share a bucket.
 
 Pairs stay linear in the size of a bucket: all members are compared with one member, the
-hub, first. Each bucket is also cut into finer ones by the next band and the one after,
-each with a hub of its own, and every band picks its hubs in another order. Every candidate
+hub. It is the one whose own buckets are the fullest, so the text that the others were
+copied from, or one close to it, which most of them match. Each bucket is also cut into
+finer ones by the next band and the one after, each with a hub of its own. Every candidate
 pair is confirmed on the full shingle sets. Members that are then not in the largest group
-of their bucket are compared with several new hubs of it, twice as many each time, until that
-links none of them. So a member that is close to few others still meets them.
+of their bucket are compared with a fixed number of further hubs, chosen anew each turn,
+until a turn links none of them.
 
 Documents with equal sets are one node from the start, so a group of copies of any size
 costs one comparison. No bucket, group or list is capped.
@@ -33,8 +34,8 @@ from tributary.session import prepare
 
 SIGNATURES = "id long, size long, set_a long, set_b long, buckets array<struct<bucket: long, finer: long, finest: long>>"
 SEED = 20260302
-#: New hubs that a bucket gets for the members that are still apart; twice as many each time.
-HUBS = 8
+#: Further hubs that a bucket gets in each turn for the members that are still apart.
+HUBS = 16
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -103,10 +104,21 @@ def _confirmed(shingle: int, percent: int):
     return run
 
 
+def _shared(nodes: DataFrame) -> DataFrame:
+    """Each document's places in buckets that have other members, with its ``crowd``: how
+    many members its buckets have together. The text that most others were copied from, or
+    one close to it, has the greatest."""
+    places = nodes.select("id", F.inline("buckets"))
+    sizes = saved(places.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "sizes")
+    shared = saved(places.join(sizes, "bucket"), "shared")
+    return saved(shared.join(shared.groupBy("id").agg(F.sum("members").alias("crowd")), "id"), "members")
+
+
 def _stars(members: DataFrame, key: str) -> DataFrame:
-    """Pairs of each member with its bucket's hub, for buckets with more than one member."""
+    """Pairs of each member with its bucket's hub, for buckets with more than one member.
+    The hub is the member with the greatest crowd."""
     hubs = saved(members.groupBy(key)
-                 .agg(F.min(F.struct(F.xxhash64("id", key).alias("o"), "id"))["id"].alias("hub"),
+                 .agg(F.max(F.struct("crowd", F.xxhash64("id").alias("o"), "id"))["id"].alias("hub"),
                       F.count(F.lit(1)).alias("n")).where("n > 1"), "hubs")
     return members.join(hubs, key)
 
@@ -136,18 +148,17 @@ def _components(links: DataFrame) -> DataFrame:
 def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
     """The members (id, key) of buckets that hold several components, with their component
     and whether it is another than the bucket's largest."""
-    named = members.select("id", "key").join(linked, "id", "left").select("id", "key", F.coalesce("component", "id").alias("component"))
+    named = members.select("id", "key", "crowd").join(linked, "id", "left").select("id", "key", "crowd", F.coalesce("component", "id").alias("component"))
     largest = (named.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
                .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts"))
                .where("parts > 1"))
-    return saved(named.join(largest, "key").select("id", "key", "component", (F.col("component") != F.col("largest")).alias("apart")), "apart")
+    return saved(named.join(largest, "key").select("id", "key", "crowd", "component", (F.col("component") != F.col("largest")).alias("apart")), "apart")
 
 
 def _new_hubs(members: DataFrame, turn: int) -> DataFrame:
     """Each member that is apart with new hubs of its bucket that are in other components."""
-    order = F.xxhash64("id", "key", F.lit(turn))
-    hubs = (members.groupBy("key", F.pmod(order, F.lit(HUBS << turn - 1)).alias("slot"))
-            .agg(F.min(F.struct(order.alias("o"), "id", "component")).alias("h"))
+    hubs = (members.groupBy("key", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(HUBS)).alias("slot"))
+            .agg(F.max(F.struct("crowd", "id", "component")).alias("h"))
             .select("key", F.col("h.id").alias("hub"), F.col("h.component").alias("other")))
     return members.where("apart").join(hubs, "key").where("component != other")
 
@@ -170,12 +181,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, bands:
     sets = ["set_a", "set_b", "size"]
     nodes = saved(signed.where("size > 0 AND id IS NOT NULL").groupBy(*sets)
                   .agg(F.min(F.struct("id", "buckets")).alias("n")).select(*sets, "n.*"), "nodes")
-    members = saved(_stars(nodes.select("id", F.inline("buckets")), "bucket"), "members")
-    stars = [members, *(_stars(members.select("id", key), key) for key in ("finer", "finest"))]
+    members = _shared(nodes)
+    stars = [_stars(members, key) for key in ("bucket", "finer", "finest")]
     pairs = _pairs(reduce(DataFrame.unionByName, [x.select("id", "hub") for x in stars]))
     linked = _components(_links(source, pairs, shingle, percent))
     # In a bucket of two, the hub has met all others.
-    apart = _apart(reduce(DataFrame.unionByName, [x.where("n > 2").select("id", F.col(key).alias("key"))
+    apart = _apart(reduce(DataFrame.unionByName, [x.where("n > 2").select("id", "crowd", F.col(key).alias("key"))
                                                   for x, key in zip(stars, ("bucket", "finer", "finest"))]), linked)
     for turn in count(1):
         links = _links(source, _pairs(_new_hubs(apart, turn)), shingle, percent)
