@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators import graph, wide
 from tributary.operators.loops import feed_back
-from tributary.plans import coupons, documents, traffic, user_mirror, visits
+from tributary.plans import catalogue, documents, traffic, user_mirror, visits
 from tributary.sinks.stored import StoredTable
 
 LOG = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
@@ -98,3 +98,12 @@ def test_loop_with_two_different_steps(spark):
     even = (F.col("v") % 2 == 0) & (F.col("v") != 0)
     halved = feed_back(rows.where(even), lambda r: r.select("id", (F.col("v") / 2).cast("int").alias("v"), count.alias("turns")), even)
     assert sorted(map(tuple, halved.collect())) == [(3, -1, 1), (5, 3, 2)]
+
+
+def test_calendar_of_an_order(spark, scratch):
+    # 2 August 1998 was a Sunday, and 22 July a Wednesday.
+    spark.createDataFrame([(1, dt.datetime(1998, 7, 22, 9))], "o_orderkey long, o_orderdate timestamp").write.parquet(f"{scratch}/orders.parquet")
+    r = catalogue.calendar_enrich(spark, scratch).first()
+    assert (r.day, r.day_key, r.hour, r.days_before_as_of, r.weeks_before_as_of) == ("1998-07-22", "19980722", "09", 11, 1)
+    assert [r.week_monday, r.week_sunday, r.yesterday, r.last_week_monday, r.last_week_sunday] == [
+        dt.date(1998, 7, d) for d in (20, 26, 21, 13, 19)]

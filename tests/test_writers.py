@@ -10,7 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from tributary.plans import broker_log, catalogue, coupons, documents, sensors, traffic
+from tributary.plans import broker_log, catalogue, documents, sensors, traffic
 from tributary.operators import wide
 from tributary.sinks import files, stored
 from tributary.streaming import jobs
