@@ -224,6 +224,28 @@ def test_page_text_of_copied_pages(spark):
     assert [r.text for r in main_texts(table).collect()] == ["The only text."] * 4
 
 
+def test_page_text_keeps_main_text_that_looks_like_something_else(spark):
+    kept = """<article><p title="the hidden door">One</p><section id="search-algorithms">two</section><div class="social-science">three</div>
+              <p title=it's>four</p><p>it's</p><p data-x="a > b">five</p></article>"""
+    gone = """<article>Text<div class="site-footer">a</div><p hidden>b</p><div style="display: none">c</div><ul class="x share-buttons"><li>d</ul>
+              <div id=comments>e</div></article>"""
+    table = spark.createDataFrame([(1, "http://a.example/1", kept), (2, "http://a.example/2", gone)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_texts(table).collect()} == {1: "One two three four it's five", 2: "Text"}
+
+
+def test_page_text_without_templates_of_the_host(spark):
+    """A block that recurs goes inside an article too, even if most pages of the host lack
+    it. A lone paragraph that a few pages share stays."""
+    menu = "<div><a href='/'>Home</a><a href='/b'>Posts</a></div>"
+    pages = [(i, f"http://a.example/{i}", f"<article>{menu if i < 6 else ''}<p>Text {i}.</p><p>Yes.</p></article>") for i in range(80)]
+    pages += [(100 + i, f"http://b.example/{i}", f"<body>{menu if i < 6 else ''}<p>Text {i}.</p>{'<p>Yes.</p>' if i < 9 else ''}<p>All rights</p>")
+              for i in range(80)]
+    pages += [(200, "http://c.example/", f"<article>{menu}Only here</article>")]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Text {i}. Yes." for i in range(80)}, **{100 + i: f"Text {i}." + " Yes." * (i < 9) for i in range(80)},
+                   200: "HomePosts Only here"}
+
+
 def test_models_on_held_out_documents(spark, data_dir):
     from tributary.llm import queries
 
