@@ -14,6 +14,11 @@ pair is confirmed on the full shingle sets. Members that are then not in the lar
 of their bucket are compared with a fixed number of further hubs, chosen anew each turn,
 until a turn links none of them.
 
+Before texts are compared, a pair is dropped if its sets surely differ in too many shingles.
+Each set keeps a row of bits, of which every shingle flips one. Where the bits of two sets
+differ, their sets do, so the number of such places is never above the number of shingles
+that only one of them has. This loses no link, and most texts without one aren't moved.
+
 Documents with equal sets are one node from the start, so a group of copies of any size
 costs one comparison. No bucket, group or list is capped.
 """
@@ -26,14 +31,16 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tributary.llm.arrow_text import Hasher, Words, grams, mix, saved, text_slices, texts
 from tributary.operators.graph import connected_components
 from tributary.session import prepare
 
-SIGNATURES = "id long, size long, set_a long, set_b long, buckets array<struct<bucket: long, finer: long, finest: long>>"
+SIGNATURES = "id long, size long, set_a long, set_b long, parity array<long>, buckets array<struct<bucket: long, finer: long, finest: long>>"
 SEED = 20260302
+#: Length of a set's row of bits, in words of 64.
+PARITY = 32
 #: Further hubs that a bucket gets in each turn for the members that are still apart.
 HUBS = 16
 
@@ -72,12 +79,14 @@ def _signatures(shingle: int, bands: int, rows: int):
         for part in text_slices(batches, "text"):
             n = part.num_rows
             minima, filled = np.zeros((n, bins), np.uint64), np.zeros((n, bins), bool)
+            parity = np.zeros((n, 64 * PARITY), bool)
             size, set_a, set_b = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
             for i, own in enumerate(shingle_sets(hasher.words(texts(part.column("text"))), shingle)):
                 at = np.searchsorted(own, floor)
                 filled[i] = at < np.append(at[1:], len(own))
                 minima[i, filled[i]] = own[at[filled[i]]]
                 size[i], set_a[i], set_b[i] = len(own), own.sum(), mix(own).sum()
+                parity[i] = np.bincount((mix(own) % np.uint64(64 * PARITY)).astype(np.int64), minlength=64 * PARITY) & 1
             densify(minima, filled, order)
             bucket = mix(mix(minima + salt).reshape(n, bands, rows).sum(axis=2) + salt[:bands])
             finer = mix(bucket + mix(np.roll(bucket, -1, axis=1)))
@@ -86,8 +95,9 @@ def _signatures(shingle: int, bands: int, rows: int):
                                                ["bucket", "finer", "finest"])
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(size), pa.array(set_a.view(np.int64)), pa.array(set_b.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * PARITY), pa.array(np.packbits(parity).view(np.int64))),
                  pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), pairs)],
-                ["id", "size", "set_a", "set_b", "buckets"])
+                ["id", "size", "set_a", "set_b", "parity", "buckets"])
     return run
 
 
@@ -129,13 +139,21 @@ def _pairs(ends: DataFrame) -> DataFrame:
                  .distinct(), "pairs")
 
 
-def _links(source: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _possible(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be near copies by the sizes and bits of their sets."""
+    ends = [sets.select(F.col("id").alias(c), F.struct("size", "parity").alias(f"{c}_set")) for c in ("src", "dst")]
+    a, b = F.col("src_set"), F.col("dst_set")
+    flips = reduce(Column.__add__, [F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY)])
+    differ = F.greatest(flips.cast("long"), F.abs(a["size"] - b["size"]))
+    return saved(pairs.join(ends[0], "src").join(ends[1], "dst")
+                 .where((100 + percent) * differ <= (100 - percent) * (a["size"] + b["size"])).select("src", "dst").distinct(), "possible")
+
+
+def _links(sets: DataFrame, source: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose texts are near copies."""
-    paired = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    # The list of ids grows with the corpus, so it is never broadcast.
-    candidates = saved(source.join(paired.hint("merge"), "id", "left_semi"), "candidates")
-    left = candidates.select(F.col("id").alias("src"), F.col("text").alias("left_text"))
-    right = candidates.select(F.col("id").alias("dst"), F.col("text").alias("right_text"))
+    pairs = _possible(sets, pairs, percent)
+    left = source.select(F.col("id").alias("src"), F.col("text").alias("left_text"))
+    right = source.select(F.col("id").alias("dst"), F.col("text").alias("right_text"))
     return saved(pairs.join(left, "src").join(right, "dst")
                  .mapInArrow(_confirmed(shingle, percent), "src long, dst long"), "links")
 
@@ -180,16 +198,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, bands:
     signed = saved(source.mapInArrow(_signatures(shingle, bands, rows), SIGNATURES), "signatures")
     sets = ["set_a", "set_b", "size"]
     nodes = saved(signed.where("size > 0 AND id IS NOT NULL").groupBy(*sets)
-                  .agg(F.min(F.struct("id", "buckets")).alias("n")).select(*sets, "n.*"), "nodes")
+                  .agg(F.min(F.struct("id", "buckets", "parity")).alias("n")).select(*sets, "n.*"), "nodes")
     members = _shared(nodes)
+    # Only these can have links. The list of their ids grows with the corpus, so it is never broadcast.
+    ids = saved(members.select("id").distinct(), "ids").hint("merge")
+    shared_sets = saved(nodes.select("id", "size", "parity").join(ids, "id", "left_semi"), "sets")
+    shared_texts = saved(source.join(ids, "id", "left_semi"), "texts")
     stars = [_stars(members, key) for key in ("bucket", "finer", "finest")]
     pairs = _pairs(reduce(DataFrame.unionByName, [x.select("id", "hub") for x in stars]))
-    linked = _components(_links(source, pairs, shingle, percent))
+    linked = _components(_links(shared_sets, shared_texts, pairs, shingle, percent))
     # In a bucket of two, the hub has met all others.
     apart = _apart(reduce(DataFrame.unionByName, [x.where("n > 2").select("id", "crowd", F.col(key).alias("key"))
                                                   for x, key in zip(stars, ("bucket", "finer", "finest"))]), linked)
     for turn in count(1):
-        links = _links(source, _pairs(_new_hubs(apart, turn)), shingle, percent)
+        links = _links(shared_sets, shared_texts, _pairs(_new_hubs(apart, turn)), shingle, percent)
         if links.isEmpty():
             break
         known = linked.select(F.col("id").alias("src"), F.col("component").alias("dst"))
