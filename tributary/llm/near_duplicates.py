@@ -17,7 +17,10 @@ until a turn links none of them.
 Before texts are compared, a pair is dropped if its sets surely differ in too many shingles.
 Each set keeps a row of bits, of which every shingle flips one. Where the bits of two sets
 differ, their sets do, so the number of such places is never above the number of shingles
-that only one of them has. This loses no link, and most texts without one aren't moved.
+that only one of them has. This loses no link, and most texts without one aren't moved. With
+further hubs, the bits are compared inside the bucket, in a folded and so shorter row, and
+only pairs that pass become rows: a large bucket of texts that share some passages but are
+no near copies makes almost none.
 
 Documents with equal sets are one node from the start, so a group of copies of any size
 costs one comparison. No bucket, group or list is capped.
@@ -41,6 +44,8 @@ SIGNATURES = "id long, size long, set_a long, set_b long, parity array<long>, bu
 SEED = 20260302
 #: Length of a set's row of bits, in words of 64.
 PARITY = 32
+#: Length of the folded row of bits that members carry into their buckets. Has to divide PARITY.
+FOLDED = 8
 #: Further hubs that a bucket gets in each turn for the members that are still apart.
 HUBS = 16
 
@@ -139,14 +144,25 @@ def _pairs(ends: DataFrame) -> DataFrame:
                  .distinct(), "pairs")
 
 
+def _may_link(a: Column, b: Column, words: int, percent: int) -> Column:
+    """Whether two sets may be near copies by their sizes and ``words`` words of bits."""
+    flips = reduce(Column.__add__, [F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(words)])
+    differ = F.greatest(flips.cast("long"), F.abs(a["size"] - b["size"]))
+    return (100 + percent) * differ <= (100 - percent) * (a["size"] + b["size"])
+
+
+def _folded(sets: DataFrame) -> DataFrame:
+    """Each set's size and its row of bits folded by exclusive or. A shingle still flips
+    one bit, so the folded rows of two sets differ in no more places than the sets."""
+    words = [reduce(Column.bitwiseXOR, [F.col("parity")[i] for i in range(w, PARITY, FOLDED)]) for w in range(FOLDED)]
+    return saved(sets.select("id", F.struct("size", F.array(*words).alias("parity")).alias("set")), "folded")
+
+
 def _possible(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs that may be near copies by the sizes and bits of their sets."""
     ends = [sets.select(F.col("id").alias(c), F.struct("size", "parity").alias(f"{c}_set")) for c in ("src", "dst")]
-    a, b = F.col("src_set"), F.col("dst_set")
-    flips = reduce(Column.__add__, [F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY)])
-    differ = F.greatest(flips.cast("long"), F.abs(a["size"] - b["size"]))
     return saved(pairs.join(ends[0], "src").join(ends[1], "dst")
-                 .where((100 + percent) * differ <= (100 - percent) * (a["size"] + b["size"])).select("src", "dst").distinct(), "possible")
+                 .where(_may_link(F.col("src_set"), F.col("dst_set"), PARITY, percent)).select("src", "dst").distinct(), "possible")
 
 
 def _links(sets: DataFrame, source: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -173,12 +189,16 @@ def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
     return saved(named.join(largest, "key").select("id", "key", "crowd", "component", (F.col("component") != F.col("largest")).alias("apart")), "apart")
 
 
-def _new_hubs(members: DataFrame, turn: int) -> DataFrame:
-    """Each member that is apart with new hubs of its bucket that are in other components."""
+def _new_hubs(members: DataFrame, folded: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each member that is apart with those new hubs of its bucket that are in other
+    components and may be near copies of it."""
     hubs = (members.groupBy("key", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(HUBS)).alias("slot"))
             .agg(F.max(F.struct("crowd", "id", "component")).alias("h"))
-            .select("key", F.col("h.id").alias("hub"), F.col("h.component").alias("other")))
-    return members.where("apart").join(hubs, "key").where("component != other")
+            .select("key", F.col("h.id").alias("hub"), F.col("h.component").alias("other"))
+            .join(folded.select(F.col("id").alias("hub"), F.col("set").alias("hub_set")), "hub"))
+    return (members.where("apart").select("key", "id", "component").join(folded, "id").join(hubs, "key")
+            .where((F.col("component") != F.col("other")) & _may_link(F.col("set"), F.col("hub_set"), FOLDED, percent))
+            .select("id", "hub"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, bands: int = 20, rows: int = 5) -> DataFrame:
@@ -210,8 +230,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, bands:
     # In a bucket of two, the hub has met all others.
     apart = _apart(reduce(DataFrame.unionByName, [x.where("n > 2").select("id", "crowd", F.col(key).alias("key"))
                                                   for x, key in zip(stars, ("bucket", "finer", "finest"))]), linked)
+    folded = _folded(shared_sets)
     for turn in count(1):
-        links = _links(shared_sets, shared_texts, _pairs(_new_hubs(apart, turn)), shingle, percent)
+        links = _links(shared_sets, shared_texts, _pairs(_new_hubs(apart, folded, turn, percent)), shingle, percent)
         if links.isEmpty():
             break
         known = linked.select(F.col("id").alias("src"), F.col("component").alias("dst"))
