@@ -89,6 +89,22 @@ def test_ranks_solve_the_equation(spark, data_dir):
     assert all(abs(got[i + 1] - x) <= 0.001 * x for i, x in enumerate(exact))
 
 
+def test_ranks_settle_soon_beside_a_hub(spark, monkeypatch):
+    """A vertex that all others follow has a rank of hundreds, and follows only itself."""
+    saves, keep = [], graph._keep
+    monkeypatch.setattr(graph, "_keep", lambda df: saves.append(1) or keep(df))
+    n = 1000
+    edges = [(0, 0)] + [(i, to) for i in range(1, n) for to in (0, (7 * i + 1) % n, (13 * i + 5) % n)]
+    ids = spark.range(n)
+    got = {r.id: r["rank"] for r in graph.page_rank(ids, spark.createDataFrame(edges, "src long, dst long")).collect()}
+    passed = np.zeros((n, n))
+    for a, b in edges:
+        passed[b, a] += 0.85 / (3 if a else 1)
+    exact = np.linalg.solve(np.eye(n) - passed, np.full(n, 0.15))
+    assert exact[0] > 100 and all(abs(got[i] - x) <= 0.001 * x for i, x in enumerate(exact))
+    assert len(saves) <= 8
+
+
 def test_loop_with_two_different_steps(spark):
     rows = spark.createDataFrame([(1, 3, 0), (2, 0, 0), (3, -2, 0), (4, None, 0), (5, 12, 0)], "id int, v int, turns int")
     count = F.col("turns") + 1

@@ -97,28 +97,40 @@ def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
 
 def page_rank(ids: DataFrame, edges: DataFrame, damping: float = 0.85, within: float = 0.001, steps: int = 4) -> DataFrame:
     """Rank of each vertex: ``1 - damping`` plus ``damping`` times what its followers pass
-    on, where each vertex shares its rank equally among its outgoing edges.
-
-    The loop ends when the ranks are within the share ``within`` of the exact solution. If
-    one more step changes no rank by more than that share of ``1 - damping``, later steps
-    together can't change any rank by more than that share of itself, since every rank is
-    built from ``1 - damping`` in the same way. State is saved after every few ``steps``."""
+    on, where each vertex shares its rank equally among its outgoing edges. The ranks are
+    within the share ``within`` of the exact solution.
+
+    A rank is the sum of what arrives over paths of no, one, two and more edges; each step
+    adds the ``gain`` of one more edge. What a vertex passes to itself is summed at once, in
+    its ``start``. Soon all gains shrink by nearly the same factor, ``shrink``, so the gains
+    still to come are added as the rest of a geometric series. The loop ends when that is
+    close enough: with ``rest = shrink / (1 - shrink)``, the sum ``rank + 2 * rest * gain`` is
+    at most twice the estimated rank, and it bounds the error for each vertex once a step
+    takes more from it than the estimate is off. State is saved after every few ``steps``."""
     base = 1 - damping
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     # Parallel edges are one edge that passes on more.
     e = _keep(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).join(out, "src")
               .select("src", "dst", (damping * F.col("n") / F.col("out")).alias("share")).repartition("src"))
-    state = _keep(ids.select("id", F.lit(1.0).alias("rank"), F.lit(1.0).alias("before")))
+    loops = e.where("src = dst").select(F.col("src").alias("id"), (base / (1 - F.col("share"))).alias("start"))
+    e = e.where("src != dst")
+    start = F.coalesce("start", F.lit(base))
+    state = _keep(ids.join(loops, "id", "left")
+                  .select("id", start.alias("start"), start.alias("rank"), start.alias("gain"), start.alias("before")))
     while True:
         for _ in range(steps):
-            passed = (state.join(e, F.col("id") == F.col("src")).groupBy(F.col("dst").alias("to"))
-                      .agg(F.sum(F.col("rank") * F.col("share")).alias("passed")))
+            passed = (state.where("gain > 0").join(e, F.col("id") == F.col("src")).groupBy(F.col("dst").alias("to"))
+                      .agg(F.sum(F.col("gain") * F.col("share")).alias("passed")))
+            gain = F.coalesce(F.col("passed") * F.col("start") / base, F.lit(0.0))
             state = state.join(passed, F.col("id") == F.col("to"), "left").select(
-                "id", (base + F.coalesce("passed", F.lit(0.0))).alias("rank"), F.col("rank").alias("before"))
+                "id", "start", (F.col("rank") + gain).alias("rank"), gain.alias("gain"), F.col("gain").alias("before"))
         state = _keep(state)
-        moved = state.agg(F.max(F.abs(F.col("rank") - F.col("before")))).first()[0]
-        if moved is None or moved <= within * base:
-            return state.select("id", "rank")
+        now, earlier = state.agg(F.sum(F.col("gain") / F.col("start")), F.sum(F.col("before") / F.col("start"))).first()
+        shrink = now / earlier if earlier else 0.0
+        off = F.abs(F.col("gain") - shrink * F.col("before"))
+        taken = (1 - shrink) * (F.col("start") - F.col("gain")) + 2 * shrink * (F.col("before") - F.col("gain"))
+        if state.where(off > within / (2 + 2 * within) * taken).isEmpty():
+            return state.select("id", (F.col("rank") + shrink / (1 - shrink) * F.col("gain")).alias("rank"))
 
 
 def shortest_paths(ids: DataFrame, edges: DataFrame, source: int) -> DataFrame:
