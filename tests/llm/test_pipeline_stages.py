@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 import corpus_pipeline
+from tributary.llm.arrow_text import saved
+from tributary.llm.repeated_passages import without_repeated_passages
 
 PLAIN = " ".join(f"word{i} and" for i in range(60))
 QUOTE = "Which of the seven lakes in the northern valley freezes first when winter comes early and the wind turns east"
@@ -39,3 +44,24 @@ def test_toxic_documents_go(spark, scratch):
     spark.createDataFrame([(i, i % 2) for i, _ in train], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     got = kept(corpus_pipeline.drop_toxic, spark, [*train, (500, "you vile scum"), (501, None)], scratch)
     assert got == sorted([*(r for r in train if r[0] % 2 == 0), (501, None)], key=repr)
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "shuffle_" in f}
+
+    before = shuffled()
+    rows = saved(spark.range(1000).repartition(7, "id"), "numbers")
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert rows.count() == 1000
+
+
+def test_passages_move_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "d e f")], "doc_id long, text string")
+    plan = without_repeated_passages(docs, with_row=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert "struct(doc_id" in plan and not re.search(r"text#\d+, struct\(doc_id", plan)

@@ -306,9 +306,15 @@ def _whole(buckets: int):
     return run
 
 
+def _with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that have their texts only within ``row`` get them as a column, too."""
+    for batch in batches:
+        yield batch if "text" in batch.schema.names else batch.append_column("text", batch.column("row").field("text"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = Hasher()
-    for part in text_slices(batches, "text"):
+    for part in text_slices(_with_text(batches), "text"):
         t = texts(part.column("text"))
         words = hasher.words(t)
         total, removed, kept = np.diff(words.offsets), [], []
@@ -365,10 +371,11 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, with_row: bool
     asked = (stretches.where("shard IS NOT NULL").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_spans(window, shards), dealt))
     settled = stretches.where("shard IS NULL").mapInArrow(_whole(shards), dealt)
-    spans = asked.unionByName(settled).groupBy("bucket").applyInArrow(_collected, "id long, found binary")
+    # Stored, so that the shuffled stretches are gone before the texts move once more.
+    spans = saved(asked.unionByName(settled).groupBy("bucket").applyInArrow(_collected, "id long, found binary"), "spans")
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
     if with_row:
-        source = docs.select(name, "text", F.struct(*docs.columns).alias("row"))
+        source = docs.select(name, F.struct(*docs.columns).alias("row"))
         schema += f", row {source.schema['row'].dataType.simpleString()}"
     out = source.join(spans, "id", "left").mapInArrow(_cut, schema)
     return out.withColumn("doc_id", F.when(F.col("doc_id") != LAST - 1, F.col("doc_id")))
